@@ -118,3 +118,42 @@ def export_table_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = export_tables({"A": a, "B": b}, scratch_dir(spark, "export"))
     back = read_text_output(spark, out, partition_by="source")
     return back.select("source", F.col("value").cast("string").alias("value"))
+
+
+# Reference SQL (DuckDB dialect, tables registered under their names) stating
+# what the typed-table jobs return; tests compare each job with it.
+ROW_COLUMNS_SQL = "rec_id, name, amount, ratio, booked_on, updated_at, note"
+
+MERGE_DEDUP_TABLES_SQL = f"""
+SELECT {ROW_COLUMNS_SQL} FROM table_a
+UNION
+SELECT {ROW_COLUMNS_SQL} FROM table_b
+"""
+
+DEDUP_TABLE_ROWS_SQL = f"SELECT DISTINCT {ROW_COLUMNS_SQL} FROM table_a"
+
+DUPLICATE_GROUPS_TABLES_SQL = f"""
+SELECT {ROW_COLUMNS_SQL}, count(*) AS n_copies, CAST(count(DISTINCT tbl) AS INTEGER) AS n_sources
+FROM (SELECT {ROW_COLUMNS_SQL}, 'A' AS tbl FROM table_a
+      UNION ALL
+      SELECT {ROW_COLUMNS_SQL}, 'B' AS tbl FROM table_b)
+GROUP BY {ROW_COLUMNS_SQL}
+HAVING count(*) > 1
+"""
+
+CONFLICTING_KEY_VERSIONS_SQL = f"""
+WITH both_tables AS (
+  SELECT {ROW_COLUMNS_SQL}, 'A' AS tbl FROM table_a WHERE rec_id IS NOT NULL
+  UNION ALL
+  SELECT {ROW_COLUMNS_SQL}, 'B' AS tbl FROM table_b WHERE rec_id IS NOT NULL),
+versions AS (
+  SELECT rec_id, max(updated_at) AS ts, count(*) AS n
+  FROM both_tables GROUP BY {ROW_COLUMNS_SQL}),
+holders AS (
+  SELECT rec_id, count(DISTINCT tbl) AS n_sources FROM both_tables GROUP BY rec_id)
+SELECT v.rec_id, CAST(sum(v.n) AS BIGINT) AS n_rows, count(*) AS n_versions,
+       CAST(any_value(h.n_sources) AS INTEGER) AS n_sources, max(v.ts) AS last_updated_at
+FROM versions v JOIN holders h USING (rec_id)
+GROUP BY v.rec_id
+HAVING count(*) >= 2
+"""
