@@ -36,7 +36,9 @@ def unescape_text(field: Column) -> Column:
     out = F.regexp_replace(field, even_run + "t", "$1\t")
     out = F.regexp_replace(out, even_run + "n", "$1\n")
     out = F.regexp_replace(out, even_run + "r", "$1\r")
-    return F.regexp_replace(out, r"\\\\", r"\\")
+    out = F.regexp_replace(out, r"\\\\", r"\\")
+    # Most fields hold no backslash at all; they skip the four passes.
+    return F.when(field.contains("\\"), out).otherwise(field)
 
 
 def parse_bigint(field: Column) -> Column:

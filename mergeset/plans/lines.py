@@ -7,6 +7,7 @@ DataFrame; nothing is collected on the driver.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators import stats
@@ -110,16 +111,18 @@ def load_exported_lines(listing: DataFrame, lines: DataFrame, output: str) -> tu
     """
     texts = line_texts(listing, lines, file_columns=("source",), sources=("A", "B"))
     parsed = parse_exported_lines(texts, EXPORT_FIELDS, EXPORT_HEADER)
-    # Two writes of the same lazy plan: the valid side is typically nearly
-    # all lines and the quarantine side small, so re-reading beats staging
-    # every parsed line in a third table.
+    # Both outcomes come from one parse: the parsed lines are persisted
+    # (memory, spilling to disk) for the two writes. A lost block is simply
+    # recomputed from the lineage.
     rows_path, bad_path = f"{output}/rows", f"{output}/quarantine"
+    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     (parsed.where(F.col("reason").isNull())
         .select("file_id", "line_no", "source", *[n for n, _ in EXPORT_FIELDS])
         .write.mode("errorifexists").parquet(rows_path))
     (parsed.where(F.col("reason").isNotNull())
         .select("file_id", "line_no", "source", "value", "reason")
         .write.mode("errorifexists").parquet(bad_path))
+    parsed.unpersist()
     return rows_path, bad_path
 
 
