@@ -62,9 +62,22 @@ def dedup_stats_per_dir_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.dedup_stats_per_dir(listing, lines)
 
 
+def write_file_manifest(manifest: DataFrame, output: str) -> str:
+    """Write the manifest with read and skipped files in separate folders
+    (``{output}/status=read``, ``status=skipped_hidden``, ``status=skipped_subdir``)."""
+    manifest.write.mode("errorifexists").partitionBy("status").parquet(output)
+    return output
+
+
 def input_file_manifest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listed file: status, line count and exact byte size, written with
+    skipped files apart from read ones and read back."""
     listing, lines = _tables(spark, data_dir)
-    return stats.input_file_manifest(listing, lines)
+    out = write_file_manifest(stats.input_file_manifest(listing, lines),
+                              scratch_dir(spark, "manifest"))
+    back = spark.read.schema("file_id bigint, input_dir string, name string, n_lines bigint, "
+                             "n_bytes bigint, status string").parquet(out)
+    return back.select("file_id", "input_dir", "name", "status", "n_lines", "n_bytes")
 
 
 def top_repeated_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:

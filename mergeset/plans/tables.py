@@ -75,24 +75,45 @@ def conflicting_key_versions_job(spark: SparkSession, data_dir: str) -> DataFram
     return conflicting_key_versions(a, b)
 
 
-def merge_latest_by_key(target: DataFrame, updates: DataFrame, output: str,
-                        key: str = "rec_id", ts: str = "updated_at") -> str:
+def latest_version(spark: SparkSession, table_root: str) -> int:
+    """Highest ``version=<n>`` folder of a versioned table (0 if none)."""
+    try:
+        versions = spark.read.parquet(table_root).select("version").distinct()
+        return int(versions.agg(F.max("version")).first()[0] or 0)
+    except Exception as e:
+        if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
+            return 0
+        raise
+
+
+def read_version(spark: SparkSession, table_root: str, version: int | None = None) -> DataFrame:
+    """One version of a versioned table (the latest by default)."""
+    version = latest_version(spark, table_root) if version is None else version
+    return spark.read.parquet(f"{table_root}/version={version}")
+
+
+def merge_latest_by_key(target: DataFrame, updates: DataFrame, table_root: str,
+                        key: str = "rec_id", ts: str = "updated_at") -> int:
     """Upsert ``updates`` into ``target`` by ``key`` so each key keeps only its
-    latest row, and write the result as a new table version at ``output``.
+    latest row, and write the result as the next version of the table at
+    ``table_root`` (``{table_root}/version=<n>``). Returns the new version.
 
     Ties are broken by the whole row, so rerunning over the same inputs
-    writes the same rows.
+    writes the same rows. Earlier versions stay readable.
     """
+    spark = target.sparkSession
+    version = latest_version(spark, table_root) + 1
     merged = latest_by_key(merge_inputs(target, updates.select(*target.columns)), key, ts)
-    merged.write.mode("errorifexists").parquet(output)
-    return output
+    merged.write.mode("errorifexists").parquet(f"{table_root}/version={version}")
+    return version
 
 
 def merge_latest_by_key_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """table_b merged into table_a by rec_id, read back from the written version."""
     a, b = _ab(spark, data_dir)
-    out = merge_latest_by_key(a, b, scratch_dir(spark, "latest") + "/version=1")
-    return spark.read.parquet(out)
+    root = scratch_dir(spark, "latest")
+    version = merge_latest_by_key(a, b, root)
+    return read_version(spark, root, version)
 
 
 def export_tables(tables: dict[str, DataFrame], output: str, columns: list[str] | None = None,

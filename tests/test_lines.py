@@ -132,3 +132,27 @@ def test_approx_distinct_lines_per_dir(spark, ds):
     assert set(got) == set(exact)
     for d, vals in exact.items():
         assert abs(got[d] - len(vals)) <= 0.05 * len(vals)
+
+
+def test_manifest_lists_skipped_files_apart(spark, scratch):
+    from mergeset.operators.stats import input_file_manifest
+    from mergeset.sources.tables import read_table
+    listing = read_table(spark, data_dir("sf0.01"), "input_files")
+    lines = read_table(spark, data_dir("sf0.01"), "file_lines")
+    out = L.write_file_manifest(input_file_manifest(listing, lines), f"{scratch}/manifest")
+    import os
+    folders = sorted(d for d in os.listdir(out) if d.startswith("status="))
+    assert folders == ["status=read", "status=skipped_hidden", "status=skipped_subdir"]
+
+
+def test_sorted_lines_as_one_file(spark, scratch):
+    import glob
+    from mergeset.sources.text import write_single_sorted_file
+    ranked = L.sort_records_job(spark, data_dir("sf0.01"))
+    out = f"{scratch}/one"
+    write_single_sorted_file(ranked, out)
+    parts = glob.glob(f"{out}/part-*")
+    assert len(parts) == 1
+    body = open(parts[0], "rb").read()
+    want = sorted({b for *_, b, _ in brute.records(data_dir("sf0.01"))})
+    assert body == b"".join(v + b"\n" for v in want)

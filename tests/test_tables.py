@@ -102,3 +102,15 @@ def test_load_exported_lines(spark, ds):
     assert set(got) == set(want)
     for k in want:
         assert tuple(_norm(x) for x in got[k]) == tuple(_norm(x) for x in want[k]), k
+
+
+def test_upsert_versions_and_rerun(spark, scratch):
+    a = spark.read.parquet(f"{data_dir('odd')}/table_a.parquet")
+    b = spark.read.parquet(f"{data_dir('odd')}/table_b.parquet")
+    root = f"{scratch}/target"
+    assert T.merge_latest_by_key(a, b, root) == 1
+    assert T.merge_latest_by_key(a, b, root) == 2
+    v1 = T.read_version(spark, root, 1).collect()
+    v2 = T.read_version(spark, root).collect()
+    assert _rows(v1) == _rows(v2)
+    assert T.latest_version(spark, root) == 2
