@@ -110,3 +110,49 @@ def approx_distinct_lines_per_dir(listing: DataFrame, lines: DataFrame,
     recs = line_records(listing, lines, file_columns=("input_dir",))
     return recs.groupBy("input_dir").agg(
         F.approx_count_distinct("value", rsd).cast("double").alias("n_distinct_est"))
+
+
+def file_novelty(listing: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per visible file: its lines, distinct lines, and how many of those
+    were new to its directory when it arrived (first seen in this file, in
+    order of arrival time then file id). A file with lines but ``n_new = 0``
+    added nothing to the merge, such as a re-export of earlier files.
+
+    No window over a (directory, line) group: the first file of each line is
+    an aggregate (collapsed map-side even for a line in every file), and new
+    lines are counted per first file, so no line-level join is needed.
+    """
+    recs = line_records(listing, lines, file_columns=("input_dir", "arrived_at"))
+    first = recs.groupBy("input_dir", "value").agg(
+        F.min(F.struct("arrived_at", "file_id")).alias("_first"))
+    new_per_file = first.groupBy(F.col("_first.file_id").alias("file_id")).agg(
+        F.count(F.lit(1)).alias("n_new"))
+    per_file = (recs.groupBy("file_id", "value").agg(F.count(F.lit(1)).alias("_n"))
+                    .groupBy("file_id").agg(F.sum("_n").alias("n_lines"),
+                                            F.count(F.lit(1)).alias("n_distinct")))
+    files = visible_files(listing).select("file_id", "input_dir", "name", "arrived_at")
+    out = files.join(per_file, "file_id", "left").join(new_per_file, "file_id", "left")
+    zero = F.lit(0).cast("bigint")
+    return out.select("file_id", "input_dir", "name", "arrived_at",
+                      F.coalesce("n_lines", zero).alias("n_lines"),
+                      F.coalesce("n_distinct", zero).alias("n_distinct"),
+                      F.coalesce("n_new", zero).alias("n_new"))
+
+
+def source_overlap_per_dir(listing: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per directory, how its distinct lines split between the two exports:
+    only in table-A files, only in table-B files, in both, or only in files
+    of unknown source. Sources fold into a bit mask per (directory, line)."""
+    recs = line_records(listing, lines, file_columns=("input_dir", "source"))
+    bit = (F.when(F.col("source") == "A", 1).when(F.col("source") == "B", 2).otherwise(0))
+    masks = recs.groupBy("input_dir", "value").agg(F.bit_or(bit).alias("_m"))
+    def count_if(cond):
+        return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
+
+    return masks.groupBy("input_dir").agg(
+        F.count(F.lit(1)).alias("n_distinct"),
+        count_if(F.col("_m") == 1).alias("n_only_a"),
+        count_if(F.col("_m") == 2).alias("n_only_b"),
+        count_if(F.col("_m") == 3).alias("n_both"),
+        count_if(F.col("_m") == 0).alias("n_no_source"),
+    )

@@ -95,6 +95,18 @@ def new_lines_per_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.new_lines_per_day(listing, lines)
 
 
+def file_novelty_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per visible file, how many of its distinct lines were new to its directory."""
+    listing, lines = _tables(spark, data_dir)
+    return stats.file_novelty(listing, lines)
+
+
+def source_overlap_per_dir_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per directory, distinct lines only in A files, only in B files, in both, or neither."""
+    listing, lines = _tables(spark, data_dir)
+    return stats.source_overlap_per_dir(listing, lines)
+
+
 def approx_distinct_lines_per_dir_job(spark: SparkSession, data_dir: str) -> DataFrame:
     listing, lines = _tables(spark, data_dir)
     return stats.approx_distinct_lines_per_dir(listing, lines)

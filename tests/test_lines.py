@@ -156,3 +156,46 @@ def test_sorted_lines_as_one_file(spark, scratch):
     body = open(parts[0], "rb").read()
     want = sorted({b for *_, b, _ in brute.records(data_dir("sf0.01"))})
     assert body == b"".join(v + b"\n" for v in want)
+
+
+@pytest.mark.parametrize("ds", DATA_SETS)
+def test_file_novelty(spark, ds):
+    got = {r.file_id: (r.input_dir, r.n_lines, r.n_distinct, r.n_new)
+           for r in L.file_novelty_job(spark, data_dir(ds)).collect()}
+    listing = brute.load(data_dir(ds), "input_files")
+    recs = brute.records(data_dir(ds))
+    first = {}
+    for fid, _, d, _, arr, b, _ in recs:
+        key = (arr, fid)
+        if (d, b) not in first or key < first[(d, b)]:
+            first[(d, b)] = key
+    per_file = defaultdict(list)
+    for fid, _, d, _, _, b, _ in recs:
+        per_file[fid].append((d, b))
+    want = {}
+    for r in listing.itertuples(index=False):
+        if not brute.visible(r.name):
+            continue
+        pairs = per_file.get(r.file_id, [])
+        distinct = set(pairs)
+        n_new = sum(1 for p in distinct if first[p][1] == r.file_id)
+        want[r.file_id] = (r.input_dir, len(pairs), len(distinct), n_new)
+    assert got == want
+    # Law: new lines over all files equal the distinct lines per directory.
+    assert sum(v[3] for v in got.values()) == len(first)
+
+
+@pytest.mark.parametrize("ds", DATA_SETS)
+def test_source_overlap_per_dir(spark, ds):
+    got = {r.input_dir: (r.n_distinct, r.n_only_a, r.n_only_b, r.n_both, r.n_no_source)
+           for r in L.source_overlap_per_dir_job(spark, data_dir(ds)).collect()}
+    srcs = defaultdict(set)
+    for _, _, d, src, _, b, _ in brute.records(data_dir(ds)):
+        srcs[(d, b)].add(src)
+    want = defaultdict(lambda: [0, 0, 0, 0, 0])
+    for (d, _), s in srcs.items():
+        w = want[d]
+        w[0] += 1
+        a, bb = "A" in s, "B" in s
+        w[1 + (0 if a and not bb else 1 if bb and not a else 2 if a and bb else 3)] += 1
+    assert got == {d: tuple(v) for d, v in want.items()}
