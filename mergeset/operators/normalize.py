@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from ..functions.normalize import normalize_text
+from ..functions.normalize import normalize_text, strip_white_space
 
 
 def normalized_dedup(df: DataFrame, value: str = "value") -> DataFrame:
@@ -16,7 +16,14 @@ def normalized_dedup(df: DataFrame, value: str = "value") -> DataFrame:
     Python normalisation step only sees each distinct text once.
     """
     distinct_texts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
-    normed = distinct_texts.select(value, "_n", normalize_text(F.col(value)).alias("norm_value"))
+    # Pure-ASCII texts are already NFC and fold by lower-casing A-Z, so they
+    # stay on the JVM; only the other texts go through the Python step.
+    ascii_only = F.col(value).rlike("^[\\x00-\\x7F]*\\z")
+    plain = distinct_texts.where(ascii_only).select(
+        value, "_n", strip_white_space(F.lower(F.col(value))).alias("norm_value"))
+    other = distinct_texts.where(~ascii_only).select(
+        value, "_n", normalize_text(F.col(value)).alias("norm_value"))
+    normed = plain.unionByName(other)
     return normed.groupBy("norm_value").agg(
         F.min(value).alias("value"),
         F.count(F.lit(1)).alias("n_variants"),

@@ -2,8 +2,8 @@
 
 State lives in one folder:
 
-* ``{state}/lines/run=<k>/``  distinct lines first added by run k
-  (``input_dir``, ``value``, ``added_at``)
+* ``{state}/lines/run=<k>/input_dir=<d>/``  distinct lines first added by
+  run k to directory d (``value``, ``added_at``)
 * ``{state}/files/run=<k>/``  the files run k merged (``file_id``,
   ``input_dir``); written last, so it is run k's commit record.
 
@@ -53,13 +53,18 @@ class IncrementalMerge:
             return None
         return self.spark.read.parquet(self.files_path).where(F.col("run") <= last)
 
-    def output(self, last: int | None = None) -> DataFrame:
-        """The merged state: committed lines only (``input_dir``, ``value``, ``added_at``)."""
+    def output(self, last: int | None = None, dirs: list[str] | None = None) -> DataFrame:
+        """The merged state: committed lines only (``input_dir``, ``value``,
+        ``added_at``), optionally of some directories only (partition-pruned)."""
         last = self.last_run() if last is None else last
         if last == 0:
             return self.spark.createDataFrame([], "input_dir string, value binary, added_at timestamp_ntz")
-        lines = self.spark.read.parquet(self.lines_path)
-        return lines.where(F.col("run") <= last).select("input_dir", "value", "added_at")
+        lines = (self.spark.read.schema("value binary, added_at timestamp_ntz, run int, input_dir string")
+                 .parquet(self.lines_path))
+        lines = lines.where(F.col("run") <= last)
+        if dirs is not None:
+            lines = lines.where(F.col("input_dir").isin(dirs))
+        return lines.select("input_dir", "value", "added_at")
 
     def plan(self, listing: DataFrame, lines: DataFrame):
         """Run number, new files and the lines they add (lazy)."""
@@ -72,14 +77,19 @@ class IncrementalMerge:
         recs = line_records(new_listing, lines, file_columns=("input_dir", "arrived_at"))
         fresh = recs.groupBy("input_dir", "value").agg(F.min("arrived_at").alias("added_at"))
         if last > 0:
-            # Lines of committed runs only; a stopped run's partial folder
-            # has a higher run number and is pruned away.
-            seen = self.output(last).select("input_dir", "value")
+            # Only directories that received new files can gain lines, so
+            # only their committed lines are read (partition pruning on run
+            # and directory; a stopped run's partial folder has a higher run
+            # number and is pruned away). The directory list is one row per
+            # directory, like the paths a directory reader is given.
+            touched = [r[0] for r in new_files.select("input_dir").distinct().collect()]
+            seen = self.output(last, touched).select("input_dir", "value")
             fresh = fresh.join(seen, ["input_dir", "value"], "left_anti")
         return run, new_files, fresh
 
     def write_lines(self, run: int, fresh: DataFrame) -> None:
-        fresh.write.mode("overwrite").parquet(f"{self.lines_path}/run={run}")
+        (fresh.hint("rebalance", "input_dir").write.mode("overwrite")
+              .partitionBy("input_dir").parquet(f"{self.lines_path}/run={run}"))
 
     def commit(self, run: int, new_files: DataFrame) -> None:
         new_files.write.mode("overwrite").parquet(f"{self.files_path}/run={run}")
