@@ -1,24 +1,25 @@
 """Keep per-directory merged output current as files arrive, run after run.
 
-State lives in one folder:
+State lives in one folder, and nothing in it is ever rewritten or removed:
 
-* ``{state}/lines/run=<k>/input_dir=<d>/``  distinct lines first added by
-  run k to directory d (``value``, ``added_at``)
-* ``{state}/files/run=<k>/``  the files run k merged (``file_id``,
-  ``input_dir``); written last, so it is run k's commit record.
+* ``{state}/lines/run=<k>/attempt=<a>/input_dir=<d>/``  distinct lines first
+  added to directory d by attempt a of run k (``value``, ``added_at``)
+* ``{state}/files/run=<k>/attempt=<a>/``  the files that attempt merged
+  (``file_id``, ``input_dir``); written last, so it is the run's commit record.
 
 A run merges only listed, visible files absent from every committed
-manifest, and appends only lines absent from committed output. A run that
-stopped before its manifest was written is not committed: the rerun takes
-the same run number, recomputes the same (or a larger) set of new files and
-overwrites that run's partial lines, so no line is stored twice and none is
-lost. Lines are always complete before any manifest entry exists, so even a
-manifest cut short only sends its missing files to the next run, where their
-lines are found already present.
+manifest, and appends only lines absent from committed output. An attempt
+that stopped before its manifest was written is not committed: its lines are
+never read, and the rerun takes the same run number in a new attempt folder,
+so no line is stored twice and none is lost. Lines are always complete before
+any manifest entry exists, so even a manifest cut short only sends its
+missing files to the next run, where their lines are found already present.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..sources.manifest import line_records, visible_files
@@ -40,38 +41,51 @@ class IncrementalMerge:
                 return False
             raise
 
-    def last_run(self) -> int:
-        """The highest run with a manifest (0 before the first run)."""
+    def _manifests(self) -> DataFrame:
+        return (self.spark.read.schema("file_id bigint, input_dir string, run int, attempt string")
+                .parquet(self.files_path))
+
+    def commits(self) -> list[tuple[int, str]]:
+        """(run, attempt) of every committed run, one row per run."""
         if not self._exists(self.files_path):
-            return 0
-        last = self.spark.read.parquet(self.files_path).agg(F.max("run")).first()[0]
-        return int(last or 0)
+            return []
+        rows = self._manifests().select("run", "attempt").distinct().collect()
+        return sorted((int(r.run), r.attempt) for r in rows)
 
-    def committed_files(self, last: int) -> DataFrame | None:
-        """Files merged by runs up to ``last`` (partition-pruned by run)."""
-        if last == 0:
-            return None
-        return self.spark.read.parquet(self.files_path).where(F.col("run") <= last)
+    def last_run(self) -> int:
+        """The highest committed run (0 before the first run)."""
+        commits = self.commits()
+        return commits[-1][0] if commits else 0
 
-    def output(self, last: int | None = None, dirs: list[str] | None = None) -> DataFrame:
-        """The merged state: committed lines only (``input_dir``, ``value``,
-        ``added_at``), optionally of some directories only (partition-pruned)."""
-        last = self.last_run() if last is None else last
-        if last == 0:
+    def committed_files(self, commits: list[tuple[int, str]]) -> DataFrame | None:
+        """Files merged by the committed attempts (partition-pruned)."""
+        if not commits:
+            return None
+        return self._manifests().where(F.col("attempt").isin([a for _, a in commits]))
+
+    def output(self, commits: list[tuple[int, str]] | None = None,
+               dirs: list[str] | None = None) -> DataFrame:
+        """The merged state: lines of committed attempts only (``input_dir``,
+        ``value``, ``added_at``), optionally of some directories only; both
+        filters prune partitions, so other folders are not even listed for reading."""
+        commits = self.commits() if commits is None else commits
+        if not commits:
             return self.spark.createDataFrame([], "input_dir string, value binary, added_at timestamp_ntz")
-        lines = (self.spark.read.schema("value binary, added_at timestamp_ntz, run int, input_dir string")
+        lines = (self.spark.read
+                 .schema("value binary, added_at timestamp_ntz, run int, attempt string, input_dir string")
                  .parquet(self.lines_path))
-        lines = lines.where(F.col("run") <= last)
+        lines = lines.where(F.col("attempt").isin([a for _, a in commits]))
         if dirs is not None:
             lines = lines.where(F.col("input_dir").isin(dirs))
         return lines.select("input_dir", "value", "added_at")
 
     def plan(self, listing: DataFrame, lines: DataFrame):
         """Run number, new files and the lines they add (lazy)."""
-        last = self.last_run()
+        commits = self.commits()
+        last = commits[-1][0] if commits else 0
         run = last + 1
         files = visible_files(listing).select("file_id", "input_dir")
-        done = self.committed_files(last)
+        done = self.committed_files(commits)
         new_files = files if done is None else files.join(done.select("file_id"), "file_id", "left_anti")
         new_listing = listing.join(new_files.select("file_id"), "file_id", "left_semi")
         recs = line_records(new_listing, lines, file_columns=("input_dir", "arrived_at"))
@@ -83,20 +97,26 @@ class IncrementalMerge:
             # number and is pruned away). The directory list is one row per
             # directory, like the paths a directory reader is given.
             touched = [r[0] for r in new_files.select("input_dir").distinct().collect()]
-            seen = self.output(last, touched).select("input_dir", "value")
+            seen = self.output(commits, touched).select("input_dir", "value")
             fresh = fresh.join(seen, ["input_dir", "value"], "left_anti")
         return run, new_files, fresh
 
-    def write_lines(self, run: int, fresh: DataFrame) -> None:
-        (fresh.hint("rebalance", "input_dir").write.mode("overwrite")
-              .partitionBy("input_dir").parquet(f"{self.lines_path}/run={run}"))
+    def write_lines(self, run: int, attempt: str, fresh: DataFrame) -> None:
+        (fresh.hint("rebalance", "input_dir").write.mode("errorifexists")
+              .partitionBy("input_dir").parquet(f"{self.lines_path}/run={run}/attempt={attempt}"))
 
-    def commit(self, run: int, new_files: DataFrame) -> None:
-        new_files.write.mode("overwrite").parquet(f"{self.files_path}/run={run}")
+    def commit(self, run: int, attempt: str, new_files: DataFrame) -> None:
+        new_files.write.mode("errorifexists").parquet(f"{self.files_path}/run={run}/attempt={attempt}")
 
     def run(self, listing: DataFrame, lines: DataFrame) -> int:
         """Merge files that arrived since the last committed run; returns its number."""
         run, new_files, fresh = self.plan(listing, lines)
-        self.write_lines(run, fresh)
-        self.commit(run, new_files)
+        attempt = new_attempt()
+        self.write_lines(run, attempt, fresh)
+        self.commit(run, attempt, new_files)
         return run
+
+
+def new_attempt() -> str:
+    """A fresh attempt id: every attempt writes its own folders."""
+    return uuid.uuid4().hex[:16]
