@@ -9,8 +9,26 @@ few jobs that read and write directories), all planned by Catalyst:
                   file's encoding, text export and parsing, normalisation.
 * ``operators`` - merge, deduplicate, group duplicates, keep latest per key,
                   rank sorted records, report statistics.
-* ``plans``     - whole jobs that read a data folder and return one result.
+* ``plans``     - whole jobs that read a data folder or directories.
 * ``streaming`` - incremental and Structured Streaming forms of the merge.
+
+The most used entry points are re-exported here.
 """
 
+from .operators.dedup import dedup_by_key, dedup_records, duplicate_groups, latest_by_key
+from .operators.export import export_table_text, parse_exported_lines
+from .operators.merge import merge_dedup_tables, merge_inputs
+from .operators.rank import rank_within, sort_records, sorted_rank
+from .plans.files import merge_dedup_files, merge_dedup_single_sorted_file, read_merged_output
+from .session import build_session
+from .sources.text import read_text_output, scan_text_lines, write_single_sorted_file, write_text_lines
+
 __version__ = "0.1.0"
+
+__all__ = [
+    "build_session", "scan_text_lines", "write_text_lines", "read_text_output",
+    "write_single_sorted_file", "merge_inputs", "merge_dedup_tables", "dedup_records",
+    "dedup_by_key", "latest_by_key", "duplicate_groups", "export_table_text",
+    "parse_exported_lines", "sorted_rank", "rank_within", "sort_records",
+    "merge_dedup_files", "merge_dedup_single_sorted_file", "read_merged_output",
+]

@@ -52,3 +52,19 @@ def rank_within(df: DataFrame, group: str, order_col: str, pos_col: str = "pos")
     """
     w = Window.partitionBy(group).orderBy(F.col(order_col).asc())
     return df.withColumn(pos_col, F.row_number().over(w).cast("bigint"))
+
+
+def sort_records(df: DataFrame, columns: list[str] | None = None,
+                 single_partition: bool = False) -> DataFrame:
+    """Order records by ``columns`` (default all), ascending.
+
+    The default is a distributed sort (range partitioning, then a sort per
+    partition; partitions are in order). ``single_partition=True`` puts all
+    rows in one sorted partition, so a text write gives exactly one file; the
+    shuffle comes after the caller's deduplication, which keeps its
+    parallelism.
+    """
+    columns = columns or df.columns
+    if single_partition:
+        return df.repartition(1).sortWithinPartitions(*columns)
+    return df.orderBy(*columns)

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators.rank import rank_within
+from ..session import scratch_dir
 from ..sources.text import read_text_output, scan_text_lines, write_text_lines
-from .tables import export_tables
+from .tables import _ab, export_tables
 
 DIR_COLUMN = "input_dir"
 
@@ -82,3 +83,10 @@ def export_merge_dedup_tables(spark: SparkSession, tables: dict[str, DataFrame],
     merge_dedup_files(spark, [input_dir], output, per_dir=False)
     back = read_text_output(spark, output)
     return back.select(F.col("value").cast("string").alias("value"))
+
+
+def export_merge_dedup_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """table_a and table_b exported into one input directory, merged and
+    deduplicated, in a fresh folder under the checkpoint root."""
+    a, b = _ab(spark, data_dir)
+    return export_merge_dedup_tables(spark, {"A": a, "B": b}, scratch_dir(spark, "export-merge"))

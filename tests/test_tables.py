@@ -114,3 +114,21 @@ def test_upsert_versions_and_rerun(spark, scratch):
     v2 = T.read_version(spark, root).collect()
     assert _rows(v1) == _rows(v2)
     assert T.latest_version(spark, root) == 2
+
+
+@pytest.mark.parametrize("ds", DATA_SETS)
+def test_export_merge_dedup_tables(spark, ds):
+    from mergeset.plans.files import export_merge_dedup_tables_job
+    got = [r.value for r in export_merge_dedup_tables_job(spark, data_dir(ds)).collect()]
+    assert len(got) == len(set(got))
+    want = {brute.export_line(r) for t in ("table_a", "table_b")
+            for r in brute.table_rows(data_dir(ds), t)}
+    assert set(got) == want
+
+
+def test_export_merge_fails_on_existing_output(spark, scratch):
+    from mergeset.plans.files import export_merge_dedup_tables
+    a = spark.read.parquet(f"{data_dir('sf0.01')}/table_a.parquet")
+    export_merge_dedup_tables(spark, {"A": a}, scratch + "/w").count()
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS|already exists"):
+        export_merge_dedup_tables(spark, {"A": a}, scratch + "/w")
