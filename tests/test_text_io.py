@@ -115,3 +115,16 @@ def test_merge_plan_has_one_exchange_and_no_python(spark, scratch):
     assert plan.count("Exchange") <= 1
     assert "Python" not in plan and "ArrowEval" not in plan
     assert "HashAggregate" in plan
+
+
+@pytest.mark.parametrize("recursive", [False, True])
+def test_directory_names_with_special_characters(spark, scratch, recursive):
+    dirs = [os.path.join(scratch, n) for n in ("100% a+b", "é dir", "x#y;z", "plain")]
+    for i, d in enumerate(dirs):
+        _write(os.path.join(d, "f 1.txt"), f"line{i}\nshared\n".encode())
+        _write(os.path.join(d, "deep", "g.txt"), b"deep\n")
+    got = {(r.input_dir, bytes(r.value)) for r in scan_text_lines(spark, dirs, recursive=recursive).collect()}
+    want = {(d, v) for i, d in enumerate(dirs) for v in (f"line{i}".encode(), b"shared")}
+    if recursive:
+        want |= {(d, b"deep") for d in dirs}
+    assert got == want
