@@ -86,6 +86,7 @@ def new_lines_per_day(listing: DataFrame, lines: DataFrame) -> DataFrame:
     """Per calendar day of arrival: visible files and lines that arrived, and
     lines new to the merged corpus (whose earliest arrival is that day)."""
     files = visible_files(listing).select("file_id", F.to_date("arrived_at").alias("day"))
+    # Lines per file need only the file_id column of the lines table.
     per_file = lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("_n"))
     daily = (files.join(per_file, "file_id", "left")
                   .groupBy("day").agg(F.count(F.lit(1)).alias("n_files"),
@@ -123,13 +124,16 @@ def file_novelty(listing: DataFrame, lines: DataFrame) -> DataFrame:
     lines are counted per first file, so no line-level join is needed.
     """
     recs = line_records(listing, lines, file_columns=("input_dir", "arrived_at"))
-    first = recs.groupBy("input_dir", "value").agg(
+    # One scan: occurrences per (directory, line, file); both the first file
+    # of each line and the per-file counts read that result.
+    pairs = recs.groupBy("input_dir", "value", "file_id", "arrived_at").agg(
+        F.count(F.lit(1)).alias("_n"))
+    first = pairs.groupBy("input_dir", "value").agg(
         F.min(F.struct("arrived_at", "file_id")).alias("_first"))
     new_per_file = first.groupBy(F.col("_first.file_id").alias("file_id")).agg(
         F.count(F.lit(1)).alias("n_new"))
-    per_file = (recs.groupBy("file_id", "value").agg(F.count(F.lit(1)).alias("_n"))
-                    .groupBy("file_id").agg(F.sum("_n").alias("n_lines"),
-                                            F.count(F.lit(1)).alias("n_distinct")))
+    per_file = pairs.groupBy("file_id").agg(F.sum("_n").alias("n_lines"),
+                                            F.count(F.lit(1)).alias("n_distinct"))
     files = visible_files(listing).select("file_id", "input_dir", "name", "arrived_at")
     out = files.join(per_file, "file_id", "left").join(new_per_file, "file_id", "left")
     zero = F.lit(0).cast("bigint")

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ..operators import stats
 from ..operators.dedup import dedup_records, duplicate_groups
 from ..operators.export import parse_exported_lines
-from ..operators.merge import merge_inputs
 from ..operators.normalize import normalized_dedup
 from ..operators.rank import sorted_rank
 from ..session import enable_java_charsets, scratch_dir
@@ -34,12 +33,11 @@ def dedup_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_inputs_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line of the visible files exported from table A, then from
-    table B, repeats kept."""
+    """Every line of the visible files exported from table A and from table
+    B, repeats kept. Both inputs come from one scan of the lines (the A and B
+    files are selected together), not one scan per input."""
     listing, lines = _tables(spark, data_dir)
-    a = line_records(listing, lines, file_columns=(), sources=("A",)).select("value")
-    b = line_records(listing, lines, file_columns=(), sources=("B",)).select("value")
-    return merge_inputs(a, b)
+    return line_records(listing, lines, file_columns=(), sources=("A", "B")).select("value")
 
 
 def duplicate_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:
