@@ -154,3 +154,26 @@ def load_exported_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     listing, lines = _tables(spark, data_dir)
     rows_path, _ = load_exported_lines(listing, lines, scratch_dir(spark, "load-exported"))
     return spark.read.parquet(rows_path)
+
+
+# Reference SQL (DuckDB dialect) for the file manifest. A GBK line's size is
+# one byte per ASCII character or euro sign and two per other character.
+INPUT_FILE_MANIFEST_SQL = r"""
+WITH per_file AS (
+  SELECT l.file_id, count(*) AS n_lines,
+         sum(CASE WHEN upper(f.encoding) = 'GBK'
+                  THEN length(l.value) + length(regexp_replace(l.value, '[\x00-\x7F€]', '', 'g'))
+                  ELSE strlen(l.value) END) AS text_bytes
+  FROM file_lines l JOIN input_files f USING (file_id)
+  GROUP BY l.file_id)
+SELECT f.file_id, f.input_dir, f.name,
+       CASE WHEN contains(f.name, '/') THEN 'skipped_subdir'
+            WHEN starts_with(f.name, '_') OR starts_with(f.name, '.') THEN 'skipped_hidden'
+            ELSE 'read' END AS status,
+       CAST(coalesce(p.n_lines, 0) AS BIGINT) AS n_lines,
+       CAST((CASE WHEN f.bom THEN 3 ELSE 0 END) + coalesce(p.text_bytes, 0)
+            + CASE WHEN coalesce(p.n_lines, 0) = 0 THEN 0
+                   ELSE (p.n_lines - 1 + CASE WHEN f.final_newline THEN 1 ELSE 0 END)
+                        * CASE f.line_end WHEN 'CRLF' THEN 2 ELSE 1 END END AS BIGINT) AS n_bytes
+FROM input_files f LEFT JOIN per_file p USING (file_id)
+"""

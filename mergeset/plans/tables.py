@@ -178,3 +178,20 @@ FROM versions v JOIN holders h USING (rec_id)
 GROUP BY v.rec_id
 HAVING count(*) >= 2
 """
+
+# Latest row per rec_id, ties broken by the whole row in the same order as
+# ``operators.dedup.dedup_by_key`` (signed zeros by their text).
+LATEST_ORDER_SQL = """updated_at DESC NULLS LAST, name ASC NULLS FIRST, amount ASC NULLS FIRST,
+  ratio ASC NULLS FIRST, CAST(ratio AS VARCHAR) ASC NULLS FIRST, booked_on ASC NULLS FIRST,
+  note ASC NULLS FIRST"""
+
+DEDUP_BY_KEY_SQL = f"""
+SELECT {ROW_COLUMNS_SQL} FROM table_a
+QUALIFY row_number() OVER (PARTITION BY rec_id ORDER BY {LATEST_ORDER_SQL}) = 1
+"""
+
+MERGE_LATEST_BY_KEY_SQL = f"""
+SELECT {ROW_COLUMNS_SQL}
+FROM (SELECT {ROW_COLUMNS_SQL} FROM table_a UNION ALL SELECT {ROW_COLUMNS_SQL} FROM table_b)
+QUALIFY row_number() OVER (PARTITION BY rec_id ORDER BY {LATEST_ORDER_SQL}) = 1
+"""

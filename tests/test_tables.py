@@ -38,6 +38,9 @@ def duck(ds, sql):
     (T.dedup_table_rows_job, T.DEDUP_TABLE_ROWS_SQL),
     (T.duplicate_groups_tables_job, T.DUPLICATE_GROUPS_TABLES_SQL),
     (T.conflicting_key_versions_job, T.CONFLICTING_KEY_VERSIONS_SQL),
+    (T.dedup_by_key_job, T.DEDUP_BY_KEY_SQL),
+    (T.merge_latest_by_key_job, T.MERGE_LATEST_BY_KEY_SQL),
+    (L.input_file_manifest_job, L.INPUT_FILE_MANIFEST_SQL),
 ])
 def test_against_reference_sql(spark, ds, job, sql):
     got = job(spark, data_dir(ds)).collect()
