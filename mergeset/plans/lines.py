@@ -156,7 +156,7 @@ def load_exported_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(rows_path)
 
 
-# Reference SQL (DuckDB dialect) for the file manifest. A GBK line's size is
+# SQL (DuckDB dialect) stating the file manifest a job must return. A GBK line's size is
 # one byte per ASCII character or euro sign and two per other character.
 INPUT_FILE_MANIFEST_SQL = r"""
 WITH per_file AS (

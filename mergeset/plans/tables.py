@@ -141,7 +141,7 @@ def export_table_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return back.select("source", F.col("value").cast("string").alias("value"))
 
 
-# Reference SQL (DuckDB dialect, tables registered under their names) stating
+# SQL (DuckDB dialect, tables registered under their names) stating
 # what the typed-table jobs return; tests compare each job with it.
 ROW_COLUMNS_SQL = "rec_id, name, amount, ratio, booked_on, updated_at, note"
 

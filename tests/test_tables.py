@@ -1,4 +1,4 @@
-"""Typed-table jobs: DuckDB reference SQL, brute force and documented laws."""
+"""Typed-table jobs against DuckDB SQL, brute force and documented laws."""
 
 import math
 from collections import Counter, defaultdict
@@ -42,7 +42,7 @@ def duck(ds, sql):
     (T.merge_latest_by_key_job, T.MERGE_LATEST_BY_KEY_SQL),
     (L.input_file_manifest_job, L.INPUT_FILE_MANIFEST_SQL),
 ])
-def test_against_reference_sql(spark, ds, job, sql):
+def test_against_expected_sql(spark, ds, job, sql):
     got = job(spark, data_dir(ds)).collect()
     want = duck(ds, sql)
     assert _rows(got) == _rows(want)
