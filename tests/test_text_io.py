@@ -4,7 +4,6 @@ import glob
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from mergeset.plans import files as J
 from mergeset.sources.text import read_text_output, scan_text_lines, write_text_lines
@@ -103,10 +102,6 @@ def test_write_text_lines_round_trip(spark, scratch):
     assert back == sorted(bytes(r[0]) for r in rows)
 
 
-def _plan(df):
-    return df._jdf.queryExecution().executedPlan().toString()
-
-
 def test_merge_plan_has_one_exchange_and_no_python(spark, scratch):
     d = os.path.join(scratch, "in")
     _write(os.path.join(d, "A.txt"), b"a\nb\n")
