@@ -123,3 +123,11 @@ def test_directory_names_with_special_characters(spark, scratch, recursive):
     if recursive:
         want |= {(d, b"deep") for d in dirs}
     assert got == want
+
+
+def test_relative_directory_argument(spark, scratch, monkeypatch):
+    d = os.path.join(scratch, "rel")
+    _write(os.path.join(d, "a.txt"), b"r\n")
+    monkeypatch.chdir(scratch)
+    got = [(r.input_dir, bytes(r.value)) for r in scan_text_lines(spark, ["rel"]).collect()]
+    assert got == [("rel", b"r")]
