@@ -160,3 +160,30 @@ def source_overlap_per_dir(listing: DataFrame, lines: DataFrame) -> DataFrame:
         count_if(F.col("_m") == 3).alias("n_both"),
         count_if(F.col("_m") == 0).alias("n_no_source"),
     )
+
+
+def repeated_file_openings(listing: DataFrame, lines: DataFrame, k: int = 3) -> DataFrame:
+    """Visible files whose first ``k`` lines (as bytes) are the first ``k``
+    lines of an earlier visible file, in any directory: ``file_id``,
+    ``input_dir``, ``name``, ``first_file_id`` (the earliest file with that
+    opening, by arrival time then file id) and ``n_files`` (files sharing
+    it). Files shorter than ``k`` lines are not compared.
+
+    Each file contributes at most ``k`` lines, gathered into a bounded list;
+    files are then grouped by that list with an aggregate, so no pairs of
+    files are ever formed.
+    """
+    recs = line_records(listing, lines.where(F.col("line_no") <= k),
+                        file_columns=("arrived_at",))
+    openings = (recs.groupBy("file_id", "arrived_at")
+                    .agg(F.array_sort(F.collect_list(F.struct("line_no", "value"))).alias("_o"))
+                    .where(F.size("_o") == k)
+                    .select("file_id", "arrived_at", F.transform("_o", lambda x: x["value"]).alias("opening")))
+    groups = openings.groupBy("opening").agg(
+        F.min(F.struct("arrived_at", "file_id")).alias("_first"),
+        F.count(F.lit(1)).alias("n_files"))
+    repeated = (openings.join(groups.where(F.col("n_files") > 1), "opening")
+                        .where(F.col("file_id") != F.col("_first.file_id")))
+    files = visible_files(listing).select("file_id", "input_dir", "name")
+    return repeated.join(files, "file_id").select(
+        "file_id", "input_dir", "name", F.col("_first.file_id").alias("first_file_id"), "n_files")

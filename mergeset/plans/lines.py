@@ -105,6 +105,12 @@ def source_overlap_per_dir_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.source_overlap_per_dir(listing, lines)
 
 
+def repeated_file_openings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files whose first three lines repeat the opening of an earlier file."""
+    listing, lines = _tables(spark, data_dir)
+    return stats.repeated_file_openings(listing, lines, 3)
+
+
 def approx_distinct_lines_per_dir_job(spark: SparkSession, data_dir: str) -> DataFrame:
     listing, lines = _tables(spark, data_dir)
     return stats.approx_distinct_lines_per_dir(listing, lines)

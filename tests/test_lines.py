@@ -199,3 +199,27 @@ def test_source_overlap_per_dir(spark, ds):
         a, bb = "A" in s, "B" in s
         w[1 + (0 if a and not bb else 1 if bb and not a else 2 if a and bb else 3)] += 1
     assert got == {d: tuple(v) for d, v in want.items()}
+
+
+@pytest.mark.parametrize("ds", DATA_SETS)
+def test_repeated_file_openings(spark, ds):
+    got = {r.file_id: (r.input_dir, r.name, r.first_file_id, r.n_files)
+           for r in L.repeated_file_openings_job(spark, data_dir(ds)).collect()}
+    listing = brute.load(data_dir(ds), "input_files")
+    info = {r.file_id: r for r in listing.itertuples(index=False)}
+    heads = defaultdict(dict)
+    for fid, no, _, _, _, b, _ in brute.records(data_dir(ds)):
+        if no <= 3:
+            heads[fid][no] = b
+    by_opening = defaultdict(list)
+    for fid, h in heads.items():
+        if len(h) == 3:
+            by_opening[tuple(h[i] for i in (1, 2, 3))].append(fid)
+    want = {}
+    for fids in by_opening.values():
+        if len(fids) > 1:
+            first = min(fids, key=lambda f: (info[f].arrived_at, f))
+            for f in fids:
+                if f != first:
+                    want[f] = (info[f].input_dir, info[f].name, first, len(fids))
+    assert got == want
