@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..sources.manifest import line_records, visible_files
@@ -87,6 +88,9 @@ class IncrementalMerge:
         files = visible_files(listing).select("file_id", "input_dir")
         done = self.committed_files(commits)
         new_files = files if done is None else files.join(done.select("file_id"), "file_id", "left_anti")
+        # One row per new file, used three times (touched directories, new
+        # lines, manifest): kept once instead of recomputing the anti-join.
+        new_files = new_files.persist(StorageLevel.MEMORY_AND_DISK)
         new_listing = listing.join(new_files.select("file_id"), "file_id", "left_semi")
         recs = line_records(new_listing, lines, file_columns=("input_dir", "arrived_at"))
         fresh = recs.groupBy("input_dir", "value").agg(F.min("arrived_at").alias("added_at"))
@@ -107,6 +111,7 @@ class IncrementalMerge:
 
     def commit(self, run: int, attempt: str, new_files: DataFrame) -> None:
         new_files.write.mode("errorifexists").parquet(f"{self.files_path}/run={run}/attempt={attempt}")
+        new_files.unpersist()
 
     def run(self, listing: DataFrame, lines: DataFrame) -> int:
         """Merge files that arrived since the last committed run; returns its number."""
