@@ -9,13 +9,19 @@ from pyspark.sql import SparkSession
 
 # Confs a merge job relies on. Adaptive execution coalesces small shuffle
 # partitions and splits skewed join partitions at runtime; the Java charset
-# switch lets encode() produce GBK bytes on the JVM side.
+# switch lets encode() produce GBK bytes on the JVM side. Streaming state
+# (every line seen, for deduplication) lives in RocksDB on local disk rather
+# than in executor memory, with changelog checkpoints so each batch uploads
+# only its changes.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.legacy.javaCharsets": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
