@@ -131,3 +131,18 @@ def test_relative_directory_argument(spark, scratch, monkeypatch):
     monkeypatch.chdir(scratch)
     got = [(r.input_dir, bytes(r.value)) for r in scan_text_lines(spark, ["rel"]).collect()]
     assert got == [("rel", b"r")]
+
+
+def test_command_line(spark, scratch):
+    from mergeset.__main__ import main
+    from mergeset.plans.files import read_merged_output
+    d = os.path.join(scratch, "in")
+    _write(os.path.join(d, "A.txt"), b"b\na\n")
+    _write(os.path.join(d, "B.txt"), b"a\nc\n")
+    out = os.path.join(scratch, "out")
+    assert main(["merge", d, "--output", out]) == 0
+    assert sorted(bytes(r.value) for r in read_merged_output(spark, out).collect()) == [b"a", b"b", b"c"]
+    out2 = os.path.join(scratch, "sorted")
+    assert main(["merge-sorted", d, "--output", out2]) == 0
+    parts = glob.glob(os.path.join(out2, "*", "part-*"))
+    assert len(parts) == 1 and open(parts[0], "rb").read() == b"a\t\nb\t\nc\t\n"
