@@ -146,3 +146,12 @@ def test_command_line(spark, scratch):
     assert main(["merge-sorted", d, "--output", out2]) == 0
     parts = glob.glob(os.path.join(out2, "*", "part-*"))
     assert len(parts) == 1 and open(parts[0], "rb").read() == b"a\t\nb\t\nc\t\n"
+
+
+@pytest.mark.parametrize("recursive", [False, True])
+def test_directory_spelling(spark, scratch, recursive):
+    d = os.path.join(scratch, "a", "b")
+    _write(os.path.join(d, "f.txt"), b"x\n")
+    spelled = os.path.join(scratch, "a", ".", "c", "..", "b") + "//"
+    got = [(r.input_dir, bytes(r.value)) for r in scan_text_lines(spark, [spelled], recursive=recursive).collect()]
+    assert got == [(spelled, b"x")]
