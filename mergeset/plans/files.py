@@ -49,10 +49,14 @@ def read_merged_output(spark: SparkSession, output: str) -> DataFrame:
 def write_dir_lines(spark: SparkSession, input_dirs, output: str, suffix: str = "\t") -> None:
     """Copy every line of each directory's visible files, repeats kept, into
     one output folder per directory, each line followed by ``suffix`` (a tab
-    by default, the key/empty-value form of a MapReduce text output)."""
+    by default, the key/empty-value form of a MapReduce text output).
+
+    No shuffle: each scan task writes the lines it read into its
+    directories' folders, so there are at most as many output files as
+    input files, and the whole input is never exchanged for a copy.
+    """
     lines = scan_text_lines(spark, input_dirs)
-    write_text_lines(lines.hint("rebalance", DIR_COLUMN), output, suffix=suffix,
-                     partition_by=DIR_COLUMN)
+    write_text_lines(lines, output, suffix=suffix, partition_by=DIR_COLUMN)
 
 
 def merge_dedup_single_sorted_file(spark: SparkSession, input_dirs, output: str) -> DataFrame:
