@@ -53,7 +53,10 @@ def gbk_byte_length(value) -> Column:
     """Length in bytes of a GBK-encoded text: one byte for ASCII and for the
     euro sign (GBK code 0x80), two for every other character GBK can encode."""
     value = _col(value)
-    return F.length(value) + F.length(F.regexp_replace(value, "[\\x00-\\x7F\\u20AC]", ""))
+    chars = F.length(value)
+    # Pure ASCII (as many UTF-8 bytes as characters) needs no regex.
+    return F.when(F.octet_length(value) == chars, chars).otherwise(
+        chars + F.length(F.regexp_replace(value, "[\\x00-\\x7F\\u20AC]", "")))
 
 
 def encoded_length(value, encoding) -> Column:
