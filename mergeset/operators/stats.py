@@ -187,3 +187,29 @@ def repeated_file_openings(listing: DataFrame, lines: DataFrame, k: int = 3) ->
     files = visible_files(listing).select("file_id", "input_dir", "name")
     return repeated.join(files, "file_id").select(
         "file_id", "input_dir", "name", F.col("_first.file_id").alias("first_file_id"), "n_files")
+
+
+def late_arrivals_per_dir(listing: DataFrame, lines: DataFrame, min_delay: str = "1 day") -> DataFrame:
+    """Per directory with visible files: ``n_files``, ``n_late`` (files that
+    arrived more than ``min_delay`` after they were written), ``n_late_lines``
+    (their lines) and ``n_late_new`` (distinct lines of the directory whose
+    first arrival, by arrival time then file id, was a late file).
+
+    Late files still have to be merged; this measures how much of the merged
+    output depends on them.
+    """
+    late = F.col("arrived_at") > F.col("written_at") + F.expr(f"INTERVAL {min_delay}")
+    files = visible_files(listing).select("file_id", "input_dir", late.alias("late"))
+    per_file = lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("_n"))
+    file_stats = (files.join(per_file, "file_id", "left").groupBy("input_dir").agg(
+        F.count(F.lit(1)).alias("n_files"),
+        F.sum(F.when(F.col("late"), 1).otherwise(0)).cast("bigint").alias("n_late"),
+        F.coalesce(F.sum(F.when(F.col("late"), F.col("_n"))), F.lit(0)).cast("bigint").alias("n_late_lines")))
+    recs = line_records(listing, lines, file_columns=("input_dir", "arrived_at", "written_at"))
+    first = recs.groupBy("input_dir", "value").agg(
+        F.min(F.struct("arrived_at", "file_id", late.alias("late"))).alias("_first"))
+    late_new = first.groupBy("input_dir").agg(
+        F.sum(F.when(F.col("_first.late"), 1).otherwise(0)).cast("bigint").alias("n_late_new"))
+    out = file_stats.join(late_new, "input_dir", "left")
+    return out.select("input_dir", "n_files", "n_late", "n_late_lines",
+                      F.coalesce("n_late_new", F.lit(0)).cast("bigint").alias("n_late_new"))

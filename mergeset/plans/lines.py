@@ -111,6 +111,12 @@ def repeated_file_openings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.repeated_file_openings(listing, lines, 3)
 
 
+def late_arrivals_per_dir_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per directory, files that arrived over a day after they were written and what they added."""
+    listing, lines = _tables(spark, data_dir)
+    return stats.late_arrivals_per_dir(listing, lines, "1 day")
+
+
 def approx_distinct_lines_per_dir_job(spark: SparkSession, data_dir: str) -> DataFrame:
     listing, lines = _tables(spark, data_dir)
     return stats.approx_distinct_lines_per_dir(listing, lines)

@@ -223,3 +223,31 @@ def test_repeated_file_openings(spark, ds):
                 if f != first:
                     want[f] = (info[f].input_dir, info[f].name, first, len(fids))
     assert got == want
+
+
+@pytest.mark.parametrize("ds", DATA_SETS)
+def test_late_arrivals_per_dir(spark, ds):
+    import datetime as dt
+    got = {r.input_dir: (r.n_files, r.n_late, r.n_late_lines, r.n_late_new)
+           for r in L.late_arrivals_per_dir_job(spark, data_dir(ds)).collect()}
+    listing = brute.load(data_dir(ds), "input_files")
+    lines = brute.load(data_dir(ds), "file_lines")
+    per_file = lines.groupby("file_id").size().to_dict()
+    info = {}
+    want = defaultdict(lambda: [0, 0, 0, 0])
+    for r in listing.itertuples(index=False):
+        if brute.visible(r.name):
+            late = r.arrived_at - r.written_at > dt.timedelta(days=1)
+            info[r.file_id] = late
+            w = want[r.input_dir]
+            w[0] += 1
+            w[1] += late
+            w[2] += per_file.get(r.file_id, 0) if late else 0
+    first = {}
+    for fid, _, d, _, arr, b, _ in brute.records(data_dir(ds)):
+        if (d, b) not in first or (arr, fid) < first[(d, b)]:
+            first[(d, b)] = (arr, fid)
+    for (d, _), (_, fid) in first.items():
+        want[d][3] += info[fid]
+    assert got == {d: tuple(v) for d, v in want.items()}
+    assert any(v[1] > 0 for v in got.values())
