@@ -2,8 +2,9 @@
 
 State lives in one folder, and nothing in it is ever rewritten or removed:
 
-* ``{state}/lines/run=<k>/attempt=<a>/input_dir=<d>/``  distinct lines first
-  added to directory d by attempt a of run k (``value``, ``added_at``)
+* ``{state}/lines/run=<k>/attempt=<a>/dir_bucket=<b>/``  distinct lines first
+  added by attempt a of run k (``input_dir``, ``value``, ``added_at``), in one
+  of ``n_buckets`` folders by a hash of the directory
 * ``{state}/files/run=<k>/attempt=<a>/``  the files that attempt merged
   (``file_id``, ``input_dir``); written last, so it is the run's commit record.
 
@@ -26,9 +27,17 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ..sources.manifest import line_records, visible_files
 
 
+def dir_bucket(input_dir, n_buckets: int):
+    """The state folder of a directory: a hash of its path modulo ``n_buckets``.
+    Folders stay at runs x buckets however many directories there are."""
+    col = F.col(input_dir) if isinstance(input_dir, str) else input_dir
+    return F.pmod(F.xxhash64(col), F.lit(n_buckets)).cast("int")
+
+
 class IncrementalMerge:
-    def __init__(self, spark: SparkSession, state_dir: str):
+    def __init__(self, spark: SparkSession, state_dir: str, n_buckets: int = 64):
         self.spark = spark
+        self.n_buckets = n_buckets
         self.state_dir = state_dir.rstrip("/")
         self.lines_path = f"{self.state_dir}/lines"
         self.files_path = f"{self.state_dir}/files"
@@ -65,17 +74,21 @@ class IncrementalMerge:
         return self._manifests().where(F.col("attempt").isin([a for _, a in commits]))
 
     def output(self, commits: list[tuple[int, str]] | None = None,
-               dirs: list[str] | None = None) -> DataFrame:
+               dirs: list[str] | None = None, buckets: list[int] | None = None) -> DataFrame:
         """The merged state: lines of committed attempts only (``input_dir``,
-        ``value``, ``added_at``), optionally of some directories only; both
-        filters prune partitions, so other folders are not even listed for reading."""
+        ``value``, ``added_at``), optionally of some directories only. The
+        attempt and bucket filters prune folders; only the touched buckets of
+        committed attempts are read."""
         commits = self.commits() if commits is None else commits
         if not commits:
             return self.spark.createDataFrame([], "input_dir string, value binary, added_at timestamp_ntz")
         lines = (self.spark.read
-                 .schema("value binary, added_at timestamp_ntz, run int, attempt string, input_dir string")
+                 .schema("input_dir string, value binary, added_at timestamp_ntz, "
+                         "run int, attempt string, dir_bucket int")
                  .parquet(self.lines_path))
         lines = lines.where(F.col("attempt").isin([a for _, a in commits]))
+        if buckets is not None:
+            lines = lines.where(F.col("dir_bucket").isin(buckets))
         if dirs is not None:
             lines = lines.where(F.col("input_dir").isin(dirs))
         return lines.select("input_dir", "value", "added_at")
@@ -96,18 +109,20 @@ class IncrementalMerge:
         fresh = recs.groupBy("input_dir", "value").agg(F.min("arrived_at").alias("added_at"))
         if last > 0:
             # Only directories that received new files can gain lines, so
-            # only their committed lines are read (partition pruning on run
-            # and directory; a stopped run's partial folder has a higher run
-            # number and is pruned away). The directory list is one row per
-            # directory, like the paths a directory reader is given.
-            touched = [r[0] for r in new_files.select("input_dir").distinct().collect()]
-            seen = self.output(commits, touched).select("input_dir", "value")
+            # only their buckets of committed attempts are read (a stopped
+            # attempt's folder is pruned away). The directory list is one row
+            # per directory, like the paths a directory reader is given.
+            touched = (new_files.select("input_dir", dir_bucket("input_dir", self.n_buckets).alias("b"))
+                                .distinct().collect())
+            seen = self.output(commits, [r.input_dir for r in touched],
+                               sorted({r.b for r in touched})).select("input_dir", "value")
             fresh = fresh.join(seen, ["input_dir", "value"], "left_anti")
         return run, new_files, fresh
 
     def write_lines(self, run: int, attempt: str, fresh: DataFrame) -> None:
-        (fresh.hint("rebalance", "input_dir").write.mode("errorifexists")
-              .partitionBy("input_dir").parquet(f"{self.lines_path}/run={run}/attempt={attempt}"))
+        bucketed = fresh.withColumn("dir_bucket", dir_bucket("input_dir", self.n_buckets))
+        (bucketed.hint("rebalance", "dir_bucket").write.mode("errorifexists")
+                 .partitionBy("dir_bucket").parquet(f"{self.lines_path}/run={run}/attempt={attempt}"))
 
     def commit(self, run: int, attempt: str, new_files: DataFrame) -> None:
         new_files.write.mode("errorifexists").parquet(f"{self.files_path}/run={run}/attempt={attempt}")
