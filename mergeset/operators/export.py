@@ -53,3 +53,20 @@ def parse_exported_lines(lines: DataFrame, schema_fields: list[tuple[str, str]],
     for label, bad in checks:
         reason = reason.when(bad, F.lit(label))
     return with_fields.select(*lines.columns, *typed, reason.alias("reason"))
+
+
+def export_round_trip_check(df: DataFrame, fields: list[tuple[str, str]], sep: str = "\t") -> DataFrame:
+    """Rows whose exported line does not read back to the same row.
+
+    Each row is exported (``line``), parsed back with ``parse_exported_lines``
+    and exported again (``line_again``); a row is reported when parsing
+    rejects its line (``reason``) or the second export differs from the
+    first. Comparing the printed lines makes NULL, NaN, signed zero, decimals
+    and escaped text all count. An empty result proves the export keeps
+    every row. No shuffle: it is one projection over the table.
+    """
+    names = [n for n, _ in fields]
+    first = df.select(export_line(df, names, sep).alias("line"))
+    parsed = parse_exported_lines(first, fields, header=None, value="line", sep=sep)
+    again = parsed.select("line", "reason", export_line(parsed, names, sep).alias("line_again"))
+    return again.where(F.col("reason").isNotNull() | (F.col("line") != F.col("line_again")))

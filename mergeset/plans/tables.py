@@ -132,6 +132,18 @@ def export_tables(tables: dict[str, DataFrame], output: str, columns: list[str]
     return output
 
 
+def export_round_trip_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of table_a and table_b (``source``) whose exported line does not
+    read back to the same row; empty when the export loses nothing."""
+    from ..operators.export import export_round_trip_check
+    from .lines import EXPORT_FIELDS
+
+    a, b = _ab(spark, data_dir)
+    checks = [export_round_trip_check(t, EXPORT_FIELDS).select(F.lit(name).alias("source"), "*")
+              for name, t in (("A", a), ("B", b))]
+    return merge_inputs(*checks)
+
+
 def export_table_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """table_a and table_b as text lines, written as files and read back:
     ``source`` ('A' or 'B') and ``value``."""

@@ -4,6 +4,7 @@ import math
 from collections import Counter, defaultdict
 
 import duckdb
+from pyspark.sql import functions as F
 import pytest
 
 from mergeset.plans import lines as L
@@ -135,3 +136,19 @@ def test_export_merge_fails_on_existing_output(spark, scratch):
     export_merge_dedup_tables(spark, {"A": a}, scratch + "/w").count()
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS|already exists"):
         export_merge_dedup_tables(spark, {"A": a}, scratch + "/w")
+
+
+@pytest.mark.parametrize("ds", DATA_SETS)
+def test_export_round_trip_check_is_empty(spark, ds):
+    assert T.export_round_trip_check_job(spark, data_dir(ds)).count() == 0
+
+
+def test_export_round_trip_check_reports_a_lossy_type(spark):
+    from mergeset.operators.export import export_round_trip_check
+    # A made-up table whose decimal field is declared with too small a scale
+    # for the parser, so its lines cannot read back exactly.
+    df = spark.createDataFrame([(1, 0.5), (2, 0.25)], "k long, r double")
+    bad = export_round_trip_check(df.select("k", F.col("r").cast("decimal(5,3)").alias("r")),
+                                  [("k", "bigint"), ("r", "decimal(18,2)")]).collect()
+    assert [r.line for r in bad] == ["1\t0.500", "2\t0.250"]
+    assert all(r.reason == "bad_r" for r in bad)
