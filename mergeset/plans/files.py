@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ..operators.rank import rank_within
+from ..operators.rank import rank_within, sort_records
 from ..session import scratch_dir
 from ..sources.text import read_text_output, scan_text_lines, write_text_lines
 from .tables import _ab, export_tables
@@ -19,9 +19,11 @@ DIR_COLUMN = "input_dir"
 
 
 def merge_dedup_files(spark: SparkSession, input_dirs, output: str | None = None,
-                      recursive: bool = False, per_dir: bool = True) -> DataFrame:
+                      recursive: bool = False, per_dir: bool = True, sort: bool = False) -> DataFrame:
     """For each input directory, the distinct lines (bytes) of all its
-    visible files: ``input_dir``, ``value``. Written to ``output`` when given.
+    visible files: ``input_dir``, ``value``. Written to ``output`` when given;
+    with ``sort=True`` each directory's lines are written as one file in
+    bytewise order (see ``merge_dedup_single_sorted_file``).
 
     Plan: one scan of all directories, one hash aggregation on
     (directory, line) with map-side partial aggregation, so repeated lines
@@ -34,13 +36,27 @@ def merge_dedup_files(spark: SparkSession, input_dirs, output: str | None = None
     keys = [DIR_COLUMN, "value"] if per_dir else ["value"]
     deduped = lines.select(*keys).distinct()
     if output is not None:
-        if per_dir:
+        if sort and per_dir:
+            _write_sorted_per_dir(deduped, output, suffix="")
+        elif sort:
+            write_text_lines(sort_records(deduped, ["value"], single_partition=True), output)
+        elif per_dir:
             write_text_lines(deduped.hint("rebalance", DIR_COLUMN), output, partition_by=DIR_COLUMN)
         else:
             write_text_lines(deduped, output)
     return deduped
 
 
+def _write_sorted_per_dir(deduped: DataFrame, output: str, suffix: str) -> DataFrame:
+    """Rank each directory's distinct lines and write them as one sorted file
+    per directory; returns the ranked rows (``input_dir``, ``value``, ``pos``)."""
+    ordered = (deduped.repartition(DIR_COLUMN)
+                      .sortWithinPartitions(DIR_COLUMN, "value"))
+    ranked = rank_within(ordered, DIR_COLUMN, "value")
+    write_text_lines(ranked, output, suffix=suffix, partition_by=DIR_COLUMN)
+    return ranked
+
+
 def read_merged_output(spark: SparkSession, output: str) -> DataFrame:
     """Read per-directory output back: ``input_dir``, ``value`` (BINARY)."""
     return read_text_output(spark, output, partition_by=DIR_COLUMN)
@@ -69,10 +85,7 @@ def merge_dedup_single_sorted_file(spark: SparkSession, input_dirs, output: str)
     sort, the rank and the write then share that partitioning and order.
     """
     deduped = merge_dedup_files(spark, input_dirs)
-    ordered = (deduped.repartition(DIR_COLUMN)
-                      .sortWithinPartitions(DIR_COLUMN, "value"))
-    ranked = rank_within(ordered, DIR_COLUMN, "value")
-    write_text_lines(ranked, output, suffix="\t", partition_by=DIR_COLUMN)
+    ranked = _write_sorted_per_dir(deduped, output, suffix="\t")
     tab = F.lit(bytearray(b"\t"))
     return ranked.select(DIR_COLUMN, "pos", F.concat("value", tab).alias("record"))
 

@@ -155,3 +155,23 @@ def test_directory_spelling(spark, scratch, recursive):
     spelled = os.path.join(scratch, "a", ".", "c", "..", "b") + "//"
     got = [(r.input_dir, bytes(r.value)) for r in scan_text_lines(spark, [spelled], recursive=recursive).collect()]
     assert got == [(spelled, b"x")]
+
+
+def test_merge_sorted_option(spark, scratch):
+    d = os.path.join(scratch, "in")
+    _write(os.path.join(d, "A.txt"), b"b\n\xff\na\n")
+    _write(os.path.join(d, "B.txt"), b"a\n\nb\n")
+    out = os.path.join(scratch, "out")
+    J.merge_dedup_files(spark, [d], out, sort=True)
+    parts = glob.glob(os.path.join(out, "*", "part-*"))
+    assert len(parts) == 1 and open(parts[0], "rb").read() == b"\na\nb\n\xff\n"
+
+
+def test_merge_sorted_single_output(spark, scratch):
+    d = os.path.join(scratch, "in")
+    _write(os.path.join(d, "A.txt"), b"b\na\n")
+    _write(os.path.join(d, "B.txt"), b"c\na\n")
+    out = os.path.join(scratch, "out")
+    J.merge_dedup_files(spark, [d], out, per_dir=False, sort=True)
+    parts = glob.glob(os.path.join(out, "part-*"))
+    assert len(parts) == 1 and open(parts[0], "rb").read() == b"a\nb\nc\n"
