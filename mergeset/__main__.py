@@ -2,6 +2,7 @@
 
 Jobs:
   merge         per input directory, the distinct lines of its visible files
+                (``--sort``: as one bytewise-sorted file per directory)
   merge-sorted  the same as one bytewise-sorted file per directory, each line
                 followed by a tab
   copy          every line of each directory, followed by ``--suffix``
@@ -24,12 +25,13 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("inputs", nargs="+", help="input directories")
     parser.add_argument("--output", required=True, help="output folder (must not exist)")
     parser.add_argument("--recursive", action="store_true", help="also read subdirectories (merge)")
+    parser.add_argument("--sort", action="store_true", help="one sorted file per directory (merge)")
     parser.add_argument("--suffix", default="\t", help="text after each copied line (copy)")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
     args = parser.parse_args(argv)
     spark = build_session(args.master)
     if args.job == "merge":
-        merge_dedup_files(spark, args.inputs, args.output, recursive=args.recursive)
+        merge_dedup_files(spark, args.inputs, args.output, recursive=args.recursive, sort=args.sort)
     elif args.job == "merge-sorted":
         merge_dedup_single_sorted_file(spark, args.inputs, args.output)
     else:
