@@ -41,7 +41,7 @@ def _plain_double(x: float) -> str:
 
 
 @F.pandas_udf(T.StringType())
-def format_double(s: pd.Series) -> pd.Series:
+def _format_double(s: pd.Series) -> pd.Series:
     """Vectorised (Arrow batch) printing of doubles; see ``_plain_double``.
 
     The JVM's own double-to-text is not always the shortest round-trip form
@@ -51,6 +51,11 @@ def format_double(s: pd.Series) -> pd.Series:
     return s.map(_plain_double)
 
 
+# Marked nondeterministic only so Catalyst never copies the call into a
+# pushed-down filter or a collapsed projection: each row is printed once.
+format_double = _format_double.asNondeterministic()
+
+
 def format_field(c: Column, dtype: T.DataType) -> Column:
     """Print one typed column as export text (NULL as ``\\N``)."""
     if isinstance(dtype, T.StringType):
