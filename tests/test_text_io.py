@@ -175,3 +175,14 @@ def test_merge_sorted_single_output(spark, scratch):
     J.merge_dedup_files(spark, [d], out, per_dir=False, sort=True)
     parts = glob.glob(os.path.join(out, "part-*"))
     assert len(parts) == 1 and open(parts[0], "rb").read() == b"a\nb\nc\n"
+
+
+def test_command_line_report(spark, scratch, capsys):
+    from mergeset.__main__ import main, report_jobs
+    from tests.conftest import data_dir
+    assert "duplicate-groups" in report_jobs() and "merge-dedup-tables" in report_jobs()
+    assert main(["report", "list"]) == 0
+    assert "top-repeated-lines" in capsys.readouterr().out.split()
+    out = os.path.join(scratch, "report")
+    assert main(["report", "merge-dedup-tables", data_dir("sf0.01"), "--output", out]) == 0
+    assert spark.read.parquet(out).count() > 0
