@@ -251,3 +251,25 @@ def test_late_arrivals_per_dir(spark, ds):
         want[d][3] += info[fid]
     assert got == {d: tuple(v) for d, v in want.items()}
     assert any(v[1] > 0 for v in got.values())
+
+
+def test_load_exported_lines_quarantine(spark, scratch):
+    from mergeset.sources.tables import read_table
+    listing = read_table(spark, data_dir("odd"), "input_files")
+    lines = read_table(spark, data_dir("odd"), "file_lines")
+    rows_path, bad_path = L.load_exported_lines(listing, lines, f"{scratch}/load")
+    rows = {(r.file_id, r.line_no) for r in spark.read.parquet(rows_path).select("file_id", "line_no").collect()}
+    bad = spark.read.parquet(bad_path).collect()
+    bad_keys = {(r.file_id, r.line_no) for r in bad}
+    assert all(r.reason for r in bad) and not rows & bad_keys
+    want_bad = set()
+    all_keys = set()
+    for fid, no, _, _, _, _, text in brute.records(data_dir("odd"), sources={"A", "B"}):
+        if text == brute.HEADER:
+            continue
+        all_keys.add((fid, no))
+        if brute.parse_line(text) is None:
+            want_bad.add((fid, no))
+    assert bad_keys == want_bad
+    assert rows | bad_keys == all_keys
+    assert any(r.value == "" and r.reason == "field_count" for r in bad)
