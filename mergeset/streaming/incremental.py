@@ -6,15 +6,16 @@ State lives in one folder, and nothing in it is ever rewritten or removed:
   added by attempt a of run k (``input_dir``, ``value``, ``added_at``), in one
   of ``n_buckets`` folders by a hash of the directory
 * ``{state}/files/run=<k>/attempt=<a>/``  the files that attempt merged
-  (``file_id``, ``input_dir``); written last, so it is the run's commit record.
+  (``file_id``, ``input_dir``)
+* ``{state}/commits/run=<k>/attempt=<a>/``  one row, written last: the run's
+  commit record. Finding the committed runs reads one row per run, not the
+  file manifests.
 
 A run merges only listed, visible files absent from every committed
 manifest, and appends only lines absent from committed output. An attempt
-that stopped before its manifest was written is not committed: its lines are
-never read, and the rerun takes the same run number in a new attempt folder,
-so no line is stored twice and none is lost. Lines are always complete before
-any manifest entry exists, so even a manifest cut short only sends its
-missing files to the next run, where their lines are found already present.
+that stopped before its commit record was written is not committed: its
+lines and manifest are never read, and the rerun takes the same run number
+in a new attempt folder, so no line is stored twice and none is lost.
 """
 
 from __future__ import annotations
@@ -41,6 +42,7 @@ class IncrementalMerge:
         self.state_dir = state_dir.rstrip("/")
         self.lines_path = f"{self.state_dir}/lines"
         self.files_path = f"{self.state_dir}/files"
+        self.commits_path = f"{self.state_dir}/commits"
 
     def _exists(self, path: str) -> bool:
         try:
@@ -57,9 +59,10 @@ class IncrementalMerge:
 
     def commits(self) -> list[tuple[int, str]]:
         """(run, attempt) of every committed run, one row per run."""
-        if not self._exists(self.files_path):
+        if not self._exists(self.commits_path):
             return []
-        rows = self._manifests().select("run", "attempt").distinct().collect()
+        rows = (self.spark.read.schema("committed boolean, run int, attempt string")
+                .parquet(self.commits_path).select("run", "attempt").collect())
         return sorted((int(r.run), r.attempt) for r in rows)
 
     def last_run(self) -> int:
@@ -124,16 +127,22 @@ class IncrementalMerge:
         (bucketed.hint("rebalance", "dir_bucket").write.mode("errorifexists")
                  .partitionBy("dir_bucket").parquet(f"{self.lines_path}/run={run}/attempt={attempt}"))
 
-    def commit(self, run: int, attempt: str, new_files: DataFrame) -> None:
+    def write_manifest(self, run: int, attempt: str, new_files: DataFrame) -> None:
         new_files.write.mode("errorifexists").parquet(f"{self.files_path}/run={run}/attempt={attempt}")
         new_files.unpersist()
 
+    def commit(self, run: int, attempt: str) -> None:
+        """Write the one-row commit record; until then the attempt does not count."""
+        (self.spark.createDataFrame([(True,)], "committed boolean").coalesce(1).write
+             .mode("errorifexists").parquet(f"{self.commits_path}/run={run}/attempt={attempt}"))
+
     def run(self, listing: DataFrame, lines: DataFrame) -> int:
         """Merge files that arrived since the last committed run; returns its number."""
         run, new_files, fresh = self.plan(listing, lines)
         attempt = new_attempt()
         self.write_lines(run, attempt, fresh)
-        self.commit(run, attempt, new_files)
+        self.write_manifest(run, attempt, new_files)
+        self.commit(run, attempt)
         return run
 
 
