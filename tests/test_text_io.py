@@ -186,3 +186,15 @@ def test_command_line_report(spark, scratch, capsys):
     out = os.path.join(scratch, "report")
     assert main(["report", "merge-dedup-tables", data_dir("sf0.01"), "--output", out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_partition_folders_belong_to_their_directory(spark, scratch):
+    d = os.path.join(scratch, "in")
+    _write(os.path.join(d, "d=1", "A.txt"), b"x\ny\n")
+    _write(os.path.join(d, "d=2", "B.txt"), b"y\nz\n")
+    got = sorted((r.input_dir, bytes(r.value)) for r in J.merge_dedup_files(spark, [d]).collect())
+    assert got == [(d, b"x"), (d, b"y"), (d, b"z")]
+    named = os.path.join(scratch, "day=2023-01-01")
+    _write(os.path.join(named, "A.txt"), b"q\n")
+    got = [(r.input_dir, bytes(r.value)) for r in scan_text_lines(spark, [named]).collect()]
+    assert got == [(named, b"q")]
