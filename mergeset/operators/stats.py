@@ -106,7 +106,9 @@ def approx_distinct_lines_per_dir(listing: DataFrame, lines: DataFrame,
     standard deviation ``rsd``; 1 % keeps every directory well inside 5 %).
 
     One sketch per directory is merged from per-task partial sketches: no
-    shuffle of lines at all, only of sketches.
+    shuffle of lines at all, only of sketches. At ``rsd=0.01`` a sketch is
+    about 12 KB, so a task's partial sketches take 12 KB per directory it
+    sees; the aggregation falls back to sorting when they do not fit.
     """
     recs = line_records(listing, lines, file_columns=("input_dir",))
     return recs.groupBy("input_dir").agg(
