@@ -39,7 +39,7 @@ def nfc_casefold(s: pd.Series) -> pd.Series:
     Neither step exists as a JVM function, so this is the one Python step;
     callers apply it to distinct texts only.
     """
-    return s.map(lambda v: None if v is None else _fold(v))
+    return s.str.normalize("NFC").str.casefold()
 
 
 def strip_white_space(c: Column) -> Column:
