@@ -56,6 +56,7 @@ def sort_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_stats_per_dir_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per input directory: files listed and read, lines, distinct lines and lines removed."""
     listing, lines = _tables(spark, data_dir)
     return stats.dedup_stats_per_dir(listing, lines)
 
@@ -79,16 +80,19 @@ def input_file_manifest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_repeated_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 most repeated lines (by copies, then bytes) with their rank."""
     listing, lines = _tables(spark, data_dir)
     return stats.top_repeated_lines(listing, lines, 100)
 
 
 def first_occurrence_of_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each distinct line, the file, line number and arrival time of its first occurrence."""
     listing, lines = _tables(spark, data_dir)
     return stats.first_occurrence_of_lines(listing, lines)
 
 
 def new_lines_per_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arrival day: visible files and lines that arrived, and lines new to the merged corpus."""
     listing, lines = _tables(spark, data_dir)
     return stats.new_lines_per_day(listing, lines)
 
@@ -118,6 +122,7 @@ def late_arrivals_per_dir_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_lines_per_dir_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct lines per directory (HyperLogLog++, 1 % standard error)."""
     listing, lines = _tables(spark, data_dir)
     return stats.approx_distinct_lines_per_dir(listing, lines)
 

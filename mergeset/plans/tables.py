@@ -71,6 +71,7 @@ def conflicting_key_versions(a: DataFrame, b: DataFrame, key: str = "rec_id",
 
 
 def conflicting_key_versions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """rec_ids with two or more different rows across table_a and table_b, to audit versions."""
     a, b = _ab(spark, data_dir)
     return conflicting_key_versions(a, b)
 
