@@ -7,6 +7,35 @@ from pyspark.sql import DataFrame, functions as F
 from ..functions.normalize import normalize_text, strip_white_space
 
 
+def _with_norm(distinct_texts: DataFrame, value: str, keep: list[str]) -> DataFrame:
+    """Add ``norm_value`` to distinct texts: pure ASCII on the JVM (already
+    NFC, folded by lower-casing A-Z), other texts through the Python step."""
+    ascii_only = F.col(value).rlike("^[\\x00-\\x7F]*\\z")
+    plain = distinct_texts.where(ascii_only).select(
+        *keep, value, strip_white_space(F.lower(F.col(value))).alias("norm_value"))
+    other = distinct_texts.where(~ascii_only).select(
+        *keep, value, normalize_text(F.col(value)).alias("norm_value"))
+    return plain.unionByName(other)
+
+
+def near_duplicates(df: DataFrame, group: str, value: str = "value") -> DataFrame:
+    """Per ``group``, every distinct text that shares its normal form with at
+    least one other distinct text of the group: ``group``, ``value``,
+    ``representative`` (the smallest text of that form by code points),
+    ``n_variants`` and ``n_copies`` (occurrences of this text).
+
+    One row per variant, never pairs: variants are grouped by aggregation and
+    the group's figures joined back.
+    """
+    distinct_texts = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("n_copies"))
+    normed = _with_norm(distinct_texts, value, [group, "n_copies"])
+    forms = (normed.groupBy(group, "norm_value")
+                   .agg(F.min(value).alias("representative"), F.count(F.lit(1)).alias("n_variants"))
+                   .where(F.col("n_variants") >= 2))
+    return (normed.join(forms, [group, "norm_value"])
+                  .select(group, value, "representative", "n_variants", "n_copies"))
+
+
 def normalized_dedup(df: DataFrame, value: str = "value") -> DataFrame:
     """Group texts by their normal form (NFC, case folded, outer White_Space
     removed): ``norm_value``, ``value`` (the smallest original text by code
@@ -16,14 +45,7 @@ def normalized_dedup(df: DataFrame, value: str = "value") -> DataFrame:
     Python normalisation step only sees each distinct text once.
     """
     distinct_texts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
-    # Pure-ASCII texts are already NFC and fold by lower-casing A-Z, so they
-    # stay on the JVM; only the other texts go through the Python step.
-    ascii_only = F.col(value).rlike("^[\\x00-\\x7F]*\\z")
-    plain = distinct_texts.where(ascii_only).select(
-        value, "_n", strip_white_space(F.lower(F.col(value))).alias("norm_value"))
-    other = distinct_texts.where(~ascii_only).select(
-        value, "_n", normalize_text(F.col(value)).alias("norm_value"))
-    normed = plain.unionByName(other)
+    normed = _with_norm(distinct_texts, value, ["_n"])
     return normed.groupBy("norm_value").agg(
         F.min(value).alias("value"),
         F.count(F.lit(1)).alias("n_variants"),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ..operators import stats
 from ..operators.dedup import dedup_records, duplicate_groups
 from ..operators.export import parse_exported_lines
-from ..operators.normalize import normalized_dedup
+from ..operators.normalize import near_duplicates, normalized_dedup
 from ..operators.rank import sorted_rank
 from ..session import enable_java_charsets, scratch_dir
 from ..sources.manifest import line_records, line_texts
@@ -134,6 +134,13 @@ def normalized_dedup_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalized_dedup(line_texts(listing, lines, file_columns=()))
 
 
+def near_duplicate_lines_per_dir_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per input directory, line texts that equal another line of the directory
+    once case, outer white space and Unicode form are ignored."""
+    listing, lines = _tables(spark, data_dir)
+    return near_duplicates(line_texts(listing, lines, file_columns=("input_dir",)), "input_dir")
+
+
 # Column names and types of an exported table line, in field order.
 EXPORT_FIELDS = [
     ("rec_id", "bigint"), ("name", "string"), ("amount", "decimal(18,2)"),

@@ -273,3 +273,19 @@ def test_load_exported_lines_quarantine(spark, scratch):
     assert bad_keys == want_bad
     assert rows | bad_keys == all_keys
     assert any(r.value == "" and r.reason == "field_count" for r in bad)
+
+
+@pytest.mark.parametrize("ds", DATA_SETS)
+def test_near_duplicate_lines_per_dir(spark, ds):
+    got = {(r.input_dir, r.value): (r.representative, r.n_variants, r.n_copies)
+           for r in L.near_duplicate_lines_per_dir_job(spark, data_dir(ds)).collect()}
+    copies = Counter((d, text) for _, _, d, _, _, _, text in brute.records(data_dir(ds)))
+    forms = defaultdict(set)
+    for (d, text) in copies:
+        forms[(d, brute.normalize(text))].add(text)
+    want = {}
+    for (d, _), texts in forms.items():
+        if len(texts) > 1:
+            for t in texts:
+                want[(d, t)] = (min(texts), len(texts), copies[(d, t)])
+    assert got == want and want
