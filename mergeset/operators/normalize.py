@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from ..functions.normalize import normalize_text, strip_white_space
+from ..session import checkpoint_root
 
 
 def _with_norm(distinct_texts: DataFrame, value: str, keep: list[str]) -> DataFrame:
@@ -25,10 +26,16 @@ def near_duplicates(df: DataFrame, group: str, value: str = "value") -> DataFram
     ``n_variants`` and ``n_copies`` (occurrences of this text).
 
     One row per variant, never pairs: variants are grouped by aggregation and
-    the group's figures joined back.
+    the group's figures joined back. The normalised distinct texts are
+    checkpointed (reliably, under ``spark.checkpoint.dir``) and partitioned
+    by (group, normal form), so the Python step runs once and the aggregation
+    and the join share that partitioning. A partition holds distinct
+    variants, not lines.
     """
+    checkpoint_root(df.sparkSession)
     distinct_texts = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("n_copies"))
-    normed = _with_norm(distinct_texts, value, [group, "n_copies"])
+    normed = (_with_norm(distinct_texts, value, [group, "n_copies"])
+              .repartition(group, "norm_value").checkpoint(eager=True))
     forms = (normed.groupBy(group, "norm_value")
                    .agg(F.min(value).alias("representative"), F.count(F.lit(1)).alias("n_variants"))
                    .where(F.col("n_variants") >= 2))
