@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators.rank import rank_within, sort_records
 from ..session import scratch_dir
-from ..sources.text import read_text_output, scan_text_lines, write_text_lines
+from ..sources.text import distinct_text_lines, read_text_output, scan_text_lines, write_text_lines
 from .tables import _ab, export_tables
 
 DIR_COLUMN = "input_dir"
@@ -32,9 +32,10 @@ def merge_dedup_files(spark: SparkSession, input_dirs, output: str | None = None
     split a large directory and pack small ones, so each task writes few
     directories and files stay few and large.
     """
-    lines = scan_text_lines(spark, input_dirs, recursive=recursive, with_dir=per_dir)
-    keys = [DIR_COLUMN, "value"] if per_dir else ["value"]
-    deduped = lines.select(*keys).distinct()
+    if per_dir:
+        deduped = distinct_text_lines(spark, input_dirs, recursive)
+    else:
+        deduped = scan_text_lines(spark, input_dirs, recursive, with_dir=False).distinct()
     if output is not None:
         if sort and per_dir:
             _write_sorted_per_dir(deduped, output, suffix="")

@@ -188,13 +188,49 @@ def test_command_line_report(spark, scratch, capsys):
     assert spark.read.parquet(out).count() > 0
 
 
-def test_partition_folders_belong_to_their_directory(spark, scratch):
-    d = os.path.join(scratch, "in")
-    _write(os.path.join(d, "d=1", "A.txt"), b"x\ny\n")
-    _write(os.path.join(d, "d=2", "B.txt"), b"y\nz\n")
-    got = sorted((r.input_dir, bytes(r.value)) for r in J.merge_dedup_files(spark, [d]).collect())
-    assert got == [(d, b"x"), (d, b"y"), (d, b"z")]
-    named = os.path.join(scratch, "day=2023-01-01")
-    _write(os.path.join(named, "A.txt"), b"q\n")
-    got = [(r.input_dir, bytes(r.value)) for r in scan_text_lines(spark, [named]).collect()]
-    assert got == [(named, b"q")]
+@pytest.mark.parametrize("names", [["in"], ["one", "two"], ["day=2023-01-01"]])
+def test_only_files_directly_in_the_directory(spark, scratch, names):
+    dirs = [os.path.join(scratch, name) for name in names]
+    for d in dirs:
+        _write(os.path.join(d, "top.txt"), b"x\n")
+        _write(os.path.join(d, "d=1", "A.txt"), b"y\n")
+        _write(os.path.join(d, "_a=b.txt"), b"hidden\n")
+        _write(os.path.join(d, "_k=v", "C.txt"), b"hidden\n")
+    expected = sorted((d, b"x") for d in dirs)
+    assert sorted((r.input_dir, bytes(r.value)) for r in scan_text_lines(spark, dirs).collect()) == expected
+    assert sorted((r.input_dir, bytes(r.value)) for r in J.merge_dedup_files(spark, dirs).collect()) == expected
+    deep = sorted((r.input_dir, bytes(r.value)) for r in J.merge_dedup_files(spark, dirs, recursive=True).collect())
+    assert deep == sorted((d, v) for d in dirs for v in (b"x", b"y"))
+
+
+@pytest.mark.parametrize("recursive", [False, True])
+def test_arguments_that_are_not_directories(spark, scratch, recursive):
+    _write(os.path.join(scratch, "in", "A.txt"), b"x\n")
+    for argument in (os.path.join(scratch, "i*"), os.path.join(scratch, "in", "A.txt")):
+        with pytest.raises(ValueError):
+            scan_text_lines(spark, [argument], recursive=recursive)
+
+
+def test_recursive_read_at_several_depths(spark, scratch):
+    near, far = os.path.join(scratch, "a"), os.path.join(scratch, "b", "c", "d")
+    _write(os.path.join(near, "x", "y", "A.txt"), b"1\n")
+    _write(os.path.join(near, "B.txt"), b"1\n2\n")
+    _write(os.path.join(far, "C.txt"), b"3\n")
+    got = sorted((r.input_dir, bytes(r.value)) for r in J.merge_dedup_files(spark, [near, far], recursive=True).collect())
+    assert got == [(near, b"1"), (near, b"2"), (far, b"3")]
+
+
+def test_stream_takes_old_files_and_no_subdirectories(spark, scratch):
+    from mergeset.streaming.stream import start_merge_dedup, stream_text_lines
+    d = os.path.join(scratch, "in", "one")
+    out, state = os.path.join(scratch, "out"), os.path.join(scratch, "state")
+    _write(os.path.join(d, "A.txt"), b"x\n")
+    _write(os.path.join(d, "d=1", "B.txt"), b"no\n")
+    _write(os.path.join(d, "_a=b.txt"), b"no\n")
+    for pattern in (os.path.join(scratch, "in", "*"), "file://" + os.path.join(scratch, "in", "{one,two}")):
+        start_merge_dedup(stream_text_lines(spark, pattern), out, state, state_partitions=2).awaitTermination()
+        # a copy that keeps the time of its original
+        _write(os.path.join(d, "old.txt"), b"late\n")
+        os.utime(os.path.join(d, "old.txt"), (1_600_000_000, 1_600_000_000))
+    got = sorted((r.input_dir, bytes(r.value)) for r in spark.read.parquet(out).collect())
+    assert got == [(d, b"late"), (d, b"x")]
