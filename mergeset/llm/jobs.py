@@ -36,11 +36,11 @@ def annotate(frame: DataFrame, function: RunFunction, fields: str, keep: Sequenc
     """The columns ``keep`` of every row, and a last column, a struct of what ``function`` says of its text.
 
     ``fields`` is the struct's schema. The last column is called ``found``,
-    or gets underscores in front until its name is free. A task holds one run
+    or gets underscores in front while ``keep`` has that name. A task holds one run
     of rows at a time.
     """
     name = "found"
-    while name in frame.columns:
+    while name in keep:
         name = "_" + name
     names = [field.split()[0] for field in fields.split(", ")]
     sent = [*keep, *({text} - set(keep))]
