@@ -66,7 +66,13 @@ def format_field(c: Column, dtype: T.DataType) -> Column:
         text = c.cast("string")
     elif isinstance(dtype, T.DateType):
         text = F.date_format(c, "yyyy-MM-dd")
-    elif isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
+    elif isinstance(dtype, T.TimestampNTZType):
+        # The value's own text; date_format would take it through the
+        # session's time zone, where some local times don't exist.
+        text = c.cast("string")
+        micros = F.when(F.contains(text, F.lit(".")), F.substring_index(text, ".", -1)).otherwise(F.lit(""))
+        text = F.concat(F.substring_index(text, ".", 1), F.lit("."), F.rpad(micros, 6, "0"))
+    elif isinstance(dtype, T.TimestampType):
         text = F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS")
     elif isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.BooleanType)):
         text = c.cast("string")

@@ -58,15 +58,22 @@ def parse_exported_lines(lines: DataFrame, schema_fields: list[tuple[str, str]],
 def export_round_trip_check(df: DataFrame, fields: list[tuple[str, str]], sep: str = "\t") -> DataFrame:
     """Rows whose exported line does not read back to the same row.
 
-    Each row is exported (``line``), parsed back with ``parse_exported_lines``
-    and exported again (``line_again``); a row is reported when parsing
-    rejects its line (``reason``) or the second export differs from the
-    first. Comparing the printed lines makes NULL, NaN, signed zero, decimals
-    and escaped text all count. An empty result proves the export keeps
-    every row. No shuffle: it is one projection over the table.
+    Each row is exported (``line``) and parsed back with
+    ``parse_exported_lines``. A row is reported when parsing rejects its line
+    or a field differs from the original; ``reason`` says which. NULL equals
+    NULL, NaN equals NaN, and the two zeros of a double differ. An empty
+    result proves the export keeps every row. No shuffle: it is one
+    projection over the table.
     """
     names = [n for n, _ in fields]
-    first = df.select(export_line(df, names, sep).alias("line"))
-    parsed = parse_exported_lines(first, fields, header=None, value="line", sep=sep)
-    again = parsed.select("line", "reason", export_line(parsed, names, sep).alias("line_again"))
-    return again.where(F.col("reason").isNotNull() | (F.col("line") != F.col("line_again")))
+    original = F.struct(*names).alias("_original")
+    printed = df.select(original, export_line(df, names, sep).alias("line"))
+    parsed = parse_exported_lines(printed, fields, header=None, value="line", sep=sep)
+    reason = F.col("reason")
+    for name in names:
+        before, after = F.col("_original")[name], F.col(name)
+        same = before.eqNullSafe(after.cast(df.schema[name].dataType))
+        if dict(df.dtypes)[name] in ("double", "float"):
+            same = same & before.cast("double").cast("string").eqNullSafe(after.cast("string"))
+        reason = F.coalesce(reason, F.when(~same, F.lit(f"changed_{name}")))
+    return parsed.select("line", reason.alias("reason")).where(F.col("reason").isNotNull())

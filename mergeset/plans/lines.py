@@ -45,7 +45,7 @@ def duplicate_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:
     copies, files and sources."""
     listing, lines = _tables(spark, data_dir)
     recs = line_records(listing, lines, file_columns=("source",))
-    return duplicate_groups(recs, ["value"], unit="file_id", source="source")
+    return duplicate_groups(recs, ["value"], unit="file_id", source="source", source_names=["A", "B"])
 
 
 def sort_records_job(spark: SparkSession, data_dir: str) -> DataFrame:

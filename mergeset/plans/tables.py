@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators.dedup import dedup_records, duplicate_groups, latest_by_key, source_bits
@@ -47,7 +50,7 @@ def duplicate_groups_tables_job(spark: SparkSession, data_dir: str) -> DataFrame
     """Each typed row occurring more than once across both tables, with its
     copies and the number of tables holding it."""
     a, b = _ab(spark, data_dir)
-    return duplicate_groups(_tagged(a, b), a.columns, source="_src")
+    return duplicate_groups(_tagged(a, b), a.columns, source="_src", source_names=["A", "B"])
 
 
 def conflicting_key_versions(a: DataFrame, b: DataFrame, key: str = "rec_id",
@@ -76,36 +79,50 @@ def conflicting_key_versions_job(spark: SparkSession, data_dir: str) -> DataFram
     return conflicting_key_versions(a, b)
 
 
-def latest_version(spark: SparkSession, table_root: str) -> int:
-    """Highest ``version=<n>`` folder of a versioned table (0 if none)."""
+def _committed(spark: SparkSession, table_root: str) -> dict[int, str]:
+    """The attempt that counts for each version: the first of those committed."""
     try:
-        versions = spark.read.parquet(table_root).select("version").distinct()
-        return int(versions.agg(F.max("version")).first()[0] or 0)
-    except Exception as e:
-        if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-            return 0
+        rows = spark.read.schema("committed_at timestamp, version int, attempt string").parquet(f"{table_root}/commits").collect()
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return {}
         raise
+    return {r.version: r.attempt for r in sorted(rows, key=lambda r: (r.committed_at, r.attempt), reverse=True)}
+
+
+def latest_version(spark: SparkSession, table_root: str) -> int:
+    """Highest committed version of a versioned table (0 if none)."""
+    return max(_committed(spark, table_root), default=0)
 
 
 def read_version(spark: SparkSession, table_root: str, version: int | None = None) -> DataFrame:
-    """One version of a versioned table (the latest by default)."""
-    version = latest_version(spark, table_root) if version is None else version
-    return spark.read.parquet(f"{table_root}/version={version}")
+    """One committed version of a versioned table (the latest by default)."""
+    attempts = _committed(spark, table_root)
+    version = max(attempts, default=0) if version is None else version
+    if version not in attempts:
+        raise ValueError(f"no version {version} at {table_root}")
+    return spark.read.parquet(f"{table_root}/rows/version={version}/attempt={attempts[version]}")
 
 
 def merge_latest_by_key(target: DataFrame, updates: DataFrame, table_root: str,
                         key: str = "rec_id", ts: str = "updated_at") -> int:
     """Upsert ``updates`` into ``target`` by ``key`` so each key keeps only its
     latest row, and write the result as the next version of the table at
-    ``table_root`` (``{table_root}/version=<n>``). Returns the new version.
+    ``table_root``. Returns the new version.
 
-    Ties are broken by the whole row, so rerunning over the same inputs
-    writes the same rows. Earlier versions stay readable.
+    Rows go to ``rows/version=<n>/attempt=<a>``; a one-row record under
+    ``commits``, written last, makes them count. A write that stopped is never
+    read and doesn't hinder the next. Ties are broken by the whole row, so
+    rerunning over the same inputs writes the same rows. Earlier versions stay
+    readable.
     """
     spark = target.sparkSession
     version = latest_version(spark, table_root) + 1
+    place = f"version={version}/attempt={uuid.uuid4().hex[:16]}"
     merged = latest_by_key(merge_inputs(target, updates.select(*target.columns)), key, ts)
-    merged.write.mode("errorifexists").parquet(f"{table_root}/version={version}")
+    merged.write.mode("errorifexists").parquet(f"{table_root}/rows/{place}")
+    (spark.range(1).coalesce(1).select(F.current_timestamp().alias("committed_at"))
+          .write.mode("errorifexists").parquet(f"{table_root}/commits/{place}"))
     return version
 
 

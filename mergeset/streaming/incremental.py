@@ -12,7 +12,9 @@ State lives in one folder, and nothing in it is ever rewritten or removed:
   file manifests.
 
 A run merges only listed, visible files absent from every committed
-manifest, and appends only lines absent from committed output. An attempt
+manifest, and appends only lines that committed output lacks or has with a
+later ``added_at``. Reading takes the smallest ``added_at`` of each line, so
+neither a file listed late nor two runs that overlap leave a line twice. An attempt
 that stopped before its commit record was written is not committed: its
 lines and manifest are never read, and the rerun takes the same run number
 in a new attempt folder, so no line is stored twice and none is lost.
@@ -43,6 +45,10 @@ class IncrementalMerge:
         self.lines_path = f"{self.state_dir}/lines"
         self.files_path = f"{self.state_dir}/files"
         self.commits_path = f"{self.state_dir}/commits"
+        if self._exists(self.commits_path):
+            # The state keeps the number of buckets it was begun with.
+            kept = self.spark.read.schema("n_buckets int").parquet(self.commits_path).agg(F.max("n_buckets")).first()[0]
+            self.n_buckets = kept or n_buckets
 
     def _exists(self, path: str) -> bool:
         try:
@@ -94,7 +100,7 @@ class IncrementalMerge:
             lines = lines.where(F.col("dir_bucket").isin(buckets))
         if dirs is not None:
             lines = lines.where(F.col("input_dir").isin(dirs))
-        return lines.select("input_dir", "value", "added_at")
+        return lines.groupBy("input_dir", "value").agg(F.min("added_at").alias("added_at"))
 
     def plan(self, listing: DataFrame, lines: DataFrame):
         """Run number, new files and the lines they add (lazy)."""
@@ -118,8 +124,10 @@ class IncrementalMerge:
             touched = (new_files.select("input_dir", dir_bucket("input_dir", self.n_buckets).alias("b"))
                                 .distinct().collect())
             seen = self.output(commits, [r.input_dir for r in touched],
-                               sorted({r.b for r in touched})).select("input_dir", "value")
-            fresh = fresh.join(seen, ["input_dir", "value"], "left_anti")
+                               sorted({r.b for r in touched})).withColumnRenamed("added_at", "seen_at")
+            fresh = (fresh.join(seen, ["input_dir", "value"], "left")
+                          .where(F.col("seen_at").isNull() | (F.col("added_at") < F.col("seen_at")))
+                          .drop("seen_at"))
         return run, new_files, fresh
 
     def write_lines(self, run: int, attempt: str, fresh: DataFrame) -> None:
@@ -133,7 +141,7 @@ class IncrementalMerge:
 
     def commit(self, run: int, attempt: str) -> None:
         """Write the one-row commit record; until then the attempt does not count."""
-        (self.spark.createDataFrame([(True,)], "committed boolean").coalesce(1).write
+        (self.spark.createDataFrame([(True, self.n_buckets)], "committed boolean, n_buckets int").coalesce(1).write
              .mode("errorifexists").parquet(f"{self.commits_path}/run={run}/attempt={attempt}"))
 
     def run(self, listing: DataFrame, lines: DataFrame) -> int:

@@ -152,3 +152,71 @@ def test_export_round_trip_check_reports_a_lossy_type(spark):
                                   [("k", "bigint"), ("r", "decimal(18,2)")]).collect()
     assert [r.line for r in bad] == ["1\t0.500", "2\t0.250"]
     assert all(r.reason == "bad_r" for r in bad)
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_timestamps_print_alike_in_every_time_zone(spark, zone):
+    from mergeset.operators.export import export_round_trip_check, export_table_text
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        # the first time doesn't exist in New York
+        df = spark.sql("SELECT explode(array(timestamp_ntz'2023-03-12 02:30:00', timestamp_ntz'2023-03-12 03:30:00.12')) AS t")
+        assert [r.value for r in export_table_text(df).collect()] == ["2023-03-12 02:30:00.000000", "2023-03-12 03:30:00.120000"]
+        assert export_round_trip_check(df, [("t", "timestamp_ntz")]).count() == 0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_export_round_trip_check_reports_a_changed_value(spark):
+    from mergeset.operators.export import export_round_trip_check
+    df = spark.sql("SELECT 0.1D AS f UNION ALL SELECT double('NaN') UNION ALL SELECT double('-0.0') UNION ALL SELECT NULL")
+    assert export_round_trip_check(df, [("f", "double")]).count() == 0
+    # A made-up code that is read back as a number loses its zeros.
+    df = spark.sql("SELECT 5 AS k, '007' AS code")
+    assert [r.reason for r in export_round_trip_check(df, [("k", "bigint"), ("code", "bigint")]).collect()] == ["changed_code"]
+
+
+def test_upsert_after_a_stopped_write(spark):
+    import os
+    import tempfile
+    root = tempfile.mkdtemp(prefix="mergeset-test-")
+    a = spark.createDataFrame([(1, 1, "x")], "rec_id long, updated_at long, v string")
+    b = spark.createDataFrame([(1, 2, "y")], "rec_id long, updated_at long, v string")
+    # what a write leaves that stopped before its commit record
+    os.makedirs(f"{root}/rows/version=1/attempt=dead")
+    os.makedirs(f"{root}/commits/version=1/attempt=dead")
+    assert T.latest_version(spark, root) == 0
+    assert T.merge_latest_by_key(a, b, root) == 1
+    assert [r.v for r in T.read_version(spark, root).collect()] == ["y"]
+
+
+def test_all_source_names_count(spark):
+    from mergeset.operators.dedup import duplicate_groups
+    df = spark.createDataFrame([("l", 1, "C"), ("l", 2, "D"), ("l", 2, "D"), ("l", 3, None)], "value string, file_id long, source string")
+    row = duplicate_groups(df, ["value"], unit="file_id", source="source").first()
+    assert (row.n_copies, row.n_files, row.n_sources) == (4, 3, 2)
+    assert duplicate_groups(df, ["value"], source="source").first().n_sources == 2
+
+
+def test_incremental_state_with_overlapping_runs(spark):
+    import datetime as dt
+    import tempfile
+    from mergeset.streaming.incremental import IncrementalMerge, new_attempt
+    day = lambda d: dt.datetime(2023, 9, d)
+    schema = "file_id long, input_dir string, name string, source string, encoding string, line_end string, bom boolean, final_newline boolean, written_at timestamp_ntz, arrived_at timestamp_ntz"
+    files = [(i, "/in", f"{i}.txt", "A", "UTF-8", "LF", False, True, day(1), day(d)) for i, d in ((1, 5), (2, 3))]
+    lines = spark.createDataFrame([(1, 1, "x"), (2, 1, "x"), (2, 2, "y")], "file_id long, line_no int, value string")
+    state = tempfile.mkdtemp(prefix="mergeset-test-")
+    merger = IncrementalMerge(spark, state, n_buckets=4)
+    first = spark.createDataFrame(files[:1], schema)
+    run, new_files, fresh = merger.plan(first, lines)  # a run that is thought dead but ends beside its rerun
+    merger.run(first, lines)
+    late = new_attempt()
+    merger.write_lines(run, late, fresh)
+    merger.write_manifest(run, late, new_files)
+    merger.commit(run, late)
+    # another bucket count, and a file that arrived earlier but is listed only now
+    IncrementalMerge(spark, state, n_buckets=7).run(spark.createDataFrame(files, schema), lines)
+    got = sorted((bytes(r.value), r.added_at) for r in IncrementalMerge(spark, state).output().collect())
+    assert got == [(b"x", day(3)), (b"y", day(3))]
