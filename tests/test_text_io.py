@@ -234,3 +234,12 @@ def test_stream_takes_old_files_and_no_subdirectories(spark, scratch):
         os.utime(os.path.join(d, "old.txt"), (1_600_000_000, 1_600_000_000))
     got = sorted((r.input_dir, bytes(r.value)) for r in spark.read.parquet(out).collect())
     assert got == [(d, b"late"), (d, b"x")]
+
+
+@pytest.mark.parametrize("sort", [False, True])
+def test_mark_at_the_start_of_an_output_file(spark, scratch, sort):
+    d, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    mark = "\ufeff".encode()
+    _write(os.path.join(d, "A.txt"), mark * 2 + b"x\n")  # the reader drops one mark, the line has the other
+    J.merge_dedup_files(spark, [d], out, per_dir=False, sort=sort)
+    assert [bytes(r.value) for r in read_text_output(spark, out).collect()] == [mark + b"x"]
