@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from ..functions.lines import line_bytes
 from ..operators import stats
 from ..operators.dedup import dedup_records, duplicate_groups
 from ..operators.export import parse_exported_lines
@@ -180,6 +181,21 @@ def load_exported_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(rows_path)
 
 
+def encoding_twins_per_dir_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per input directory, texts that a UTF-8 and a GBK file both hold in
+    different bytes. A merge that compares bytes keeps such a text twice."""
+    listing, lines = _tables(spark, data_dir)
+    texts = line_texts(listing, lines, file_columns=("input_dir", "encoding"))
+    # ASCII texts, most of the lines, have the same bytes in both. No other
+    # character does.
+    texts = texts.where(F.octet_length("value") > F.length("value"))
+    both = texts.groupBy("input_dir", F.col("value").alias("text")).agg(
+        F.bool_or(F.col("encoding") == "UTF-8").alias("_utf8"), F.bool_or(F.col("encoding") == "GBK").alias("_gbk"))
+    return (both.where("_utf8 AND _gbk")
+                .select("input_dir", "text", line_bytes("text", F.lit("UTF-8")).alias("utf8_value"),
+                        line_bytes("text", F.lit("GBK")).alias("gbk_value")))
+
+
 # SQL (DuckDB dialect) stating the file manifest a job must return. A GBK line's size is
 # one byte per ASCII character or euro sign and two per other character.
 INPUT_FILE_MANIFEST_SQL = r"""

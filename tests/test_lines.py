@@ -289,3 +289,14 @@ def test_near_duplicate_lines_per_dir(spark, ds):
             for t in texts:
                 want[(d, t)] = (min(texts), len(texts), copies[(d, t)])
     assert got == want and want
+
+
+@pytest.mark.parametrize("ds", DATA_SETS)
+def test_encoding_twins_per_dir(spark, ds):
+    files = brute.load(data_dir(ds), "input_files")
+    files = files[[brute.visible(name) for name in files["name"]]]
+    lines = brute.load(data_dir(ds), "file_lines").merge(files[["file_id", "input_dir", "encoding"]], on="file_id")
+    seen = {code: set(zip(part["input_dir"], part["value"])) for code, part in lines.groupby("encoding")}
+    want = {(d, v, v.encode(), v.encode("gbk")) for d, v in seen["UTF-8"] & seen["GBK"] if v is not None and v.encode() != v.encode("gbk")}
+    got = [(r.input_dir, r.text, bytes(r.utf8_value), bytes(r.gbk_value)) for r in L.encoding_twins_per_dir_job(spark, data_dir(ds)).collect()]
+    assert len(got) == len(want) and set(got) == want
