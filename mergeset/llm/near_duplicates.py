@@ -4,7 +4,8 @@ Two small collections of band hashes are computed per document. A table key
 combines one band of each, so ten bands and ten bands give a hundred tables
 for the cost of twenty. Documents that share a key are compared with a few
 leaders of their bucket, never all with all, and every link is confirmed on
-the full shingle sets.
+the full shingle sets. Buckets that still hold several groups draw new leaders
+until no group gains a link.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ SHINGLE = 5
 LINKED = 75
 #: Band hashes in each of the two collections, and minima that a band combines.
 BANDS, ROWS = 10, 3
-#: Leaders that each bucket's documents are compared with.
+#: Leaders that each bucket's documents are compared with at first; later turns draw one.
 LEADERS = 3
 
 _FACTORS = np.random.default_rng(5).integers(1, 1 << 63, 2 * BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -82,29 +83,43 @@ def sketch(rows: pa.RecordBatch, texts: Texts) -> list:
 SKETCH = "n_shingles bigint, set_hash bigint, signature binary, left array<bigint>, right array<bigint>"
 
 
-def candidate_pairs(sets: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) of sets to compare, from ``sets`` (id, left, right).
+def shared_buckets(sets: DataFrame) -> DataFrame:
+    """Columns key and id: the table keys that two or more of ``sets`` (id, left, right) have, with these sets."""
+    keys = sets.select("id", F.explode("left").alias("l"), "right").select("id", "l", F.explode("right").alias("r")).select("id", F.col("l").bitwiseXOR(F.col("r")).alias("key"))
+    several = keys.groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most").select("key")
+    return keys.join(several, "key").select("key", "id")
+
+
+def candidate_pairs(buckets: DataFrame, labels: DataFrame | None = None, turn: int = 0) -> DataFrame:
+    """Distinct pairs (a, b) of sets to compare, from ``buckets`` (key, id).
 
-    Every set of a bucket meets the bucket's leaders, the smallest ids under
-    several orders. A bucket of any size thus gives a number of pairs in
-    proportion to its sets.
+    Every set of a bucket meets a few leaders of it. A bucket of any size thus
+    gives a number of pairs in proportion to its sets. Without ``labels`` the
+    leaders are the first sets under a few fixed orders, so that buckets with
+    the same sets give the same pairs.
+
+    With ``labels``, the component of each id by the links found so far, only sets
+    of different components meet. Then each bucket draws one leader anew in
+    each ``turn`` from 1. That is mostly a set of the bucket's largest
+    component, so the pairs are about as many as the sets outside of it.
     """
-    keys = sets.select("id", F.explode("left").alias("l"), "right").select("id", "l", F.explode("right").alias("r")).select("id", F.col("l").bitwiseXOR(F.col("r")).alias("key"))
-    orders = [F.xxhash64("id", F.lit(i)) for i in range(1, LEADERS)]
-    leaders = keys.groupBy("key").agg(
-        F.min("id").alias("leader_0"),
-        F.max("id").alias("most"),
-        *(F.min_by("id", order).alias(f"leader_{i}") for i, order in enumerate(orders, 1)),
-    ).where("leader_0 < most").drop("most")
-    met = keys.join(leaders, "key").select("id", F.explode(F.array(*(f"leader_{i}" for i in range(LEADERS)))).alias("leader"))
-    return met.where("id != leader").select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
+    if labels is None:
+        members, salt = buckets.withColumn("component", F.col("id")), F.lit(0)
+    else:
+        labelled = buckets.join(labels, "id").select("key", "id", "component")
+        mixed = labelled.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most").select("key")
+        members, salt = labelled.join(mixed, "key"), F.col("key")
+    drawn = [F.struct(*(F.min_by(name, F.xxhash64("id", salt, F.lit(LEADERS * turn + i))).alias(name) for name in ("id", "component"))) for i in range(1 if turn else LEADERS)]
+    leaders = members.groupBy("key").agg(F.array(*drawn).alias("leaders"))
+    met = members.join(leaders, "key").select("id", "component", F.explode("leaders").alias("leader")).where("component != leader.component")
+    return met.select(F.least("id", "leader.id").alias("a"), F.greatest("id", "leader.id").alias("b")).distinct()
 
 
 def likely(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs whose sizes allow a link and whose minima agree as they would for a link.
 
-    Of 60 minima a linked pair shares 45 in the mean. Pairs with fewer than
-    24 are left out; a linked pair has so few less than once in 10**7.
+    Of 60 minima a linked pair shares at least 45 in the mean. Pairs with fewer
+    than 24 are left out; a linked pair has so few less than once in 10**7.
     """
 
     def side(name: str) -> DataFrame:
@@ -166,6 +181,37 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def links(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (a, b) that are linked, confirmed on the texts of ``docs``."""
+    pairs = checkpointed(likely(pairs, sets))
+    if pairs.isEmpty():
+        return pairs
+    compared = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    wanted = checkpointed(sets.join(compared, "id", "left_semi").select(F.col("doc_id").alias("wanted")).distinct())
+    texts = docs.join(broadcast_if_small(wanted), F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")
+    return checkpointed(confirmed(pairs, texts))
+
+
+def all_components(sets: DataFrame, docs: DataFrame) -> DataFrame:
+    """The component of every set: columns id and component.
+
+    Leaders find most links at once. A set that is linked with others of its
+    bucket but with no leader is found in later turns, which compare
+    only sets of different components. The last turn finds no link.
+    """
+    buckets = checkpointed(shared_buckets(sets))
+    labels, turn = sets.select("id", F.col("id").alias("component")), 0
+    while True:
+        new = links(candidate_pairs(buckets, labels if turn else None, turn), sets, docs)
+        if new.isEmpty():
+            return labels
+        ends = [labels.select(F.col("id").alias(end), F.col("component").alias(f"{end}_component")) for end in ("a", "b")]
+        joined = new.join(ends[0], "a").join(ends[1], "b").select(F.col("a_component").alias("a"), F.col("b_component").alias("b"))
+        merged = components(joined).select(F.col("id").alias("component"), F.col("component").alias("into"))
+        labels = checkpointed(labels.join(merged, "component", "left").select("id", F.coalesce("into", "component").alias("component")))
+        turn += 1
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """For each row of ``docs`` (doc_id, text): doc_id, n_shingles, component_id, kept and set_hash.
 
@@ -184,12 +230,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         .agg(F.min("doc_id").alias("doc_id"), F.first(F.struct("n_shingles", "signature", "left", "right")).alias("s"))
         .select("id", "doc_id", "s.*")
     )
-    pairs = checkpointed(likely(candidate_pairs(sets), sets))
-    compared = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    wanted = checkpointed(sets.join(compared, "id", "left_semi").select(F.col("doc_id").alias("wanted")).distinct())
-    texts = docs.join(broadcast_if_small(wanted), F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")
-    labels = components(confirmed(pairs, texts))
-    grouped = sets.select("id", "doc_id").join(labels, "id", "left").select("id", "doc_id", F.coalesce("component", "id").alias("component"))
+    grouped = sets.select("id", "doc_id").join(all_components(sets, docs), "id")
     least = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     classes = grouped.join(least, "component").select(F.col("id").alias("set_hash"), "component_id")
     return (

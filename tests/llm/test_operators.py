@@ -134,6 +134,14 @@ def test_near_duplicates(docs, spark):
     assert [r.doc_id for r in kept.where(kept.text == LONG).collect()] == [5]
 
 
+def test_later_turns_compare_only_different_components(spark):
+    buckets = spark.createDataFrame([(7, i) for i in range(50)] + [(8, i) for i in range(40)], "key long, id long")
+    labels = spark.createDataFrame([(i, 49 if i == 49 else 0) for i in range(50)], "id long, component long")
+    for turn in (1, 2, 3):
+        pairs = near_duplicates.candidate_pairs(buckets, labels, turn).collect()
+        assert pairs and all(a < b == 49 for a, b in pairs)
+
+
 def test_context_tree(docs):
     counted = language_model.count(docs.where("doc_id < 12"))
     tree = language_model.train(counted)
