@@ -169,7 +169,7 @@ def repeated_file_openings(listing: DataFrame, lines: DataFrame, k: int = 3) ->
     lines of an earlier visible file, in any directory: ``file_id``,
     ``input_dir``, ``name``, ``first_file_id`` (the earliest file with that
     opening, by arrival time then file id) and ``n_files`` (files sharing
-    it). Files shorter than ``k`` lines are not compared.
+    it). A shorter file is compared whole, with other files of the same lines.
 
     Each file contributes at most ``k`` lines, gathered into a bounded list;
     files are then grouped by that list with an aggregate, so no pairs of
@@ -179,7 +179,6 @@ def repeated_file_openings(listing: DataFrame, lines: DataFrame, k: int = 3) ->
                         file_columns=("arrived_at",))
     openings = (recs.groupBy("file_id", "arrived_at")
                     .agg(F.array_sort(F.collect_list(F.struct("line_no", "value"))).alias("_o"))
-                    .where(F.size("_o") == k)
                     .select("file_id", "arrived_at", F.transform("_o", lambda x: x["value"]).alias("opening")))
     groups = openings.groupBy("opening").agg(
         F.min(F.struct("arrived_at", "file_id")).alias("_first"),

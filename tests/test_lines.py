@@ -213,8 +213,7 @@ def test_repeated_file_openings(spark, ds):
             heads[fid][no] = b
     by_opening = defaultdict(list)
     for fid, h in heads.items():
-        if len(h) == 3:
-            by_opening[tuple(h[i] for i in (1, 2, 3))].append(fid)
+        by_opening[tuple(h[i] for i in sorted(h))].append(fid)
     want = {}
     for fids in by_opening.values():
         if len(fids) > 1:
