@@ -4,8 +4,8 @@ Two small collections of band hashes are computed per document. A table key
 combines one band of each, so ten bands and ten bands give a hundred tables
 for the cost of twenty. Documents that share a key are compared with a few
 leaders of their bucket, never all with all, and every link is confirmed on
-the full shingle sets. Buckets that still hold several groups draw new leaders
-until no group gains a link.
+the full shingle sets. Sets of buckets that still hold several groups are then
+matched by their rare shingles, which finds every link between these groups.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ LINKED = 75
 BANDS, ROWS = 10, 3
 #: Leaders that each bucket's documents are compared with at first; later turns draw one.
 LEADERS = 3
+#: Leaders are drawn again while a turn links more than one in so many sets. Only the speed depends on it.
+WORTH_A_TURN = 100
 
 _FACTORS = np.random.default_rng(5).integers(1, 1 << 63, 2 * BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -90,6 +92,13 @@ def shared_buckets(sets: DataFrame) -> DataFrame:
     return keys.join(several, "key").select("key", "id")
 
 
+def mixed_buckets(buckets: DataFrame, labels: DataFrame) -> DataFrame:
+    """Columns key, id and component: those of ``buckets`` (key, id) that hold several components."""
+    labelled = buckets.join(labels, "id").select("key", "id", "component")
+    mixed = labelled.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most").select("key")
+    return labelled.join(mixed, "key")
+
+
 def candidate_pairs(buckets: DataFrame, labels: DataFrame | None = None, turn: int = 0) -> DataFrame:
     """Distinct pairs (a, b) of sets to compare, from ``buckets`` (key, id).
 
@@ -106,15 +115,44 @@ def candidate_pairs(buckets: DataFrame, labels: DataFrame | None = None, turn: i
     if labels is None:
         members, salt = buckets.withColumn("component", F.col("id")), F.lit(0)
     else:
-        labelled = buckets.join(labels, "id").select("key", "id", "component")
-        mixed = labelled.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most").select("key")
-        members, salt = labelled.join(mixed, "key"), F.col("key")
+        members, salt = mixed_buckets(buckets, labels), F.col("key")
     drawn = [F.struct(*(F.min_by(name, F.xxhash64("id", salt, F.lit(LEADERS * turn + i))).alias(name) for name in ("id", "component"))) for i in range(1 if turn else LEADERS)]
     leaders = members.groupBy("key").agg(F.array(*drawn).alias("leaders"))
     met = members.join(leaders, "key").select("id", "component", F.explode("leaders").alias("leader")).where("component != leader.component")
     return met.select(F.least("id", "leader.id").alias("a"), F.greatest("id", "leader.id").alias("b")).distinct()
 
 
+def rare_shingle_pairs(members: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
+    """Pairs (a, b) of ``members`` (id, component) that hold all links between different components.
+
+    Each set's shingles are put in one order for all sets: first those that only
+    one component has, then the others, rare ones first. The first shingle that
+    two linked sets share has the rest of their common shingles behind it in
+    both, so it stands near the front of both. Only sets that share such a
+    shingle meet. What a large family has in common stands at the end and
+    brings two of its sets together only if it is enough for a link.
+    """
+
+    def shingles(rows: pa.RecordBatch, batch: Texts) -> list:
+        keys, first = shingle_sets(batch)
+        return [set_hashes(keys, first), pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array((keys << np.uint64(12)).view(np.int64)))]
+
+    found_sets = annotate(texts_of(members, sets, docs), shingles, "id bigint, shingles array<bigint>", []).select("found.*").dropDuplicates(["id"])
+    held = checkpointed(found_sets.join(members, "id")).select("id", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    shared = held.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("component").alias("least"), F.max("component").alias("most")).where("least < most").select("shingle", "holders")
+    ordered = held.join(shared, "shingle").groupBy("id", "component", "n").agg(F.array_sort(F.collect_list(F.struct("holders", "shingle"))).alias("shared"))
+    # rest: how many shingles two sets can share if this is the first
+    front = checkpointed(
+        ordered.select("id", "component", "n", F.size("shared").alias("size"), F.posexplode("shared").alias("at", "one"))
+        .select("id", "component", "n", F.col("one.shingle").alias("shingle"), (F.col("size") - F.col("at")).alias("rest"))
+        .where(f"100 * rest >= {LINKED} * n")
+    )
+    smaller = front.where(f"{100 + LINKED} * rest >= {2 * LINKED} * n").alias("x")
+    enough = F.expr(f"x.component != y.component AND x.n <= y.n AND {100 + LINKED} * least(x.rest, y.rest) >= {LINKED} * (x.n + y.n)")
+    met = smaller.join(front.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & enough)
+    return met.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+
+
 def likely(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs whose sizes allow a link and whose minima agree as they would for a link.
 
@@ -181,35 +219,51 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def texts_of(ids: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
+    """Rows of ``docs`` that have a text for each set in ``ids`` (id), and perhaps others."""
+    wanted = checkpointed(sets.join(ids, "id", "left_semi").select(F.col("doc_id").alias("wanted")).distinct())
+    return docs.join(broadcast_if_small(wanted), F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")
+
+
 def links(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     """Those of ``pairs`` (a, b) that are linked, confirmed on the texts of ``docs``."""
     pairs = checkpointed(likely(pairs, sets))
     if pairs.isEmpty():
         return pairs
     compared = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    wanted = checkpointed(sets.join(compared, "id", "left_semi").select(F.col("doc_id").alias("wanted")).distinct())
-    texts = docs.join(broadcast_if_small(wanted), F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")
-    return checkpointed(confirmed(pairs, texts))
+    return checkpointed(confirmed(pairs, texts_of(compared, sets, docs)))
+
+
+def merged(labels: DataFrame, new: DataFrame) -> DataFrame:
+    """``labels`` (id, component) after the links ``new`` (a, b) joined some components."""
+    ends = [labels.select(F.col("id").alias(end), F.col("component").alias(f"{end}_component")) for end in ("a", "b")]
+    joined = new.join(ends[0], "a").join(ends[1], "b").select(F.col("a_component").alias("a"), F.col("b_component").alias("b"))
+    into = components(joined).select(F.col("id").alias("component"), F.col("component").alias("into"))
+    return checkpointed(labels.join(into, "component", "left").select("id", F.coalesce("into", "component").alias("component")))
 
 
 def all_components(sets: DataFrame, docs: DataFrame) -> DataFrame:
     """The component of every set: columns id and component.
 
-    Leaders find most links at once. A set that is linked with others of its
-    bucket but with no leader is found in later turns, which compare
-    only sets of different components. The last turn finds no link.
+    Leaders find most links at once, and cheaply in large groups. A set can be
+    linked with others of its bucket but with no leader. So all sets of buckets
+    that still hold several components are matched by rare shingles at the end.
     """
     buckets = checkpointed(shared_buckets(sets))
-    labels, turn = sets.select("id", F.col("id").alias("component")), 0
+    labels, turn, many = sets.select("id", F.col("id").alias("component")), 0, sets.count() / WORTH_A_TURN
     while True:
         new = links(candidate_pairs(buckets, labels if turn else None, turn), sets, docs)
-        if new.isEmpty():
-            return labels
-        ends = [labels.select(F.col("id").alias(end), F.col("component").alias(f"{end}_component")) for end in ("a", "b")]
-        joined = new.join(ends[0], "a").join(ends[1], "b").select(F.col("a_component").alias("a"), F.col("b_component").alias("b"))
-        merged = components(joined).select(F.col("id").alias("component"), F.col("component").alias("into"))
-        labels = checkpointed(labels.join(merged, "component", "left").select("id", F.coalesce("into", "component").alias("component")))
+        n_new = new.count()
+        if n_new:
+            labels = merged(labels, new)
+        if n_new <= many:
+            break
         turn += 1
+    members = checkpointed(mixed_buckets(buckets, labels).select("id", "component").distinct())
+    if members.isEmpty():
+        return labels
+    new = links(rare_shingle_pairs(members, sets, docs), sets, docs)
+    return labels if new.isEmpty() else merged(labels, new)
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:

@@ -134,6 +134,16 @@ def test_near_duplicates(docs, spark):
     assert [r.doc_id for r in kept.where(kept.text == LONG).collect()] == [5]
 
 
+def test_links_inside_a_large_family(spark):
+    """2,000 texts of one template are just too different for a link; 500 pairs of them share more."""
+    template = prose(7, 140)
+    rows = [(i, f"{template} {prose(10_000 + i % 1500, 12)} {prose(20_000 + i, 17)}") for i in range(2000)]
+    first, other, pair = (shingles(rows[i][1]) for i in (0, 1, 1500))
+    assert 0.69 < len(first & other) / len(first | other) < 0.75 < len(first & pair) / len(first | pair)
+    got = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i % 1500 for i in range(2000)}
+
+
 def test_later_turns_compare_only_different_components(spark):
     buckets = spark.createDataFrame([(7, i) for i in range(50)] + [(8, i) for i in range(40)], "key long, id long")
     labels = spark.createDataFrame([(i, 49 if i == 49 else 0) for i in range(50)], "id long, component long")
