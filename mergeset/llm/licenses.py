@@ -4,7 +4,8 @@ All rolling word pairs of a text are joined to the pairs of known phrases.
 Pairs that lie in a text as they lie in a phrase have the same offset between
 the two: they vote for a diagonal. Neighbouring diagonals are merged, which
 bridges inserted or missing words, and a span counts if enough of the phrase
-is on them. Everything is a DataFrame operation.
+is on them, and with it the words that tell its license from similar ones.
+Everything is a DataFrame operation.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ PHRASES = {
     "general public license": "gpl",
     "all rights reserved": "reserved",
 }
-#: Notices that count from SPAN_SHARE of their word pairs. At most 62 words each.
+#: Notices that count from SPAN_SHARE of their word pairs, if all their MARKS are there too.
+#: A notice has at most 62 words and marks.
 NOTICES = {
     "licensed under the apache license version 2 0": "apache-2.0",
     "released under the mit license": "mit",
@@ -35,6 +37,14 @@ NOTICES = {
     "licensed under cc by sa 4 0": "cc-by-sa-4.0",
     "this is free and unencumbered software released into the public domain": "unlicense",
 }
+#: What tells a notice from those of other licenses or versions. Of each mark, one of the word pairs must be in the span.
+MARKS = {
+    "this work is licensed under the gnu general public license version 3": [["gnu general", "the general"], ["version 3", "license 3", "license v3", "v 3"]],
+    "either version 2 of the license or at your option any later version": [["version 2", "either 2", "either v2", "v 2"], ["2 of", "v2 of", "2 0"]],
+    "this source code form is subject to the terms of the mozilla public license v 2 0": [["the mozilla", "mozilla public"], ["v 2", "version 2", "license 2", "license v2"]],
+    "licensed under cc by nc 4 0": [["by nc"], ["nc 4", "nc v", "nc version", "nc license", "nc international"]],
+    "licensed under cc by sa 4 0": [["by sa"]],
+}
 SPAN_SHARE = 0.75
 #: Diagonals up to so many words apart belong to one span.
 NEAR = 3
@@ -45,11 +55,18 @@ def phrase_pairs() -> DataFrame:
     rows = []
     for exact, phrases in ((True, PHRASES), (False, NOTICES)):
         for phrase, label in phrases.items():
-            words = phrase.split()
-            rows += [(len(words) - 1, exact, label, at, one, other, phrase) for at, (one, other) in enumerate(zip(words, words[1:]))]
-    values = [F.struct(F.xxhash64(F.lit(one), F.lit(other)).alias("pair"), F.lit(phrase).alias("phrase"), F.lit(label).alias("label"), F.lit(exact).alias("exact"), F.lit(n).alias("phrase_pairs"), F.lit(at).alias("at"), F.lit(1 << at).cast("bigint").alias("bit")) for n, exact, label, at, one, other, phrase in rows]
+            words, marks = phrase.split(), MARKS.get(phrase, [])
+            n = len(words) - 1
+            of_phrase = (phrase, label, exact, n, (1 << n + len(marks)) - (1 << n))
+            rows += [(one, other, *of_phrase, at, 1 << at) for at, (one, other) in enumerate(zip(words, words[1:]))]
+            for bit, mark in enumerate(marks, n):
+                for one, other in map(str.split, mark):
+                    at = words.index(one) if one in words else words.index(other) - 1 if other in words else n - 1
+                    rows.append((one, other, *of_phrase, at, 1 << bit))
     # every text also has the pair 0, so that texts without a phrase stay
-    values.append(F.struct(F.lit(0).cast("bigint").alias("pair"), F.lit(None).cast("string").alias("phrase"), F.lit(None).cast("string").alias("label"), F.lit(False).alias("exact"), F.lit(1).alias("phrase_pairs"), F.lit(0).alias("at"), F.lit(0).cast("bigint").alias("bit")))
+    rows.append((None, None, None, None, False, 1, 0, 0, 0))
+    names = {"phrase": "string", "label": "string", "exact": "boolean", "phrase_pairs": "int", "marks": "bigint", "at": "int", "bit": "bigint"}
+    values = [F.struct((F.xxhash64(F.lit(one), F.lit(other)) if one else F.lit(0).cast("bigint")).alias("pair"), *(F.lit(value).cast(kind).alias(name) for value, (name, kind) in zip(row, names.items()))) for one, other, *row in rows]
     return SparkSession.active().range(1).select(F.inline(F.array(*values)))
 
 
@@ -66,7 +83,8 @@ def license_spans(docs: DataFrame) -> DataFrame:
     """Places of phrases and notices in ``docs`` (doc_id, text).
 
     Returns row (a number of the text's row), doc_id, n_words, label, exact,
-    first_word (from 0) and share (of the phrase's pairs that were found).
+    first_word (from 0), share (of the phrase's pairs that were found) and marked
+(whether all its MARKS were found).
     Every text has at least one row; in a text without any place, label is
     null.
     """
@@ -78,13 +96,15 @@ def license_spans(docs: DataFrame) -> DataFrame:
     paired = words.select("row", "doc_id", (size - lead - trail).cast("bigint").alias("n_words"), lead.alias("lead"), F.array_append(pairs, F.lit(0).cast("bigint")).alias("pairs"))
     placed = paired.select("row", "doc_id", "n_words", "lead", F.posexplode_outer("pairs").alias("place", "pair"))
     votes = placed.join(F.broadcast(phrase_pairs()), "pair").withColumn("diagonal", F.when(F.col("label").isNotNull(), F.col("place") - F.col("lead") - F.col("at")))
-    text, phrase = ["row", "doc_id", "n_words"], ["label", "exact", "phrase", "phrase_pairs"]
+    text, phrase = ["row", "doc_id", "n_words"], ["label", "exact", "phrase", "phrase_pairs", "marks"]
     diagonals = votes.groupBy(*text, *phrase, "diagonal").agg(F.bit_or("bit").alias("found"), F.min(F.col("place") - F.col("lead")).alias("first_word"))
     order = Window.partitionBy("row", "phrase").orderBy("diagonal")
     begins = F.coalesce(F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(order) > NEAR), F.lit(True))
     spans = diagonals.withColumn("begins", begins.cast("int")).withColumn("span", F.sum("begins").over(order))
     merged = spans.groupBy(*text, *phrase, "span").agg(F.bit_or("found").alias("found"), F.min("first_word").cast("bigint").alias("first_word"))
-    return merged.select(*text, "label", "exact", "first_word", (F.bit_count("found") / F.col("phrase_pairs")).alias("share"))
+    share = F.bit_count(F.col("found").bitwiseAND(F.expr("shiftleft(1L, phrase_pairs) - 1"))) / F.col("phrase_pairs")
+    marked = F.col("found").bitwiseAND(F.col("marks")) == F.col("marks")
+    return merged.select(*text, "label", "exact", "first_word", share.alias("share"), marked.alias("marked"))
 
 
 def license_report(docs: DataFrame) -> DataFrame:
@@ -106,7 +126,7 @@ def license_report(docs: DataFrame) -> DataFrame:
             F.min(F.when(base, F.col("first_word"))).alias("first_word"),
             F.max(F.when(base, F.col("first_word"))).alias("last_word"),
             listed(base).alias("base_labels"),
-            listed(base | ~F.col("exact") & (F.col("share") >= SPAN_SHARE)).alias("labels"),
+            listed(base | ~F.col("exact") & F.col("marked") & (F.col("share") >= SPAN_SHARE)).alias("labels"),
             F.coalesce(F.max("share"), F.lit(0.0)).alias("score"),
         )
         .drop("row")

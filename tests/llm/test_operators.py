@@ -103,6 +103,26 @@ def test_license_places(docs, spark):
     assert "apache-2.0" in {r.labels for r in licenses.license_report(frame.where("text LIKE '%Apache%'")).collect()}
 
 
+def test_notices_of_similar_licenses(spark):
+    said = {
+        "either version 3 of the License, or (at your option) any later version": "",
+        "either version 2.1 of the License, or (at your option) any later version": "",
+        "either version 2 of the License, or (at your option) any later version": "gpl-2.0",
+        "this work is licensed under the GNU General Public License version 2": "gpl",
+        "this work is licensed under the GNU Lesser General Public License version 3": "gpl",
+        "this work is licensed under the GNU General Public License version 3": "gpl,gpl-3.0",
+        "this work is licensed under the GNU General Public License v3": "gpl,gpl-3.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 1.1": "",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0": "mpl-2.0",
+        "Licensed under CC BY-NC-SA 4.0": "cc-by",
+        "Licensed under CC BY-NC 4.0": "cc-by,cc-by-nc-4.0",
+        "Licensed under CC BY-SA 4.0": "cc-by,cc-by-sa-4.0",
+    }
+    frame = spark.createDataFrame(list(enumerate(said)), "doc_id long, text string")
+    got = {r.doc_id: r.labels for r in licenses.license_report(frame).collect()}
+    assert {text: got[i] for i, text in enumerate(said)} == said
+
+
 def shingles(text):
     words = WORD.findall(lower(text))
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
