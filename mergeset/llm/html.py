@@ -43,6 +43,8 @@ HEADINGS = {f"h{level}" for level in range(1, 7)}
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 #: Weights of a block and its neighbours in page order.
 SMOOTHING = {-2: 0.06, -1: 0.24, 0: 0.4, 1: 0.24, 2: 0.06}
+#: Without an <article>, the text is that of the smallest element with this share of what is on content paths.
+NEARLY_ALL = 0.9
 
 
 @dataclass
@@ -140,6 +142,25 @@ def content_paths(found: list[tuple[Element, str]]) -> set[str]:
     return {path for path, score in scores.items() if score >= limit}
 
 
+def around_content(found: list[tuple[Element, str]], paths: set[str]) -> Element:
+    """The smallest element that holds nearly all text on ``paths``, however many elements share it."""
+    inside: dict[int, int] = defaultdict(int)
+    content: dict[int, int] = defaultdict(int)
+    elements = {}
+    for element, text in found:
+        for around in element.above():
+            inside[id(around)] += len(text)
+        if element.path in paths:
+            for around in (element.parent or element).above():
+                elements[id(around)] = around
+                content[id(around)] += len(text)
+    least = NEARLY_ALL * max(content.values())
+    best = max((x for x in elements.values() if content[id(x)] >= least), key=lambda x: x.path.count("/"))
+    while best.parent and inside[id(best.parent)] <= 1.2 * inside[id(best)] and (best.parent.tag not in ("", "html", "body") or content[id(best.parent)] > content[id(best)]):
+        best = best.parent  # it adds little but a title or the rest of the content
+    return best
+
+
 def main_text(html: str) -> str:
     """The article's blocks in page order, with an empty line between them; empty if there is none."""
     found = [(element, text) for element, text in blocks(html) if not element.aside]
@@ -155,12 +176,8 @@ def main_text(html: str) -> str:
             elements[id(home)] = home
             weight[id(home)] += len(text)
     best = elements[max(weight, key=weight.__getitem__)]
-    inside: dict[int, int] = defaultdict(int)
-    for element, text in found if best.tag not in ARTICLE else ():
-        for around in element.above():
-            inside[id(around)] += len(text)
-    while best.tag not in ARTICLE and best.parent and best.parent.tag not in ("", "html", "body") and inside[id(best.parent)] <= 1.2 * inside[id(best)]:
-        best = best.parent  # it adds little but a title
+    if best.tag not in ARTICLE:
+        best = around_content(found, paths)
     return "\n\n".join(text for element, text in found if any(x is best for x in element.above()))
 
 

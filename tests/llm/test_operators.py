@@ -279,6 +279,14 @@ def test_page_text(spark, around):
     assert got[2] == got[3] == "" and got[5] == "plain <text>" and len(got) == 5
 
 
+@pytest.mark.parametrize("tag", ["section", "div"])
+@pytest.mark.parametrize("wrapper", ["<div class=page>{}</div>", "{}"])
+def test_page_text_in_several_elements(tag, wrapper):
+    parts = [f"Part {i}, of {n} words, begins. {prose(i, n)}, and it ends." for i, n in enumerate([40, 90, 60, 12])]
+    page = wrapper.format("".join(f"<{tag}><p>{part}</p></{tag}>" for part in parts))
+    assert html.main_text(f"<html><body><nav>Home</nav>{page}<footer>Imprint</footer></body></html>") == "\n\n".join(parts)
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     assert quality.rule_ledger(none).count() == licenses.license_report(none).count() == packing.pack(none, bpe.vocabulary()).count() == 0
