@@ -4,8 +4,11 @@ A window is a fixed number of consecutive words. Its minimiser is the smallest
 hash of its word groups; equal windows have equal minimisers, and neighbouring
 windows mostly share theirs. So a stretch of windows with one minimiser, a
 super-k-mer, travels as one string to the bucket of that minimiser, where
-sorting tells exactly which windows are equal. Only minimisers that several
-documents have send their strings at all.
+sorting tells exactly which windows are equal.
+
+Most of the text never travels. A super-k-mer that an earlier document has,
+too, goes as a whole, which its hash is enough to tell. Of the others only those
+are sent whose minimiser several documents have.
 """
 
 from __future__ import annotations
@@ -25,8 +28,8 @@ from mergeset.llm.text import Spans, Texts, mix, runs, windows
 WINDOW = 50
 #: Words of a group, whose smallest hash in a window is the window's minimiser.
 GROUP = 5
-#: Super-k-mers of a bucket from which its windows are counted one by one, by a shuffle that combines equal ones first.
-CROWDED = 1000
+#: Different strings, some 10 MB, up to which a bucket is sorted by one task. Windows of larger ones are counted by a shuffle that combines equal ones first.
+CROWDED = 20_000
 #: Bytes of whole buckets that are sorted together.
 SORT_BYTES = 4 << 20
 
@@ -62,8 +65,13 @@ def stretches(starts: np.ndarray, *same: np.ndarray) -> tuple[np.ndarray, np.nda
     return first, np.diff(np.append(first, len(starts)))
 
 
+def window_hashes(words: Spans, size: int, salt: int) -> np.ndarray:
+    """A hash of the window that begins at each word; another one for each ``salt``."""
+    return running(mix(words.hashes() + np.uint64(salt)), size, lambda a, b: mix(a * np.uint64(3) + b))
+
+
 def super_kmers(rows: DataFrame, size: int) -> DataFrame:
-    """Each row's super-k-mers: bucket (the minimiser), at (the first word) and n (the windows)."""
+    """Each row's super-k-mers: bucket (the minimiser), at (the first word), n (the windows) and a hash of the content."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch, texts in runs(batches):
@@ -72,10 +80,12 @@ def super_kmers(rows: DataFrame, size: int) -> DataFrame:
             groups, _ = windows(words.hashes(), words.first, min(GROUP, size))
             least = running(groups, size - min(GROUP, size) + 1, np.minimum)[starts].view(np.int64)
             first, n = stretches(starts, least)
+            place = np.arange(len(starts)) - np.repeat(first, n)
+            content = np.add.reduceat(mix(window_hashes(words, size, 1)[starts] + place.astype(np.uint64)), first) if len(first) else np.zeros(0, np.uint64)
             row = words.rows[starts[first]]
-            yield [batch.column("doc_id").take(pa.array(row)), batch.column("text_hash").take(pa.array(row)), least[first], (starts[first] - words.first[row]).astype(np.int32), n.astype(np.int32)]
+            yield [*(batch.column(name).take(pa.array(row)) for name in ROW), least[first], (starts[first] - words.first[row]).astype(np.int32), n.astype(np.int32), content.view(np.int64)]
 
-    return map_batches(rows, cut, "doc_id bigint, text_hash bigint, bucket bigint, at int, n int")
+    return map_batches(rows, cut, "doc_id bigint, text_hash bigint, bucket bigint, at int, n int, content bigint")
 
 
 def same_row(one: str, other: str) -> F.Column:
@@ -168,8 +178,7 @@ def counted_windows(texts: DataFrame, size: int) -> DataFrame:
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch, run in runs(batches):
             words, row, _, at, n = wanted_parts(batch, run, size)
-            hashes = words.hashes()
-            two = [running(mix(hashes + np.uint64(salt)), size, lambda a, b: mix(a * np.uint64(3) + b)) for salt in (1, 2)]
+            two = [window_hashes(words, size, salt) for salt in (1, 2)]
             row = np.repeat(row, n)
             at = np.repeat(at, n) + np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
             window = words.first[row] + at
@@ -185,8 +194,13 @@ def repeated_spans(rows: DataFrame, size: int = WINDOW) -> DataFrame:
 
     Stretches may overlap. Only documents with some have rows.
     """
-    parts = checkpointed(super_kmers(rows, size))
-    met = parts.groupBy("bucket").agg(F.min(F.coalesce("doc_id", F.lit(int(LAST)))).alias("least"), F.max(F.coalesce("doc_id", F.lit(int(LAST)))).alias("most"), F.count("*").alias("size"))
+    cut = checkpointed(super_kmers(rows, size)).withColumn("id", F.coalesce("doc_id", F.lit(int(LAST))))
+    same = ["bucket", "n", "content"]
+    repeated = cut.groupBy(*same).agg(F.min("id").alias("owner"), F.max("id").alias("last")).where("owner < last").drop("last")
+    marked = checkpointed(cut.join(repeated, same, "left").select(*ROW, "id", "bucket", "at", "n", F.coalesce(F.col("owner") < F.col("id"), F.lit(False)).alias("late")))
+    whole = marked.where("late").select(*ROW, F.col("at").alias("begin"), (F.col("at") + F.col("n") + size - 1).alias("end"))
+    parts = marked.where("NOT late")
+    met = parts.groupBy("bucket").agg(F.min("id").alias("least"), F.max("id").alias("most"), F.count("*").alias("size"))
     shared = checkpointed(met.where("least < most").select("bucket", (F.col("size") > CROWDED).alias("crowded")))
 
     def texts(crowded: bool) -> DataFrame:
@@ -194,7 +208,7 @@ def repeated_spans(rows: DataFrame, size: int = WINDOW) -> DataFrame:
         listed = chosen.groupBy(*ROW).agg(F.collect_list(F.struct("bucket", "at", "n")).alias("parts")).alias("p")
         return rows.alias("r").join(listed, same_row("r", "p")).select("r.*", "parts")
 
-    spans = sorted_buckets(sent_strings(texts(False), size), size)
+    spans = whole.union(sorted_buckets(sent_strings(texts(False), size), size))
     return spans if shared.where("crowded").isEmpty() else spans.union(counted_windows(texts(True), size))
 
 
