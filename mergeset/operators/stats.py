@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from ..functions.lines import encoded_length, file_status, is_visible, terminator_length
+from ..functions.lines import encoded_length, file_status, is_visible, line_bytes, terminator_length
+from ..session import enable_java_charsets
 from ..sources.manifest import line_records, visible_files
+from .dedup import source_bits
 
 
 def dedup_stats_per_dir(listing: DataFrame, lines: DataFrame) -> DataFrame:
@@ -55,6 +57,24 @@ def input_file_manifest(listing: DataFrame, lines: DataFrame) -> DataFrame:
                     n.alias("n_lines"), n_bytes.cast("bigint").alias("n_bytes"))
 
 
+def repeated_lines(listing: DataFrame, lines: DataFrame, source_names: tuple[str, ...] = ("A", "B")) -> DataFrame:
+    """Each line that occurs more than once in visible files, with ``n_copies``,
+    ``n_files`` and ``n_sources`` (those of ``source_names`` among its files).
+
+    Lines are counted per file before they meet the listing. That first
+    shuffle goes by file and text, which spreads even a huge file over all tasks. The
+    join brings only a file's different lines together, and as nothing after it
+    relies on its partitioning, adaptive execution may split a large one.
+    """
+    enable_java_charsets(lines.sparkSession)
+    in_file = lines.groupBy("file_id", "value").agg(F.count(F.lit(1)).alias("_n"))
+    files = visible_files(listing).select("file_id", "encoding", "source")
+    out = in_file.join(files, "file_id").groupBy(line_bytes("value", "encoding").alias("value")).agg(
+        F.sum("_n").alias("n_copies"), F.count(F.lit(1)).alias("n_files"),
+        F.bit_count(F.bit_or(source_bits(F.col("source"), list(source_names)))).cast("int").alias("n_sources"))
+    return out.where(F.col("n_copies") >= 2)
+
+
 def line_counts(listing: DataFrame, lines: DataFrame) -> DataFrame:
     """``value`` and ``n_copies`` for every distinct line of visible files."""
     recs = line_records(listing, lines, file_columns=())

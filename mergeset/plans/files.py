@@ -2,8 +2,9 @@
 
 These are the merge-and-deduplicate job itself and its variants: they take
 input directories and an output folder, read every visible file with one
-scan, and write one output folder per input directory
-(``{output}/input_dir=<directory>``). An existing output folder is an error.
+scan, and write one output folder per input directory. Folders are named by a
+hash of the directory's path; ``read_merged_output`` gives the paths back. An
+existing output folder is an error.
 """
 
 from __future__ import annotations
@@ -37,24 +38,25 @@ def merge_dedup_files(spark: SparkSession, input_dirs, output: str | None = None
     else:
         deduped = scan_text_lines(spark, input_dirs, recursive, with_dir=False).distinct()
     if output is not None:
+        dirs = [input_dirs] if isinstance(input_dirs, str) else list(input_dirs)
         if sort and per_dir:
-            _write_sorted_per_dir(deduped, output, suffix="")
+            _write_sorted_per_dir(deduped, output, dirs, suffix="")
         elif sort:
             write_text_lines(sort_records(deduped, ["value"], single_partition=True), output)
         elif per_dir:
-            write_text_lines(deduped.hint("rebalance", DIR_COLUMN), output, partition_by=DIR_COLUMN)
+            write_text_lines(deduped.hint("rebalance", DIR_COLUMN), output, partition_by=DIR_COLUMN, keys=dirs)
         else:
             write_text_lines(deduped, output)
     return deduped
 
 
-def _write_sorted_per_dir(deduped: DataFrame, output: str, suffix: str) -> DataFrame:
+def _write_sorted_per_dir(deduped: DataFrame, output: str, dirs: list[str], suffix: str) -> DataFrame:
     """Rank each directory's distinct lines and write them as one sorted file
     per directory; returns the ranked rows (``input_dir``, ``value``, ``pos``)."""
     ordered = (deduped.repartition(DIR_COLUMN)
                       .sortWithinPartitions(DIR_COLUMN, "value"))
     ranked = rank_within(ordered, DIR_COLUMN, "value")
-    write_text_lines(ranked, output, suffix=suffix, partition_by=DIR_COLUMN)
+    write_text_lines(ranked, output, suffix=suffix, partition_by=DIR_COLUMN, keys=dirs, position="pos")
     return ranked
 
 
@@ -73,7 +75,8 @@ def write_dir_lines(spark: SparkSession, input_dirs, output: str, suffix: str =
     input files, and the whole input is never exchanged for a copy.
     """
     lines = scan_text_lines(spark, input_dirs)
-    write_text_lines(lines, output, suffix=suffix, partition_by=DIR_COLUMN)
+    dirs = [input_dirs] if isinstance(input_dirs, str) else list(input_dirs)
+    write_text_lines(lines, output, suffix=suffix, partition_by=DIR_COLUMN, keys=dirs)
 
 
 def merge_dedup_single_sorted_file(spark: SparkSession, input_dirs, output: str) -> DataFrame:
@@ -86,7 +89,8 @@ def merge_dedup_single_sorted_file(spark: SparkSession, input_dirs, output: str)
     sort, the rank and the write then share that partitioning and order.
     """
     deduped = merge_dedup_files(spark, input_dirs)
-    ranked = _write_sorted_per_dir(deduped, output, suffix="\t")
+    dirs = [input_dirs] if isinstance(input_dirs, str) else list(input_dirs)
+    ranked = _write_sorted_per_dir(deduped, output, dirs, suffix="\t")
     tab = F.lit(bytearray(b"\t"))
     return ranked.select(DIR_COLUMN, "pos", F.concat("value", tab).alias("record"))
 

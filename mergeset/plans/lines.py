@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions.lines import line_bytes
 from ..operators import stats
-from ..operators.dedup import dedup_records, duplicate_groups
+from ..operators.dedup import dedup_records
 from ..operators.export import parse_exported_lines
 from ..operators.normalize import near_duplicates, normalized_dedup
 from ..operators.rank import sorted_rank
@@ -45,8 +45,7 @@ def duplicate_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line occurring more than once across all visible files, with its
     copies, files and sources."""
     listing, lines = _tables(spark, data_dir)
-    recs = line_records(listing, lines, file_columns=("source",))
-    return duplicate_groups(recs, ["value"], unit="file_id", source="source", source_names=["A", "B"])
+    return stats.repeated_lines(listing, lines)
 
 
 def sort_records_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators.dedup import dedup_records, duplicate_groups, latest_by_key, source_bits
 from ..operators.export import export_table_text
+from ..operators.history import reconcile_tables, record_history
 from ..operators.merge import merge_dedup_tables, merge_inputs
 from ..session import scratch_dir
 from ..sources.tables import read_table
@@ -80,14 +82,33 @@ def conflicting_key_versions_job(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def _committed(spark: SparkSession, table_root: str) -> dict[int, str]:
-    """The attempt that counts for each version: the first of those committed."""
+    """The attempt that counts for each version."""
     try:
-        rows = spark.read.schema("committed_at timestamp, version int, attempt string").parquet(f"{table_root}/commits").collect()
+        rows = spark.read.text(f"{table_root}/versions").select(F.col("_metadata.file_name").alias("version"), "value").collect()
     except AnalysisException as e:
         if e.getCondition() == "PATH_NOT_FOUND":
             return {}
         raise
-    return {r.version: r.attempt for r in sorted(rows, key=lambda r: (r.committed_at, r.attempt), reverse=True)}
+    return {int(r.version): r.value for r in rows}
+
+
+def _commit(spark: SparkSession, table_root: str, version: int, attempt: str) -> bool:
+    """Make ``attempt`` the one that counts for ``version``; False if another is first.
+
+    The file system creates the record only if there is none, so of several
+    writers exactly one succeeds.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{table_root}/versions/{version}")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        record = fs.create(path, False)
+    except Py4JJavaError as e:
+        if "FileAlreadyExistsException" in str(e.java_exception) or fs.exists(path):
+            return False
+        raise
+    record.write(attempt.encode())
+    record.close()
+    return True
 
 
 def latest_version(spark: SparkSession, table_root: str) -> int:
@@ -110,20 +131,24 @@ def merge_latest_by_key(target: DataFrame, updates: DataFrame, table_root: str,
     latest row, and write the result as the next version of the table at
     ``table_root``. Returns the new version.
 
-    Rows go to ``rows/version=<n>/attempt=<a>``; a one-row record under
-    ``commits``, written last, makes them count. A write that stopped is never
-    read and doesn't hinder the next. Ties are broken by the whole row, so
-    rerunning over the same inputs writes the same rows. Earlier versions stay
-    readable.
+    Rows go to ``rows/version=<n>/attempt=<a>``; a record under ``versions``,
+    written last, makes them count. A write that stopped is never read and
+    doesn't hinder the next. If another upsert commits the version first, this one merges
+    its updates into those rows and tries the version after it, so both runs' rows stay.
+    Ties are broken by the whole row, so rerunning over the same inputs writes
+    the same rows. Earlier versions stay readable.
     """
     spark = target.sparkSession
     version = latest_version(spark, table_root) + 1
-    place = f"version={version}/attempt={uuid.uuid4().hex[:16]}"
-    merged = latest_by_key(merge_inputs(target, updates.select(*target.columns)), key, ts)
-    merged.write.mode("errorifexists").parquet(f"{table_root}/rows/{place}")
-    (spark.range(1).coalesce(1).select(F.current_timestamp().alias("committed_at"))
-          .write.mode("errorifexists").parquet(f"{table_root}/commits/{place}"))
-    return version
+    while True:
+        attempt = uuid.uuid4().hex[:16]
+        merged = latest_by_key(merge_inputs(target, updates.select(*target.columns)), key, ts)
+        merged.write.mode("errorifexists").parquet(f"{table_root}/rows/version={version}/attempt={attempt}")
+        if _commit(spark, table_root, version, attempt):
+            return version
+        if version in _committed(spark, table_root):
+            target = read_version(spark, table_root, version).select(*target.columns)
+        version += 1
 
 
 def merge_latest_by_key_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,19 +159,37 @@ def merge_latest_by_key_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_version(spark, root, version)
 
 
+def record_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state of each record of table_a and table_b and when it was valid.
+
+    Rows without a rec_id can't be followed over time. They are written to a
+    table of their own next to the history, so that someone can look into them.
+    """
+    rows = merge_inputs(*_ab(spark, data_dir))
+    out = scratch_dir(spark, "history")
+    rows.where("rec_id IS NULL").write.parquet(f"{out}/without_key")
+    record_history(rows).write.parquet(f"{out}/history")
+    return spark.read.parquet(f"{out}/history")
+
+
+def reconcile_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record versions and column values that only one of table_a and table_b has, to
+    settle before a merge."""
+    return reconcile_tables(*_ab(spark, data_dir))
+
+
 def export_tables(tables: dict[str, DataFrame], output: str, columns: list[str] | None = None,
                   partition_by: str | None = "source") -> str:
     """Export each table's rows as tab-separated text lines into ``output``.
 
-    With ``partition_by`` every table gets its own folder
-    ``{output}/{partition_by}={name}``; with ``None`` all lines land directly in
+    With ``partition_by`` every table gets its own folder in ``output``; with ``None`` all lines land directly in
     ``output`` as one input directory.
     """
     columns = columns or EXPORT_COLUMNS
     parts = [export_table_text(df, columns, keep=[]).withColumn("source", F.lit(name))
              for name, df in tables.items()]
     lines = merge_inputs(*parts)
-    write_text_lines(lines, output, partition_by=partition_by)
+    write_text_lines(lines, output, partition_by=partition_by, keys=list(tables))
     return output
 
 

@@ -243,3 +243,45 @@ def test_mark_at_the_start_of_an_output_file(spark, scratch, sort):
     _write(os.path.join(d, "A.txt"), mark * 2 + b"x\n")  # the reader drops one mark, the line has the other
     J.merge_dedup_files(spark, [d], out, per_dir=False, sort=sort)
     assert [bytes(r.value) for r in read_text_output(spark, out).collect()] == [mark + b"x"]
+
+
+@pytest.mark.parametrize("recursive", [False, True])
+def test_files_that_are_not_wanted_stay_closed(spark, scratch, recursive):
+    d = os.path.join(scratch, "in")
+    _write(os.path.join(d, "A.txt"), b"x\n")
+    # Not gzip at all: reading either file would fail.
+    _write(os.path.join(d, "_archive" if recursive else "archive", "b.txt.gz"), b"damaged")
+    _write(os.path.join(d, "_c.txt.gz"), b"damaged")
+    out = os.path.join(scratch, "out")
+    assert [bytes(r.value) for r in scan_text_lines(spark, [d], recursive=recursive).collect()] == [b"x"]
+    J.merge_dedup_files(spark, [d], out, recursive=recursive)
+    assert [bytes(r.value) for r in J.read_merged_output(spark, out).collect()] == [b"x"]
+
+
+def test_marks_and_long_paths_survive_output_per_directory(spark, scratch):
+    mark = "\ufeff".encode()
+    long = os.path.join(scratch, *["ü" * 60 + str(i) for i in range(6)], "end=%41 of it")
+    contents = {
+        os.path.join(scratch, "only"): [mark + b"x"], os.path.join(scratch, "two"): [mark, mark + mark + b"y"],
+        os.path.join(scratch, "mixed"): [b"a", mark + b"b", b"\xff"], os.path.join(scratch, "none"): [], long: [b"z", mark + b"z"],
+    }
+    for d, lines in contents.items():
+        # An empty first line keeps the reader from taking a mark of the input.
+        _write(os.path.join(d, "A.txt"), b"".join(line + b"\n" for line in [b"", *lines, *lines]))
+    dirs = list(contents)
+    expected = sorted((d, line) for d, lines in contents.items() for line in [b"", *lines])
+    for name, write in {
+        "merged": lambda out: J.merge_dedup_files(spark, dirs, out),
+        "sorted": lambda out: J.merge_dedup_files(spark, dirs, out, sort=True),
+        "copied": lambda out: J.write_dir_lines(spark, dirs, out, suffix=""),
+    }.items():
+        out = os.path.join(scratch, name)
+        write(out)
+        back = [(r.input_dir, bytes(r.value)) for r in J.read_merged_output(spark, out).collect()]
+        assert sorted(set(back)) == expected and (name == "copied" or len(back) == len(expected))
+    rows = spark.createDataFrame([(d, bytearray(line)) for d, lines in contents.items() for line in lines], "d string, value binary")
+    write_text_lines(rows, os.path.join(scratch, "rows"), partition_by="d")
+    back = read_text_output(spark, os.path.join(scratch, "rows"), "d")
+    assert sorted((r.d, bytes(r.value)) for r in back.collect()) == sorted((d, line) for d, lines in contents.items() for line in lines)
+    write_text_lines(rows.limit(0), os.path.join(scratch, "no rows"), partition_by="d")
+    assert read_text_output(spark, os.path.join(scratch, "no rows"), "d").count() == 0
