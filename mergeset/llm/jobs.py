@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
@@ -60,22 +61,41 @@ def found(frame: DataFrame) -> F.Column:
     return F.col(f"`{frame.columns[-1]}`")
 
 
-def checkpointed(frame: DataFrame) -> DataFrame:
-    """Write ``frame`` to the session's checkpoint folder and read it from there.
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder.
 
-    The result has no lineage, so a lost executor costs no recomputation. A
-    cluster names a shared folder in ``spark.checkpoint.dir``. Only a local
-    session without that setting gets a temporary folder.
+    A cluster names a folder that all executors share in ``spark.checkpoint.dir``. Only a
+    local session without that setting gets a temporary folder.
     """
-    context = frame.sparkSession.sparkContext
+    context = spark.sparkContext
     if not context.getCheckpointDir():
         folder = context.getConf().get("spark.checkpoint.dir")
         if not folder and not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="checkpoints-"))
+    return context.getCheckpointDir()
+
+
+def checkpointed(frame: DataFrame) -> DataFrame:
+    """Write ``frame`` to the session's checkpoint folder and read it from there.
+
+    The result has no lineage, so a lost executor costs no recomputation.
+    """
+    shared_folder(frame.sparkSession)
     return frame.checkpoint()
 
 
+def written(frame: DataFrame) -> DataFrame:
+    """As :func:`checkpointed`, but as a Parquet table.
+
+    A checkpoint hands what Spark knows of its columns on to the next plan. In a loop that
+    grows with every round until planning takes minutes; a table starts afresh.
+    """
+    path = f"{shared_folder(frame.sparkSession)}/{uuid.uuid4().hex}"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def broadcast_if_small(frame: DataFrame, most: int = 2_000_000) -> DataFrame:
     """Mark a narrow ``frame`` for a broadcast join if it has at most ``most`` rows.
 

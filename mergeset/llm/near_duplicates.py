@@ -1,9 +1,9 @@
 """Near-duplicate documents by MinHash with tensored banding.
 
 Two small collections of band hashes are computed per document. A table key
-combines one band of each, so ten bands and ten bands give a hundred tables
-for the cost of twenty. Documents that share a key are compared with a few
-leaders of their bucket, never all with all, and every link is confirmed on
+combines one band of each, so 14 bands and 14 bands give 196 tables
+for the cost of 28. Of the documents that share keys with it, each is compared with a
+single one at a time, never all with all, and every link is confirmed on
 the full shingle sets. Sets of buckets that still hold several groups are then
 matched by their rare shingles, which finds every link between these groups.
 """
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mergeset.llm.jobs import annotate, broadcast_if_small, checkpointed, found, map_batches, read_table
+from mergeset.llm.jobs import annotate, broadcast_if_small, found, map_batches, read_table, written
 from mergeset.llm.text import Spans, Texts, key_bounds, mix, sorted_sets, windows
 
 #: Words of a shingle.
@@ -25,12 +25,14 @@ SHINGLE = 5
 #: Documents are linked from this share of common shingles, in hundredths.
 LINKED = 75
 #: Band hashes in each of the two collections, and minima that a band combines.
-BANDS, ROWS = 10, 3
-#: Leaders that each bucket's documents are compared with at first; later turns draw one.
-LEADERS = 3
+BANDS, ROWS = 14, 3
 #: Leaders are drawn again while a turn links more than one in so many sets. Only the speed depends on it.
 WORTH_A_TURN = 100
 
+#: Pairs found by rare shingles are compared in growing parts, each up to so many of the last number. Two
+#: large components have many linked pairs, and one is enough to merge them.
+PARTS = (1, 8, 64)
+
 _FACTORS = np.random.default_rng(5).integers(1, 1 << 63, 2 * BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -88,6 +90,8 @@ SKETCH = "n_shingles bigint, set_hash bigint, signature binary, left array<bigin
 def shared_buckets(sets: DataFrame) -> DataFrame:
     """Columns key and id: the table keys that two or more of ``sets`` (id, left, right) have, with these sets."""
     keys = sets.select("id", F.explode("left").alias("l"), "right").select("id", "l", F.explode("right").alias("r")).select("id", F.col("l").bitwiseXOR(F.col("r")).alias("key"))
+    # dealt out once, for the grouping and the join alike
+    keys = keys.repartition("key")
     several = keys.groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most").select("key")
     return keys.join(several, "key").select("key", "id")
 
@@ -102,24 +106,23 @@ def mixed_buckets(buckets: DataFrame, labels: DataFrame) -> DataFrame:
 def candidate_pairs(buckets: DataFrame, labels: DataFrame | None = None, turn: int = 0) -> DataFrame:
     """Distinct pairs (a, b) of sets to compare, from ``buckets`` (key, id).
 
-    Every set of a bucket meets a few leaders of it. A bucket of any size thus
-    gives a number of pairs in proportion to its sets. Without ``labels`` the
-    leaders are the first sets under a few fixed orders, so that buckets with
-    the same sets give the same pairs.
+    Every bucket has a leader, and every set meets the one leader with which it shares
+    the most buckets, so there are never more pairs than sets. Without ``labels`` the leader is
+    the first set of the bucket in an order that all buckets have in common.
 
     With ``labels``, the component of each id by the links found so far, only sets
-    of different components meet. Then each bucket draws one leader anew in
-    each ``turn`` from 1. That is mostly a set of the bucket's largest
-    component, so the pairs are about as many as the sets outside of it.
+    of different components meet, and the order changes with each ``turn`` and bucket. The
+    leader is then mostly a set of the bucket's largest component, so the
+    pairs are about as many as the sets outside of it.
     """
     if labels is None:
-        members, salt = buckets.withColumn("component", F.col("id")), F.lit(0)
+        members, order = buckets.withColumn("component", F.col("id")), F.xxhash64("id")
     else:
-        members, salt = mixed_buckets(buckets, labels), F.col("key")
-    drawn = [F.struct(*(F.min_by(name, F.xxhash64("id", salt, F.lit(LEADERS * turn + i))).alias(name) for name in ("id", "component"))) for i in range(1 if turn else LEADERS)]
-    leaders = members.groupBy("key").agg(F.array(*drawn).alias("leaders"))
-    met = members.join(leaders, "key").select("id", "component", F.explode("leaders").alias("leader")).where("component != leader.component")
-    return met.select(F.least("id", "leader.id").alias("a"), F.greatest("id", "leader.id").alias("b")).distinct()
+        members, order = mixed_buckets(buckets, labels), F.xxhash64("id", "key", F.lit(turn))
+    leaders = members.groupBy("key").agg(F.min_by(F.struct("id", "component"), order).alias("leader"))
+    met = members.join(leaders, "key").where("component != leader.component").groupBy("id", "leader.id").agg(F.count("*").alias("shared")).toDF("id", "leader", "shared")
+    closest = met.groupBy("id").agg(F.max_by("leader", F.struct("shared", F.xxhash64("leader"))).alias("leader"))
+    return closest.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
 
 
 def rare_shingle_pairs(members: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
@@ -138,11 +141,11 @@ def rare_shingle_pairs(members: DataFrame, sets: DataFrame, docs: DataFrame) ->
         return [set_hashes(keys, first), pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array((keys << np.uint64(12)).view(np.int64)))]
 
     found_sets = annotate(texts_of(members, sets, docs), shingles, "id bigint, shingles array<bigint>", []).select("found.*").dropDuplicates(["id"])
-    held = checkpointed(found_sets.join(members, "id")).select("id", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    held = written(found_sets.join(members, "id")).select("id", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
     shared = held.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("component").alias("least"), F.max("component").alias("most")).where("least < most").select("shingle", "holders")
     ordered = held.join(shared, "shingle").groupBy("id", "component", "n").agg(F.array_sort(F.collect_list(F.struct("holders", "shingle"))).alias("shared"))
     # rest: how many shingles two sets can share if this is the first
-    front = checkpointed(
+    front = written(
         ordered.select("id", "component", "n", F.size("shared").alias("size"), F.posexplode("shared").alias("at", "one"))
         .select("id", "component", "n", F.col("one.shingle").alias("shingle"), (F.col("size") - F.col("at")).alias("rest"))
         .where(f"100 * rest >= {LINKED} * n")
@@ -156,8 +159,8 @@ def rare_shingle_pairs(members: DataFrame, sets: DataFrame, docs: DataFrame) ->
 def likely(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs whose sizes allow a link and whose minima agree as they would for a link.
 
-    Of 60 minima a linked pair shares at least 45 in the mean. Pairs with fewer
-    than 24 are left out; a linked pair has so few less than once in 10**7.
+    A linked pair shares at least three quarters of its 84 minima in the mean. Pairs with
+    fewer than four in ten are left out; a linked pair has so few less than once in 10**9.
     """
 
     def side(name: str) -> DataFrame:
@@ -166,7 +169,7 @@ def likely(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     def agree(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for rows in batches:
             one, other = (np.frombuffer(b"".join(rows.column(name).to_pylist()), np.uint16).reshape(rows.num_rows, len(_FACTORS)) for name in ("s_a", "s_b"))
-            near = pa.array((one == other).sum(axis=1) >= 24)
+            near = pa.array((one == other).sum(axis=1) >= 0.4 * len(_FACTORS))
             yield [rows.column(name).filter(near) for name in ("a", "b")]
 
     joined = pairs.join(side("a"), "a").join(side("b"), "b").where(f"100 * least(n_a, n_b) >= {LINKED} * greatest(n_a, n_b)")
@@ -193,7 +196,7 @@ def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                 linked.append(100 * same >= LINKED * (len(both) - same))
             yield [rows.column(name).filter(pa.array(linked, pa.bool_())) for name in ("a", "b")]
 
-    sets = checkpointed(annotate(texts, shingles, "id bigint, shingles binary", []).select("found.*").dropDuplicates(["id"]))
+    sets = written(annotate(texts, shingles, "id bigint, shingles binary", []).select("found.*").dropDuplicates(["id"]))
 
     def side(name: str) -> DataFrame:
         return sets.select(F.col("id").alias(name), F.col("shingles").alias(f"set_{name}"))
@@ -207,13 +210,13 @@ def components(links: DataFrame) -> DataFrame:
     Every round takes the smallest label among an id's neighbours and then
     that label's own label, so long chains shorten quickly.
     """
-    edges = checkpointed(links.select("a", "b").union(links.select("b", "a")).distinct())
-    labels = checkpointed(edges.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("b")).select("id", F.least("id", "b").alias("component")))
+    edges = written(links.select("a", "b").union(links.select("b", "a")).distinct())
+    labels = written(edges.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("b")).select("id", F.least("id", "b").alias("component")))
     while True:
         near = edges.join(labels, F.col("b") == F.col("id")).groupBy("a").agg(F.min("component").alias("near"))
         nearer = labels.join(near, F.col("id") == F.col("a")).select("id", "component", F.least("component", "near").alias("next"))
         jump = labels.select(F.col("id").alias("next"), F.col("component").alias("jump"))
-        moved = checkpointed(nearer.join(jump, "next").select("id", F.least("next", "jump").alias("component"), (F.least("next", "jump") < F.col("component")).alias("moved")))
+        moved = written(nearer.join(jump, "next").select("id", F.least("next", "jump").alias("component"), (F.least("next", "jump") < F.col("component")).alias("moved")))
         labels = moved.select("id", "component")
         if moved.where("moved").isEmpty():
             return labels
@@ -221,17 +224,17 @@ def components(links: DataFrame) -> DataFrame:
 
 def texts_of(ids: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     """Rows of ``docs`` that have a text for each set in ``ids`` (id), and perhaps others."""
-    wanted = checkpointed(sets.join(ids, "id", "left_semi").select(F.col("doc_id").alias("wanted")).distinct())
+    wanted = written(sets.join(ids, "id", "left_semi").select(F.col("doc_id").alias("wanted")).distinct())
     return docs.join(broadcast_if_small(wanted), F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")
 
 
 def links(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     """Those of ``pairs`` (a, b) that are linked, confirmed on the texts of ``docs``."""
-    pairs = checkpointed(likely(pairs, sets))
+    pairs = written(likely(pairs, sets))
     if pairs.isEmpty():
         return pairs
     compared = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    return checkpointed(confirmed(pairs, texts_of(compared, sets, docs)))
+    return written(confirmed(pairs, texts_of(compared, sets, docs)))
 
 
 def merged(labels: DataFrame, new: DataFrame) -> DataFrame:
@@ -239,7 +242,7 @@ def merged(labels: DataFrame, new: DataFrame) -> DataFrame:
     ends = [labels.select(F.col("id").alias(end), F.col("component").alias(f"{end}_component")) for end in ("a", "b")]
     joined = new.join(ends[0], "a").join(ends[1], "b").select(F.col("a_component").alias("a"), F.col("b_component").alias("b"))
     into = components(joined).select(F.col("id").alias("component"), F.col("component").alias("into"))
-    return checkpointed(labels.join(into, "component", "left").select("id", F.coalesce("into", "component").alias("component")))
+    return written(labels.join(into, "component", "left").select("id", F.coalesce("into", "component").alias("component")))
 
 
 def all_components(sets: DataFrame, docs: DataFrame) -> DataFrame:
@@ -249,7 +252,7 @@ def all_components(sets: DataFrame, docs: DataFrame) -> DataFrame:
     linked with others of its bucket but with no leader. So all sets of buckets
     that still hold several components are matched by rare shingles at the end.
     """
-    buckets = checkpointed(shared_buckets(sets))
+    buckets = written(shared_buckets(sets))
     labels, turn, many = sets.select("id", F.col("id").alias("component")), 0, sets.count() / WORTH_A_TURN
     while True:
         new = links(candidate_pairs(buckets, labels if turn else None, turn), sets, docs)
@@ -259,11 +262,20 @@ def all_components(sets: DataFrame, docs: DataFrame) -> DataFrame:
         if n_new <= many:
             break
         turn += 1
-    members = checkpointed(mixed_buckets(buckets, labels).select("id", "component").distinct())
-    if members.isEmpty():
-        return labels
-    new = links(rare_shingle_pairs(members, sets, docs), sets, docs)
-    return labels if new.isEmpty() else merged(labels, new)
+    members = written(mixed_buckets(buckets, labels).select("id", "component").distinct())
+    pairs = written(rare_shingle_pairs(members, sets, docs).withColumn("part", F.pmod(F.xxhash64("a", "b"), F.lit(PARTS[-1]))))
+    for begin, end in zip((0, *PARTS), PARTS):
+        apart = between_components(pairs.where(F.col("part").between(begin, end - 1)), labels)
+        new = links(apart, sets, docs)
+        if not new.isEmpty():
+            labels = merged(labels, new)
+    return labels
+
+
+def between_components(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (a, b) that are in different components."""
+    ends = [labels.select(F.col("id").alias(end), F.col("component").alias(f"{end}_component")) for end in ("a", "b")]
+    return pairs.join(ends[0], "a").join(ends[1], "b").where("a_component != b_component").select("a", "b")
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -278,8 +290,8 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     its group has one.
     """
     docs = docs.select("doc_id", "text")
-    sketches = checkpointed(annotate(docs, sketch, SKETCH).select("doc_id", "found.*"))
-    sets = checkpointed(
+    sketches = written(annotate(docs, sketch, SKETCH).select("doc_id", "found.*"))
+    sets = written(
         sketches.where("n_shingles > 0").groupBy(F.col("set_hash").alias("id"))
         .agg(F.min("doc_id").alias("doc_id"), F.first(F.struct("n_shingles", "signature", "left", "right")).alias("s"))
         .select("id", "doc_id", "s.*")
