@@ -89,10 +89,11 @@ def written(frame: DataFrame) -> DataFrame:
     """As :func:`checkpointed`, but as a Parquet table.
 
     A checkpoint hands what Spark knows of its columns on to the next plan. In a loop that
-    grows with every round until planning takes minutes; a table starts afresh.
+    grows with every round until planning takes minutes; a table starts afresh. It has
+    two files a core at most, as small tables are mostly the cost of their files.
     """
     path = f"{shared_folder(frame.sparkSession)}/{uuid.uuid4().hex}"
-    frame.write.parquet(path)
+    frame.coalesce(2 * frame.sparkSession.sparkContext.defaultParallelism).write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

@@ -29,7 +29,7 @@ BANDS, ROWS = 14, 3
 #: Leaders are drawn again while a turn links more than one in so many sets. Only the speed depends on it.
 WORTH_A_TURN = 100
 
-#: Pairs found by rare shingles are compared in growing parts, each up to so many of the last number. Two
+#: Pairs with rare shingles in common are compared in growing parts, each up to so many of the last number. Two
 #: large components have many linked pairs, and one is enough to merge them.
 PARTS = (1, 8, 64)
 
@@ -125,8 +125,8 @@ def candidate_pairs(buckets: DataFrame, labels: DataFrame | None = None, turn: i
     return closest.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
 
 
-def rare_shingle_pairs(members: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
-    """Pairs (a, b) of ``members`` (id, component) that hold all links between different components.
+def front_shingles(members: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
+    """Shingles by which :func:`pairs_of_fronts` finds all links between different components of ``members`` (id, component).
 
     Each set's shingles are put in one order for all sets: first those that only
     one component has, then the others, rare ones first. The first shingle that
@@ -145,14 +145,23 @@ def rare_shingle_pairs(members: DataFrame, sets: DataFrame, docs: DataFrame) ->
     shared = held.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("component").alias("least"), F.max("component").alias("most")).where("least < most").select("shingle", "holders")
     ordered = held.join(shared, "shingle").groupBy("id", "component", "n").agg(F.array_sort(F.collect_list(F.struct("holders", "shingle"))).alias("shared"))
     # rest: how many shingles two sets can share if this is the first
-    front = written(
-        ordered.select("id", "component", "n", F.size("shared").alias("size"), F.posexplode("shared").alias("at", "one"))
-        .select("id", "component", "n", F.col("one.shingle").alias("shingle"), (F.col("size") - F.col("at")).alias("rest"))
+    return written(
+        ordered.select("id", "n", F.size("shared").alias("size"), F.posexplode("shared").alias("at", "one"))
+        .select("id", "n", F.col("one.shingle").alias("shingle"), (F.col("size") - F.col("at")).alias("rest"))
         .where(f"100 * rest >= {LINKED} * n")
     )
+
+
+def pairs_of_fronts(fronts: DataFrame, labels: DataFrame, begin: int, end: int) -> DataFrame:
+    """Pairs (a, b) of sets in different components that share a shingle of ``fronts`` early enough for a link.
+
+    Only the parts ``begin`` to ``end`` of all pairs, of PARTS[-1] by a hash, are returned.
+    """
+    front = fronts.join(labels, "id")
     smaller = front.where(f"{100 + LINKED} * rest >= {2 * LINKED} * n").alias("x")
+    part = F.pmod(F.xxhash64(F.col("x.id").bitwiseXOR(F.col("y.id"))), F.lit(PARTS[-1]))
     enough = F.expr(f"x.component != y.component AND x.n <= y.n AND {100 + LINKED} * least(x.rest, y.rest) >= {LINKED} * (x.n + y.n)")
-    met = smaller.join(front.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & enough)
+    met = smaller.join(front.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (part >= begin) & (part < end) & enough)
     return met.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
 
 
@@ -263,21 +272,14 @@ def all_components(sets: DataFrame, docs: DataFrame) -> DataFrame:
             break
         turn += 1
     members = written(mixed_buckets(buckets, labels).select("id", "component").distinct())
-    pairs = written(rare_shingle_pairs(members, sets, docs).withColumn("part", F.pmod(F.xxhash64("a", "b"), F.lit(PARTS[-1]))))
+    fronts = front_shingles(members, sets, docs)
     for begin, end in zip((0, *PARTS), PARTS):
-        apart = between_components(pairs.where(F.col("part").between(begin, end - 1)), labels)
-        new = links(apart, sets, docs)
+        new = links(pairs_of_fronts(fronts, labels, begin, end), sets, docs)
         if not new.isEmpty():
             labels = merged(labels, new)
     return labels
 
 
-def between_components(pairs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (a, b) that are in different components."""
-    ends = [labels.select(F.col("id").alias(end), F.col("component").alias(f"{end}_component")) for end in ("a", "b")]
-    return pairs.join(ends[0], "a").join(ends[1], "b").where("a_component != b_component").select("a", "b")
-
-
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """For each row of ``docs`` (doc_id, text): doc_id, n_shingles, component_id, kept and set_hash.
 
