@@ -29,11 +29,13 @@ UNKNOWN = "und"
 
 
 def trigrams(texts: Texts) -> np.ndarray:
-    """For each byte, the bucket of the trigram that begins there, across the ends of short texts' neighbours."""
+    """For each byte, the bucket of the trigram that begins there; behind a row's end stand zeros."""
     data = texts.lower().data.astype(np.uint32)
-    code = data << np.uint32(16)
-    code[:-1] |= data[1:] << np.uint32(8)
-    code[:-2] |= data[2:]
+    second, third = (np.concatenate([data[n:], np.zeros(min(n, len(data)), np.uint32)]) for n in (1, 2))
+    last = texts.bounds[1:][texts.bounds[:-1] < texts.bounds[1:]] - 1
+    second[last] = third[last] = 0
+    third[last[last > 0] - 1] = 0
+    code = data << np.uint32(16) | second << np.uint32(8) | third
     return (code * np.uint32(0x9E3779B1)) >> np.uint32(16)
 
 

@@ -88,6 +88,18 @@ def test_language_mixture(spark):
     assert {r.doc_id for r in language.keep_known_language(tests, model).collect()} == {1, 2, 3}
 
 
+def test_language_of_a_text_is_its_own():
+    """The rows around a text don't change what its bytes are taken for."""
+    def parts(*said):
+        ((_, texts),) = runs([pa.record_batch({"text": pa.array(said, pa.string())})])
+        grams = language.trigrams(texts)
+        return [grams[a:b].tolist() for a, b in zip(texts.bounds, texts.bounds[1:])]
+
+    for said in ("ja", "x", "", None, "oui", "long enough"):
+        alone = parts(said)[0]
+        assert parts("before", said, "after")[1] == parts("a", said, "", "b")[1] == parts(said, said)[0] == alone
+
+
 def test_license_places(docs, spark):
     said = ["Licensed under CC BY 4.0. All rights reserved", "all-rights; RESERVED cc by cc by", "GNU General Public License", "general public", "ccK by", None,
             "Licensed under the very old Apache License, Version 2.0"]
