@@ -258,17 +258,19 @@ def test_classifier(spark):
     assert unlabelled.score(np.zeros((2, len(classifier.STATISTICS)))).tolist() == [0.5, 0.5]
 
 
-def test_hamming_search(spark):
+@pytest.mark.parametrize("bits", [32, 64])
+def test_hamming_search(spark, bits):
     rng = np.random.default_rng(1)
-    codes = [int(x) for x in rng.integers(0, 1 << 32, 300)]
+    codes = [int(x) for x in rng.integers(-(1 << 63), (1 << 63) - 1, 300) >> (64 - bits)]
+    codes = [code & 0xFFFFFFFF for code in codes] if bits == 32 else codes
     codes[50:120] = [codes[50]] * 70  # one code in many rows
     rows = [*enumerate(codes), (7, codes[7]), (999, None), (None, 5)]
     frame = spark.createDataFrame(rows, "vec_id long, code long")
     got = {}
-    for r in hamming_search.nearest_codes(frame.where("vec_id % 20 = 0"), frame, k=5).collect():
+    for r in hamming_search.nearest_codes(frame.where("vec_id % 20 = 0"), frame, 5, bits).collect():
         got.setdefault(r.query_id, {})[r.rank] = (r.distance, r.vec_id)
     for query in range(0, 300, 20):
-        expected = sorted(((codes[query] ^ code).bit_count(), i) for i, code in enumerate(codes) if i != query)[:5]
+        expected = sorted((((codes[query] ^ code) & (1 << 64) - 1).bit_count(), i) for i, code in enumerate(codes) if i != query)[:5]
         assert [got[query][rank] for rank in range(1, 6)] == expected
 
 
