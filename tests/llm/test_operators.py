@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -301,6 +302,34 @@ def test_page_text_in_several_elements(tag, wrapper):
     assert html.main_text(f"<html><body><nav>Home</nav>{page}<footer>Imprint</footer></body></html>") == "\n\n".join(parts)
 
 
+STORY = ["A title of its own", f"It begins, and goes on: {prose(4, 80)}.", f"Then, {prose(5, 60)}, it ends."]
+BODY = "<h1>{}</h1><p>{}</p><p>{}</p>".format(*STORY)
+
+
+@pytest.mark.parametrize("page", [
+    "<div class='layout has-sidebar'><article>{}</article><div class=sidebar>Buy, now.</div></div>",
+    "<div id=search-page><nav>Home</nav><div>{}</div></div>",
+    "<form action=/x><div class=text>{}</div><aside>Buy, now.</aside></form>",
+    "<article>{}<section class=comments><article class=reply><p>" + "No, no, no. " * 200 + "</p></article></section></article>",
+    "<article>{}<article class=reply><p>" + "No, no, no. " * 200 + "</p></article></article>",
+    "<main><a title='a > b' href=x></a>{}</main>",
+])
+def test_page_text_in_telling_wrappers(page):
+    assert html.main_text(f"<html><body><header><h1>Site</h1></header>{page.format(BODY)}<footer>Imprint</footer></body></html>") == "\n\n".join(STORY)
+
+
+def test_page_text_keeps_an_article_header():
+    page = "<article><header><div><h1>{}</h1></div><p>{}</p></header><p>{}</p></article>".format(*STORY)
+    assert html.main_text(f"<body><header>Site</header>{page}</body>") == "\n\n".join(STORY)
+
+
+@pytest.mark.parametrize("piece", ["<a", '<a"', "<a ='", "<div>", "<div>a", "<p>a</x>", "<!-", "<b class=ad>a", "</div", "&#", "<li>a<ul>"])
+def test_broken_pages_take_time_in_proportion(piece):
+    started = time.process_time()
+    html.main_text(piece * (500_000 // len(piece)))
+    assert time.process_time() - started < 20
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     assert quality.rule_ledger(none).count() == licenses.license_report(none).count() == packing.pack(none, bpe.vocabulary()).count() == 0
