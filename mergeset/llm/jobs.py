@@ -33,16 +33,26 @@ def map_batches(frame: DataFrame, function: Callable[[Iterator[pa.RecordBatch]],
     return frame.mapInArrow(task, schema)
 
 
+def free_name(name: str, taken: Sequence[str]) -> str:
+    """``name``, with underscores in front while ``taken`` has it in any case."""
+    while name.lower() in {column.lower() for column in taken}:
+        name = "_" + name
+    return name
+
+
+def columns(names: Sequence[str]) -> list[F.Column]:
+    """The columns of these names, which may have dots and backticks in them."""
+    return [F.col("`" + name.replace("`", "``") + "`") for name in names]
+
+
 def annotate(frame: DataFrame, function: RunFunction, fields: str, keep: Sequence[str] = ("doc_id",), text: str = "text") -> DataFrame:
     """The columns ``keep`` of every row, and a last column, a struct of what ``function`` says of its text.
 
     ``fields`` is the struct's schema. The last column is called ``found``,
-    or gets underscores in front while ``keep`` has that name. A task holds one run
+    or gets underscores in front while ``keep`` has that name in any case. A task holds one run
     of rows at a time.
     """
-    name = "found"
-    while name in keep:
-        name = "_" + name
+    name = free_name("found", [*keep, text])
     names = [field.split()[0] for field in fields.split(", ")]
     sent = [*keep, *({text} - set(keep))]
     kept = StructType([frame.schema[column] for column in keep])
@@ -51,9 +61,11 @@ def annotate(frame: DataFrame, function: RunFunction, fields: str, keep: Sequenc
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in runs(batches, text):
             values = [x if isinstance(x, pa.Array) else pa.array(x) for x in function(rows, texts)]
-            yield pa.RecordBatch.from_arrays([*(rows.column(column) for column in keep), pa.StructArray.from_arrays(values, names)], [*keep, name])
+            yield pa.RecordBatch.from_arrays([*(rows.column(place) for place in range(len(keep))), pa.StructArray.from_arrays(values, names)], [*keep, name])
 
-    return frame.select(*sent).mapInArrow(task, schema)
+    # Spark can't send columns with such names to a task
+    plain = [free_name(f"column_{place}", sent) if set(column) & {".", "`"} else column for place, column in enumerate(sent)]
+    return frame.select(*(column.alias(inside) for column, inside in zip(columns(sent), plain))).mapInArrow(task, schema)
 
 
 def found(frame: DataFrame) -> F.Column:
@@ -69,7 +81,7 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     if not context.getCheckpointDir():
-        folder = context.getConf().get("spark.checkpoint.dir")
+        folder = spark.conf.get("spark.checkpoint.dir", None)
         if not folder and not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="checkpoints-"))

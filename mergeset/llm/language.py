@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mergeset.llm.jobs import annotate, found, map_batches, read_table
+from mergeset.llm.jobs import annotate, columns, found, map_batches, read_table
 from mergeset.llm.text import Texts, row_sums, runs
 
 #: Hash buckets of trigrams.
@@ -182,6 +182,10 @@ def language_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_known_language(docs: DataFrame, model: LanguageModel, least_share: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` with a text of which one language has at least ``least_share``."""
+    """The rows of ``docs`` with a text of which one language has at least ``least_share``.
+
+    All columns are returned. A null text, or one without a letter, goes. Nulls in other
+    columns don't matter, repeated rows stay or go together, and an empty table gives an empty one.
+    """
     seen = identify_languages(docs, model, docs.columns)
-    return seen.where(has_letter() & (found(seen).score >= least_share)).select(*docs.columns)
+    return seen.where(has_letter() & (found(seen).score >= least_share)).select(*columns(docs.columns))

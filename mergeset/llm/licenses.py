@@ -3,8 +3,9 @@
 All rolling word pairs of a text are joined to the pairs of known phrases.
 Pairs that lie in a text as they lie in a phrase have the same offset between
 the two: they vote for a diagonal. Neighbouring diagonals are merged, which
-bridges inserted or missing words, and a span counts if enough of the phrase
-is on them, and with it the words that tell its license from similar ones.
+bridges inserted or missing words. In a span, a diagonal counts if it goes on in
+the phrase after those before it in the text. A span is verified if enough of the phrase
+is on such diagonals, and with it the words that tell its license from similar ones.
 Everything is a DataFrame operation.
 """
 
@@ -83,8 +84,8 @@ def license_spans(docs: DataFrame) -> DataFrame:
     """Places of phrases and notices in ``docs`` (doc_id, text).
 
     Returns row (a number of the text's row), doc_id, n_words, label, exact,
-    first_word (from 0), share (of the phrase's pairs that were found) and marked
-(whether all its MARKS were found).
+    first_word (from 0), share (of the phrase's pairs that were found in
+    order) and marked (whether all its MARKS were).
     Every text has at least one row; in a text without any place, label is
     null.
     """
@@ -97,11 +98,13 @@ def license_spans(docs: DataFrame) -> DataFrame:
     placed = paired.select("row", "doc_id", "n_words", "lead", F.posexplode_outer("pairs").alias("place", "pair"))
     votes = placed.join(F.broadcast(phrase_pairs()), "pair").withColumn("diagonal", F.when(F.col("label").isNotNull(), F.col("place") - F.col("lead") - F.col("at")))
     text, phrase = ["row", "doc_id", "n_words"], ["label", "exact", "phrase", "phrase_pairs", "marks"]
-    diagonals = votes.groupBy(*text, *phrase, "diagonal").agg(F.bit_or("bit").alias("found"), F.min(F.col("place") - F.col("lead")).alias("first_word"))
+    diagonals = votes.groupBy(*text, *phrase, "diagonal").agg(F.bit_or("bit").alias("found"), F.min(F.col("place") - F.col("lead")).alias("first_word"), F.min("at").alias("begin"), F.max("at").alias("end"))
     order = Window.partitionBy("row", "phrase").orderBy("diagonal")
     begins = F.coalesce(F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(order) > NEAR), F.lit(True))
     spans = diagonals.withColumn("begins", begins.cast("int")).withColumn("span", F.sum("begins").over(order))
-    merged = spans.groupBy(*text, *phrase, "span").agg(F.bit_or("found").alias("found"), F.min("first_word").cast("bigint").alias("first_word"))
+    before = Window.partitionBy("row", "phrase", "span").orderBy("first_word", "begin").rowsBetween(Window.unboundedPreceding, -1)
+    ordered = spans.withColumn("in_order", F.coalesce(F.col("begin") > F.max("end").over(before), F.lit(True)))
+    merged = ordered.groupBy(*text, *phrase, "span").agg(F.bit_or(F.when(F.col("in_order"), F.col("found"))).alias("found"), F.min("first_word").cast("bigint").alias("first_word"))
     share = F.bit_count(F.col("found").bitwiseAND(F.expr("shiftleft(1L, phrase_pairs) - 1"))) / F.col("phrase_pairs")
     marked = F.col("found").bitwiseAND(F.col("marks")) == F.col("marks")
     return merged.select(*text, "label", "exact", "first_word", share.alias("share"), marked.alias("marked"))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mergeset.llm.jobs import annotate, broadcast_if_small, found, map_batches, read_table, written
+from mergeset.llm.jobs import annotate, broadcast_if_small, columns, found, free_name, map_batches, read_table, written
 from mergeset.llm.text import Spans, Texts, key_bounds, mix, sorted_sets, windows
 
 #: Words of a shingle.
@@ -317,9 +317,11 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay when each near-duplicate class keeps one document.
 
     All columns are returned. Of rows that repeat a doc_id and its shingles,
-    one stays.
+    one stays. A text without words is like no other, so it stays, once for each doc_id.
+    A null doc_id is an id like any other; an empty table gives an empty one.
     """
     hashed = annotate(docs, lambda rows, texts: [set_hashes(*shingle_sets(texts))], "set_hash bigint", docs.columns)
-    ids = near_duplicate_classes(docs).where("kept").select(F.col("doc_id").alias("id_kept"), F.col("set_hash").alias("hash_kept")).distinct()
-    match = F.col("doc_id").eqNullSafe(F.col("id_kept")) & (found(hashed).set_hash == F.col("hash_kept"))
-    return hashed.join(ids, match, "left_semi").dropDuplicates(["doc_id", hashed.columns[-1]]).select(*docs.columns)
+    id_kept, hash_kept = (free_name(name, hashed.columns) for name in ("id_kept", "hash_kept"))
+    ids = near_duplicate_classes(docs).where("kept").select(F.col("doc_id").alias(id_kept), F.col("set_hash").alias(hash_kept)).distinct()
+    match = F.col("doc_id").eqNullSafe(F.col(id_kept)) & (found(hashed).set_hash == F.col(hash_kept))
+    return hashed.join(ids, match, "left_semi").dropDuplicates(["doc_id", hashed.columns[-1]]).select(*columns(docs.columns))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mergeset.llm.jobs import annotate, found, read_table
+from mergeset.llm.jobs import annotate, columns, found, read_table
 from mergeset.llm.text import SPACE, Texts, key_bounds, row_sums, sorted_sets, windows
 
 SYMBOLS = np.zeros(256, bool)
@@ -136,6 +136,10 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, policy: str = "v1") -> DataFrame:
-    """The rows of ``docs`` whose text passes the policy, with all their columns."""
+    """The rows of ``docs`` whose text passes the policy, with all their columns.
+
+    A null or empty text has no words and goes. Nulls in other columns don't matter,
+    repeated rows stay or go together, and an empty table gives an empty one.
+    """
     measured = annotate(docs, measure, MEASURES, docs.columns)
-    return measured.where(passes(POLICIES[policy], failed_rules(found(measured)))).select(*docs.columns)
+    return measured.where(passes(POLICIES[policy], failed_rules(found(measured)))).select(*columns(docs.columns))

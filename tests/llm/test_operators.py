@@ -130,6 +130,10 @@ def test_notices_of_similar_licenses(spark):
         "Licensed under CC BY-NC-SA 4.0": "cc-by",
         "Licensed under CC BY-NC 4.0": "cc-by,cc-by-nc-4.0",
         "Licensed under CC BY-SA 4.0": "cc-by,cc-by-sa-4.0",
+        "mit license the mit under the released under": "",
+        "Released under the terms of the MIT License": "mit",
+        "released under the old MIT license": "mit",
+        "This is free and unencumbered new software, released into the public domain": "unlicense",
     }
     frame = spark.createDataFrame(list(enumerate(said)), "doc_id long, text string")
     got = {r.doc_id: r.labels for r in licenses.license_report(frame).collect()}
@@ -341,6 +345,25 @@ def test_empty_tables(spark, docs):
     assert hamming_search.nearest_codes(codes, codes).count() == 0
 
 
+def test_filters_keep_odd_rows_and_columns(spark):
+    """Extra columns have names that the filters use themselves, in another case or with a dot."""
+    names = "doc_id long, text string, lang string, Found string, `meta.url` string, id_kept long, hash_kept long, n_words int, component_id long"
+    rest = (None, "u", None, 1, None, 2)
+    rows = [(1, LONG, "en", *rest), (1, LONG, "en", *rest), (2, LONG, None, *rest), (3, None, "en", *rest), (4, "", None, *rest), (None, prose(9, 60), "en", *rest), (6, prose(3, 9000), "en", *rest)]
+    docs = spark.createDataFrame(rows, names)
+    filters = {
+        "language": lambda frame: language.keep_known_language(frame, language.train(docs)),
+        "quality": quality.keep_good,
+        "one of each": near_duplicates.keep_one_of_each,
+    }
+    ids = {name: sorted((r.doc_id or 0 for r in keep(docs).collect())) for name, keep in filters.items()}
+    assert ids["language"] == ids["quality"] == [0, 1, 1, 2, 6] and ids["one of each"] == [0, 1, 3, 4, 6]
+    for keep in filters.values():
+        assert keep(docs).schema.names == docs.columns
+        assert keep(docs.where("false")).count() == 0
+    assert packing.pack(docs.where("doc_id > 1"), bpe.vocabulary()).select("doc_id").distinct().count() == 4
+
+
 def test_pipeline(spark, tmp_path):
     import corpus_pipeline
 
