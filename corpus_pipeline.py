@@ -2,17 +2,22 @@
 
 Each stage takes the documents that the one before kept. ``run`` writes every
 stage's result as Parquet to the session's checkpoint folder and reads it
-again, so a stage never repeats the work of another.
+again, so a stage never repeats the work of another. On a cluster that folder must
+be set, as all executors read it.
+
+Documents may lack any value and have more columns. A text that is null or has no
+letter goes in the first stage. Repeated rows count as near-duplicates, so one of them
+stays. An empty table gives an empty result.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from mergeset.llm import bpe, language, near_duplicates, packing, quality
+from mergeset.llm.jobs import shared_folder
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -45,11 +50,10 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the table ``documents`` of ``folder``."""
-    shared = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="corpus-")
-    name = uuid.uuid4().hex
+    target = f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for number, (stage, function) in enumerate(STAGES):
-        path = f"{shared}/corpus-{name}/{number}-{stage}"
+        path = f"{target}/{number}-{stage}"
         function(spark, docs, folder).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
