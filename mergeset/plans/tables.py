@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ..operators.dedup import dedup_records, duplicate_groups, latest_by_key, source_bits
 from ..operators.export import export_table_text
 from ..operators.history import reconcile_tables, record_history
+from ..operators.keys import compare_keys
 from ..operators.merge import merge_dedup_tables, merge_inputs
 from ..session import scratch_dir
 from ..sources.tables import read_table
@@ -205,6 +206,12 @@ def export_round_trip_check_job(spark: SparkSession, data_dir: str) -> DataFrame
     return merge_inputs(*checks)
 
 
+def compare_dedup_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every set of columns, how many distinct rows of both tables keeping one row per key would lose."""
+    a, b = _ab(spark, data_dir)
+    return compare_keys(merge_inputs(a, b).select(*EXPORT_COLUMNS))
+
+
 def export_table_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """table_a and table_b as text lines, written as files and read back:
     ``source`` ('A' or 'B') and ``value``."""
@@ -268,3 +275,20 @@ SELECT {ROW_COLUMNS_SQL}
 FROM (SELECT {ROW_COLUMNS_SQL} FROM table_a UNION ALL SELECT {ROW_COLUMNS_SQL} FROM table_b)
 QUALIFY row_number() OVER (PARTITION BY rec_id ORDER BY {LATEST_ORDER_SQL}) = 1
 """
+
+# Every set of columns is a bit mask; bit 0 is the last column.
+COMPARE_DEDUP_KEYS_SQL = f"""
+WITH both_tables AS (
+  SELECT DISTINCT rec_id, name, amount, ratio + 0.0 AS ratio, booked_on, updated_at, note
+  FROM (SELECT {ROW_COLUMNS_SQL} FROM table_a UNION ALL SELECT {ROW_COLUMNS_SQL} FROM table_b)),
+keys AS (
+  SELECT 127 - GROUPING({ROW_COLUMNS_SQL}) AS mask FROM both_tables GROUP BY CUBE ({ROW_COLUMNS_SQL})),
+sets AS (
+  SELECT m.mask, count(k.mask) AS n_keys, (SELECT count(*) FROM both_tables) - count(k.mask) AS n_lost
+  FROM range(1, 128) m(mask) LEFT JOIN keys k ON k.mask = m.mask GROUP BY m.mask)
+SELECT array_to_string(list_filter(list_transform(string_split('{ROW_COLUMNS_SQL}', ', '),
+         lambda c, i: CASE WHEN (s.mask >> (7 - i)) & 1 = 1 THEN c END), lambda c: c IS NOT NULL), ',') AS key_columns,
+       n_keys, n_lost,
+       n_lost = 0 AND NOT EXISTS (SELECT 1 FROM sets o WHERE o.n_lost = 0 AND o.mask <> s.mask AND o.mask & s.mask = o.mask) AS is_minimal
+FROM sets s
+"""

@@ -7,6 +7,7 @@ import duckdb
 from pyspark.sql import functions as F
 import pytest
 
+from mergeset.operators.keys import compare_keys
 from mergeset.plans import lines as L
 from mergeset.plans import tables as T
 from tests import brute
@@ -40,6 +41,7 @@ def duck(ds, sql):
     (T.duplicate_groups_tables_job, T.DUPLICATE_GROUPS_TABLES_SQL),
     (T.conflicting_key_versions_job, T.CONFLICTING_KEY_VERSIONS_SQL),
     (T.dedup_by_key_job, T.DEDUP_BY_KEY_SQL),
+    (T.compare_dedup_keys_job, T.COMPARE_DEDUP_KEYS_SQL),
     (T.merge_latest_by_key_job, T.MERGE_LATEST_BY_KEY_SQL),
     (L.input_file_manifest_job, L.INPUT_FILE_MANIFEST_SQL),
 ])
@@ -220,3 +222,15 @@ def test_incremental_state_with_overlapping_runs(spark):
     IncrementalMerge(spark, state, n_buckets=7).run(spark.createDataFrame(files, schema), lines)
     got = sorted((bytes(r.value), r.added_at) for r in IncrementalMerge(spark, state).output().collect())
     assert got == [(b"x", day(3)), (b"y", day(3))]
+
+
+def test_compare_keys(spark):
+    """c alone loses nothing, nor do a and b together; NULL, NaN and both zeros are values like others."""
+    rows = [(1, None, 0.0), (1, None, -0.0), (1, "x", float("nan")), (1, "x", float("nan")), (None, "x", 2.0), (2, "x", None)]
+    frame = spark.createDataFrame(rows, "a long, b string, c double")
+    got = {r.key_columns: tuple(r)[1:] for r in compare_keys(frame).collect()}
+    assert got == {
+        "a": (3, 1, False), "b": (2, 2, False), "c": (4, 0, True),
+        "a,b": (4, 0, True), "a,c": (4, 0, False), "b,c": (4, 0, False), "a,b,c": (4, 0, False),
+    }
+    assert {tuple(r)[1:] for r in compare_keys(frame.where("false")).collect()} == {(0, 0, True), (0, 0, False)}
