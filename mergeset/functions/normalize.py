@@ -42,6 +42,26 @@ def nfc_casefold(s: pd.Series) -> pd.Series:
     return s.str.normalize("NFC").str.casefold()
 
 
+@F.pandas_udf(T.StringType())
+def nfd_casefold(s: pd.Series) -> pd.Series:
+    """Full case folding between two decompositions, so texts that differ only in
+    case or in how accents are composed become equal."""
+    return s.str.normalize("NFD").str.casefold().str.normalize("NFD")
+
+
+def fold_text(c: Column) -> Column:
+    """``c`` without differences in case and composition. ASCII texts are folded on
+    the JVM; the Python step gets NULL in their place."""
+    other = F.when(~c.rlike("^[\\x00-\\x7F]*\\z"), c)
+    return F.coalesce(nfd_casefold(other), F.lower(c))
+
+
+def without_damage(c: Column) -> Column:
+    """``c`` without what careless editing changes: case, composition of accents, white
+    space of any kind, and whether numbers have commas or points."""
+    return F.translate(F.regexp_replace(fold_text(c), _WS_CLASS, ""), ",", ".")
+
+
 def strip_white_space(c: Column) -> Column:
     """Remove leading and trailing White_Space characters (JVM side)."""
     return F.regexp_replace(c, "^" + _WS_CLASS + "+|" + _WS_CLASS + "+$", "")

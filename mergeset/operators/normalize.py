@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from ..functions.normalize import normalize_text, strip_white_space
+from ..functions.normalize import normalize_text, strip_white_space, without_damage
 from ..session import checkpoint_root
 
 
@@ -58,3 +58,21 @@ def normalized_dedup(df: DataFrame, value: str = "value") -> DataFrame:
         F.count(F.lit(1)).alias("n_variants"),
         F.sum("_n").alias("n_copies"),
     )
+
+
+def trace_damaged(texts: DataFrame, good: str = "is_good", value: str = "value", copies: str = "n_lines") -> DataFrame:
+    """For each text that isn't good, the good texts it may be a damaged copy of.
+
+    ``texts`` has every different text once, with its number of ``copies``. The result
+    has ``value`` and ``copies`` of the bad ones, ``n_good`` (good texts that are equal
+    apart from damage, see ``functions.normalize.without_damage``) and ``good_value``
+    (the smallest of them, NULL if there is none).
+
+    The texts are checkpointed, so they are parsed and folded once. Good texts of one
+    form become one row before they meet the bad ones, so pairs never multiply.
+    """
+    checkpoint_root(texts.sparkSession)
+    formed = texts.select(value, copies, good, without_damage(F.col(value)).alias("_form")).checkpoint(eager=True)
+    origins = formed.where(F.col(good)).groupBy("_form").agg(F.count(F.lit(1)).alias("n_good"), F.min(value).alias("good_value"))
+    return (formed.where(~F.col(good)).join(origins, "_form", "left")
+                  .select(value, copies, F.coalesce("n_good", F.lit(0)).cast("bigint").alias("n_good"), "good_value"))

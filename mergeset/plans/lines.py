@@ -14,7 +14,7 @@ from ..functions.lines import line_bytes
 from ..operators import stats
 from ..operators.dedup import dedup_records
 from ..operators.export import parse_exported_lines
-from ..operators.normalize import near_duplicates, normalized_dedup
+from ..operators.normalize import near_duplicates, normalized_dedup, trace_damaged
 from ..operators.rank import sorted_rank
 from ..session import enable_java_charsets, scratch_dir
 from ..sources.manifest import line_records, line_texts
@@ -180,6 +180,16 @@ def load_exported_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(rows_path)
 
 
+def trace_quarantined_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text that ``load_exported_lines`` quarantines, with the good lines it is a
+    damaged copy of. Texts without any hold content that would be lost."""
+    listing, lines = _tables(spark, data_dir)
+    texts = (line_texts(listing, lines, file_columns=(), sources=("A", "B"))
+             .groupBy("value").agg(F.count(F.lit(1)).alias("n_lines")))
+    parsed = parse_exported_lines(texts, EXPORT_FIELDS, EXPORT_HEADER)
+    return trace_damaged(parsed.withColumn("is_good", F.col("reason").isNull()))
+
+
 def encoding_twins_per_dir_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per input directory, texts that a UTF-8 and a GBK file both hold in
     different bytes. A merge that compares bytes keeps such a text twice."""

@@ -13,6 +13,7 @@ from ..operators.export import export_table_text
 from ..operators.history import reconcile_tables, record_history
 from ..operators.keys import compare_keys
 from ..operators.merge import merge_dedup_tables, merge_inputs
+from ..operators.parties import group_by_party
 from ..session import scratch_dir
 from ..sources.tables import read_table
 from ..sources.text import read_text_output, write_text_lines
@@ -173,6 +174,12 @@ def record_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/history")
 
 
+def group_records_by_party_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The party of each record of table_a and table_b, followed through its names and keys."""
+    a, b = _ab(spark, data_dir)
+    return group_by_party(merge_inputs(a, b))
+
+
 def reconcile_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record versions and column values that only one of table_a and table_b has, to
     settle before a merge."""
