@@ -23,6 +23,8 @@ from mergeset.llm.text import Texts, row_sums, runs
 GRAMS = 1 << 16
 #: Bytes of a block, the unit that is taken to be in one language.
 BLOCK = 32
+#: Blocks whose trigrams are looked up at once, which bounds the memory for a long text.
+BLOCKS_AT_ONCE = 1 << 15
 #: About so many training documents of each language are read for its trigram counts.
 TRAIN_DOCS = 4000
 UNKNOWN = "und"
@@ -58,7 +60,13 @@ class LanguageModel:
         starts = np.repeat(texts.bounds[:-1], per_row) + within * BLOCK
         if not len(starts):
             return np.zeros((0, len(self.languages))), first
-        return np.add.reduceat(self.log_share[trigrams(texts)], starts, axis=0).astype(np.float64) / 3, first
+        grams = trigrams(texts)
+        out = np.empty((len(starts), len(self.languages)))
+        for at in range(0, len(starts), BLOCKS_AT_ONCE):
+            part = starts[at : at + BLOCKS_AT_ONCE + 1]
+            end = part[-1] if len(part) > BLOCKS_AT_ONCE else len(grams)
+            out[at : at + BLOCKS_AT_ONCE] = np.add.reduceat(self.log_share[grams[part[0] : end]], part[:BLOCKS_AT_ONCE] - part[0], axis=0)
+        return out / 3, first
 
     def shares(self, texts: Texts) -> np.ndarray:
         """Language shares of each row; all zero for an empty text.

@@ -1,11 +1,12 @@
 """Pack tokenised documents into training sequences of several lengths.
 
-Each task packs the documents it reads, so no token is shuffled. A document
-first fills whole context windows. What is left of it waits in the tier of its
-size, a power of two. Windows then open with the longest leftovers, shorter
-tiers fill the gaps, and only the last piece of a window is cut. What remains
-at a task's end fills sequences whose lengths are powers of two, so that no
-sequence needs padding.
+Each task packs the documents it reads, so no token is shuffled. There is a tier
+for each context size, and a document goes to the smallest that holds it; one
+that is too long for all first fills whole windows of the longest. Each tier packs
+sequences of its own length. They open with its own documents, shorter tiers
+fill the gaps, and a piece is cut only where none fits. What remains at a
+task's end fills sequences whose lengths are powers of two, so that no sequence
+needs padding.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from mergeset.llm.text import runs
 
 #: Tokens of the longest sequences, a power of two.
 CONTEXT = 2048
+#: Tokens of the shortest tier's sequences, a power of two. The tiers between double in length.
+SHORTEST = 256
 #: The id that follows each document.
 END = 1
 #: Sequences that one training step takes together.
@@ -31,43 +34,61 @@ STEP = 64
 
 PIECES = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint, sequence_length bigint, step_id bigint"
 
-#: A part of a document that isn't placed yet: document number, first token, its ids.
+#: A part of a document: document number, first token, its ids.
 Piece = tuple[int, int, np.ndarray]
 
 
 class Tiers:
-    """Leftovers shorter than a context window, by the power of two that they reach."""
+    """Pieces that wait for a sequence, and the context sizes whose sequences they go to.
 
-    def __init__(self, context: int):
-        self.tiers: list[list[Piece]] = [[] for _ in range(context.bit_length())]
-        self.tokens = 0
+    ``waiting[b]`` has pieces of more than half of 2**b tokens, up to all of them. The
+    tier of that context size packs them; the shortest tier also packs whatever is smaller.
+    """
+
+    def __init__(self, shortest: int, longest: int):
+        self.sizes = range(shortest.bit_length() - 1, longest.bit_length())
+        self.waiting: list[list[Piece]] = [[] for _ in range(longest.bit_length())]
+        self.tokens = [0] * longest.bit_length()
 
     def add(self, piece: Piece) -> None:
-        if len(piece[2]):
-            self.tiers[len(piece[2]).bit_length() - 1].append(piece)
-            self.tokens += len(piece[2])
-
-    def take(self, room: int) -> Piece:
-        """A piece of at most ``room`` tokens: from the longest tier that surely fits, else cut to size."""
-        fits = next((tier for tier in reversed(self.tiers[: (room + 1).bit_length() - 1]) if tier), None)
-        if fits:
-            piece = fits.pop()
-        else:
-            number, start, ids = next(tier for tier in self.tiers if tier).pop()
-            piece = (number, start, ids[:room])
-            self.tokens -= max(0, len(ids) - room)
-            self.add((number, start + room, ids[room:]))
-        self.tokens -= len(piece[2])
-        return piece
-
-    def fill(self, length: int) -> list[Piece]:
-        """Pieces that together have exactly ``length`` tokens."""
+        n = len(piece[2])
+        if n:
+            self.waiting[(n - 1).bit_length()].append(piece)
+            self.tokens[(n - 1).bit_length()] += n
+
+    def take(self, room: int, largest: int) -> Piece:
+        """A piece for ``room`` tokens: one of the longest that surely fit, else a longer one cut to size.
+
+        Pieces of more than 2**largest tokens stay for their own tier.
+        """
+        fits = min(room.bit_length() - 1, largest)
+        size = next(b for b in (*range(fits, -1, -1), *range(fits + 1, largest + 1)) if self.waiting[b])
+        number, start, ids = self.waiting[size].pop()
+        self.tokens[size] -= len(ids)
+        self.add((number, start + room, ids[room:]))
+        return number, start, ids[:room]
+
+    def fill(self, length: int, largest: int) -> list[Piece]:
+        """Pieces that together have exactly ``length`` tokens, the longest that fit first."""
         out, room = [], length
         while room:
-            out.append(self.take(room))
+            out.append(self.take(room, largest))
             room -= len(out[-1][2])
         return out
 
+    def full(self) -> Iterator[list[Piece]]:
+        """Sequences of each tier, the longest first, for as long as its own pieces would fill one."""
+        for size in reversed(self.sizes):
+            own = slice(0 if size == self.sizes[0] else size, size + 1)
+            while sum(self.tokens[own]) >= 1 << size:
+                yield self.fill(1 << size, size)
+
+    def rest(self) -> Iterator[list[Piece]]:
+        """All that still waits, in the longest sequences and then ever shorter powers of two."""
+        top = len(self.waiting) - 1
+        while left := sum(self.tokens):
+            yield self.fill(1 << min(left.bit_length() - 1, top), top)
+
 
 def step_ids(costs: np.ndarray, size: int) -> np.ndarray:
     """Deal sequences to steps of about ``size`` so that each step costs much the same.
@@ -82,13 +103,14 @@ def step_ids(costs: np.ndarray, size: int) -> np.ndarray:
     return np.where(lap % 2, steps - 1 - turn, turn)
 
 
-def pack(docs: DataFrame, rank_file: bytes, context: int = CONTEXT, end: int = END, step: int = STEP) -> DataFrame:
+def pack(docs: DataFrame, rank_file: bytes, context: int = CONTEXT, end: int = END, step: int = STEP, shortest: int = SHORTEST) -> DataFrame:
     """Pieces of all documents (doc_id, text) with their places in sequences, in the columns PIECES.
 
     A null or empty text is the token ``end`` alone. Repeated rows are packed
     each for itself. ``doc_tokens`` counts ``end``. A sequence's pieces follow
-    each other without gaps from offset 0. Its length is ``context`` or, for
-    the few sequences that end a task's work, a smaller power of two. Steps
+    each other without gaps from offset 0. Its length is that of a tier, from ``shortest``
+    to ``context``, or, for the few sequences that end a task's work, any power of two up to
+    ``context``. Steps
     hold about ``step`` sequences with similar attention cost, the sum of
     squared piece lengths.
 
@@ -99,7 +121,7 @@ def pack(docs: DataFrame, rank_file: bytes, context: int = CONTEXT, end: int = E
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         first_id = TaskContext.get().partitionId() << 32
         sequences = steps = 0
-        tiers = Tiers(context)
+        tiers = Tiers(min(shortest, context), context)
         names: dict[int, tuple[int | None, int]] = {}
         numbers = 0
 
@@ -130,13 +152,12 @@ def pack(docs: DataFrame, rank_file: bytes, context: int = CONTEXT, end: int = E
                 filled += [[(numbers, at, ids[a + at : a + at + context])] for at in range(0, whole, context)]
                 tiers.add((numbers, whole, ids[a + whole : b]))
                 numbers += 1
-            while tiers.tokens >= context:
-                filled.append(tiers.fill(context))
+            filled += tiers.full()
             if filled:
                 yield placed(filled)
-            waiting = {piece[0] for tier in tiers.tiers for piece in tier}
+            waiting = {piece[0] for tier in tiers.waiting for piece in tier}
             names = {number: names[number] for number in waiting}
-        last = [tiers.fill(1 << bit) for bit in reversed(range(tiers.tokens.bit_length())) if tiers.tokens >> bit & 1]
+        last = list(tiers.rest())
         if last:
             yield placed(last)
 

@@ -245,6 +245,41 @@ def test_packing(docs, reference_encoding):
         assert length <= 256 and length & (length - 1) == 0 and (parts.sequence_length == length).all()
 
 
+def test_packing_has_tiers():
+    rng = random.Random(4)
+    tiers = packing.Tiers(16, 128)
+    lengths = [rng.randint(size // 2 + 1, size) for size in rng.choices([16, 32, 64, 128], [8, 4, 2, 1], k=900)]
+    filled = []
+    for number, n in enumerate(lengths):
+        tiers.add((number, 0, np.arange(n)))
+        if number % 100 == 99:
+            filled += tiers.full()
+    packed = len(filled)
+    filled += tiers.rest()
+    sizes = [sum(len(ids) for *_, ids in pieces) for pieces in filled]
+    assert set(sizes[:packed]) == {16, 32, 64, 128} and sum(sizes[:packed]) > 0.95 * sum(lengths)
+    for pieces, size in zip(filled[:packed], sizes):
+        # A sequence longer than the shortest opens with a document of its own tier, which no shorter one holds.
+        assert size == 16 or len(pieces[0][2]) > size / 2
+    parts = {}
+    for number, start, ids in (piece for pieces in filled for piece in pieces):
+        assert ids[0] == start
+        parts.setdefault(number, []).extend(ids.tolist())
+    assert [sorted(parts[number]) for number in range(len(lengths))] == [list(range(n)) for n in lengths]
+    assert sum(len(pieces) for pieces in filled) < 1.5 * len(lengths)
+
+
+def test_language_of_long_texts_in_parts(monkeypatch):
+    rng = np.random.default_rng(2)
+    model = language.LanguageModel(["a", "b", "c"], np.log(rng.dirichlet(np.ones(language.GRAMS), 3)).T.astype(np.float32))
+    (_, texts), = runs(pa.table({"text": ["", LONG * 5, "x", "", prose(4, 3000), "y" * 64]}).to_batches())
+    whole, first = model.blocks(texts)
+    for size in (1, 7, len(whole) - 1, len(whole)):
+        monkeypatch.setattr(language, "BLOCKS_AT_ONCE", size)
+        parts, same = model.blocks(texts)
+        assert np.array_equal(parts, whole) and np.array_equal(first, same)
+
+
 def test_encoded_texts(docs, reference_encoding):
     coded = bpe.encode_texts(docs, bpe.vocabulary(), ("doc_id", "text"))
     for row in coded.collect():
