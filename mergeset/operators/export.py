@@ -40,8 +40,9 @@ def parse_exported_lines(lines: DataFrame, schema_fields: list[tuple[str, str]],
         "string": P.unescape_text,
     }
     src = lines if header is None else lines.where(F.col(value) != F.lit(header))
-    fields = F.split(F.col(value), sep, -1)
-    with_fields = src.withColumn("_f", fields)
+    # The optimiser copies a plain column into every place that reads it, and each copy would
+    # split the line again. It doesn't copy what a generator returns.
+    with_fields = src.withColumn("_f", F.explode(F.array(F.split(F.col(value), sep, -1))))
     typed, checks = [], []
     for i, (name, dtype) in enumerate(schema_fields):
         raw = F.get(F.col("_f"), i)

@@ -62,3 +62,8 @@ def test_filters_and_columns_reach_the_scan(spark):
     assert "PushedFilters" in listing_scan and "StartsWith(name,_)" in listing_scan
     lines_scan = [ln for ln in plan.splitlines() if "file_lines.parquet" in ln][0]
     assert "ReadSchema: struct<file_id:bigint,value:string>" in lines_scan
+
+
+def test_round_trip_splits_each_line_once(spark):
+    plan = _plan(T.export_round_trip_check_job(spark, data_dir("sf0.01")))
+    assert plan.count("split(") == plan.count("ArrowEvalPython") == 2  # one for each table
