@@ -44,7 +44,7 @@ def merge_dedup_files(spark: SparkSession, input_dirs, output: str | None = None
         elif sort:
             write_text_lines(sort_records(deduped, ["value"], single_partition=True), output)
         elif per_dir:
-            write_text_lines(deduped.hint("rebalance", DIR_COLUMN), output, partition_by=DIR_COLUMN, keys=dirs)
+            write_text_lines(deduped, output, partition_by=DIR_COLUMN, keys=dirs, rebalance=True)
         else:
             write_text_lines(deduped, output)
     return deduped
@@ -70,13 +70,14 @@ def write_dir_lines(spark: SparkSession, input_dirs, output: str, suffix: str =
     one output folder per directory, each line followed by ``suffix`` (a tab
     by default, the key/empty-value form of a MapReduce text output).
 
-    No shuffle: each scan task writes the lines it read into its
-    directories' folders, so there are at most as many output files as
-    input files, and the whole input is never exchanged for a copy.
+    Lines are rebalanced by directory before they are written, as in
+    ``merge_dedup_files``: a small directory becomes one file and a large one
+    is spread over several tasks. Without that each scan task would open a
+    file for every directory it meets, which takes longer than the shuffle.
     """
     lines = scan_text_lines(spark, input_dirs)
     dirs = [input_dirs] if isinstance(input_dirs, str) else list(input_dirs)
-    write_text_lines(lines, output, suffix=suffix, partition_by=DIR_COLUMN, keys=dirs)
+    write_text_lines(lines, output, suffix=suffix, partition_by=DIR_COLUMN, keys=dirs, rebalance=True)
 
 
 def merge_dedup_single_sorted_file(spark: SparkSession, input_dirs, output: str) -> DataFrame:

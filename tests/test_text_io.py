@@ -285,3 +285,29 @@ def test_marks_and_long_paths_survive_output_per_directory(spark, scratch):
     assert sorted((r.d, bytes(r.value)) for r in back.collect()) == sorted((d, line) for d, lines in contents.items() for line in lines)
     write_text_lines(rows.limit(0), os.path.join(scratch, "no rows"), partition_by="d")
     assert read_text_output(spark, os.path.join(scratch, "no rows"), "d").count() == 0
+
+
+def test_small_directories_become_one_file_each(spark, scratch):
+    dirs = [os.path.join(scratch, "in", str(i)) for i in range(5)]
+    for d in dirs:
+        for k in range(12):
+            _write(os.path.join(d, f"{k}.txt"), b"x\n" * (k + 1))
+    out = os.path.join(scratch, "out")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4194400")  # about one file for each task
+    try:
+        J.write_dir_lines(spark, dirs, out)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert len(glob.glob(os.path.join(out, "input_dir=*", "part-*"))) == len(dirs)
+    assert J.read_merged_output(spark, out).count() == 5 * 78
+
+
+def test_lines_with_marks_are_written_by_several_tasks(spark, scratch):
+    mark = "\ufeff".encode()
+    rows = spark.createDataFrame([(f"d{i}", bytearray(mark + b"x")) for i in range(40)], "d string, value binary")
+    out = os.path.join(scratch, "out")
+    write_text_lines(rows, out, partition_by="d")
+    parts = [os.path.basename(f).split("-")[1] for f in glob.glob(os.path.join(out, "d=*", "part-*"))]
+    assert len(parts) == 40 and len(set(parts)) > 1
+    assert sorted((r.d, bytes(r.value)) for r in read_text_output(spark, out, "d").collect()) == sorted((r.d, bytes(r.value)) for r in rows.collect())
