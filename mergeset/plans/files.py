@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators.rank import rank_within, sort_records
-from ..session import scratch_dir
+from ..session import checkpoint_root, scratch_dir
 from ..sources.text import distinct_text_lines, read_text_output, scan_text_lines, write_text_lines
 from .tables import _ab, export_tables
 
@@ -55,7 +55,8 @@ def _write_sorted_per_dir(deduped: DataFrame, output: str, dirs: list[str], suff
     per directory; returns the ranked rows (``input_dir``, ``value``, ``pos``)."""
     ordered = (deduped.repartition(DIR_COLUMN)
                       .sortWithinPartitions(DIR_COLUMN, "value"))
-    ranked = rank_within(ordered, DIR_COLUMN, "value")
+    checkpoint_root(deduped.sparkSession)
+    ranked = rank_within(ordered, DIR_COLUMN, "value").checkpoint()
     write_text_lines(ranked, output, suffix=suffix, partition_by=DIR_COLUMN, keys=dirs, position="pos")
     return ranked
 
@@ -87,7 +88,9 @@ def merge_dedup_single_sorted_file(spark: SparkSession, input_dirs, output: str)
 
     One file per directory means one writer per directory, so rows are
     hash-partitioned by directory after the (balanced) deduplication; the
-    sort, the rank and the write then share that partitioning and order.
+    sort, the rank and the write then share that partitioning and order. The
+    ranked rows are checkpointed, so the input is read once for the files and
+    the result.
     """
     deduped = merge_dedup_files(spark, input_dirs)
     dirs = [input_dirs] if isinstance(input_dirs, str) else list(input_dirs)

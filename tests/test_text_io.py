@@ -311,3 +311,11 @@ def test_lines_with_marks_are_written_by_several_tasks(spark, scratch):
     parts = [os.path.basename(f).split("-")[1] for f in glob.glob(os.path.join(out, "d=*", "part-*"))]
     assert len(parts) == 40 and len(set(parts)) > 1
     assert sorted((r.d, bytes(r.value)) for r in read_text_output(spark, out, "d").collect()) == sorted((r.d, bytes(r.value)) for r in rows.collect())
+
+
+def test_input_is_read_once_for_sorted_files_and_their_result(spark, scratch):
+    d = os.path.join(scratch, "in")
+    _write(os.path.join(d, "A.txt"), b"b\na\n")
+    ranked = J.merge_dedup_single_sorted_file(spark, [d], os.path.join(scratch, "out"))
+    _write(os.path.join(d, "A.txt"), b"c\n")
+    assert sorted((r.pos, bytes(r.record)) for r in ranked.collect()) == [(1, b"a\t"), (2, b"b\t")]
