@@ -319,3 +319,13 @@ def test_input_is_read_once_for_sorted_files_and_their_result(spark, scratch):
     ranked = J.merge_dedup_single_sorted_file(spark, [d], os.path.join(scratch, "out"))
     _write(os.path.join(d, "A.txt"), b"c\n")
     assert sorted((r.pos, bytes(r.record)) for r in ranked.collect()) == [(1, b"a\t"), (2, b"b\t")]
+
+
+def test_stream_writes_a_small_directory_as_one_file(spark, scratch):
+    from mergeset.streaming.stream import start_merge_dedup, stream_text_lines
+    out = os.path.join(scratch, "out")
+    _write(os.path.join(scratch, "in", "one", "A.txt"), b"".join(b"%d\n" % i for i in range(200)))
+    lines = stream_text_lines(spark, os.path.join(scratch, "in", "*"))
+    start_merge_dedup(lines, out, os.path.join(scratch, "state"), state_partitions=4).awaitTermination()
+    assert len(glob.glob(os.path.join(out, "folder=*", "part-*"))) == 1
+    assert spark.read.parquet(out).count() == 200
