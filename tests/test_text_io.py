@@ -329,3 +329,19 @@ def test_stream_writes_a_small_directory_as_one_file(spark, scratch):
     start_merge_dedup(lines, out, os.path.join(scratch, "state"), state_partitions=4).awaitTermination()
     assert len(glob.glob(os.path.join(out, "folder=*", "part-*"))) == 1
     assert spark.read.parquet(out).count() == 200
+
+
+def test_stream_lists_folders_with_few_tasks(spark, scratch):
+    from mergeset.streaming.stream import duplicate_group_updates, latest_duplicate_groups, start_duplicate_groups, stream_text_lines
+    n, out = 10 * spark.sparkContext.defaultParallelism, os.path.join(scratch, "out")
+    for i in range(n):
+        _write(os.path.join(scratch, "in", str(i), "A.txt"), b"x\n")
+    files = spark.createDataFrame([], "file_path string, source string")
+    before = set(spark.sparkContext.statusTracker().getJobIdsForGroup())
+    lines = stream_text_lines(spark, os.path.join(scratch, "in", "*"))
+    tracker = spark.sparkContext.statusTracker()
+    jobs = set(tracker.getJobIdsForGroup()) - before
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in tracker.getJobInfo(job).stageIds]
+    assert stages and max(stage.numTasks for stage in stages) < n
+    start_duplicate_groups(duplicate_group_updates(lines, files), out, os.path.join(scratch, "state"), state_partitions=2).awaitTermination()
+    assert [(bytes(r.value), r.n_copies, r.n_files) for r in latest_duplicate_groups(spark, out).collect()] == [(b"x", n, n)]
