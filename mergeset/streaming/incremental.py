@@ -29,6 +29,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..sources.manifest import line_records, visible_files
 
+#: New files whose ids are sent to every task (8 bytes each); with more, all lines are shuffled.
+MAX_BROADCAST_FILES = 4_000_000
+
 
 def dir_bucket(input_dir, n_buckets: int):
     """The state folder of a directory: a hash of its path modulo ``n_buckets``.
@@ -114,6 +117,9 @@ class IncrementalMerge:
         # lines, manifest): kept once instead of recomputing the anti-join.
         new_files = new_files.persist(StorageLevel.MEMORY_AND_DISK)
         new_listing = listing.join(new_files.select("file_id"), "file_id", "left_semi")
+        if new_files.count() <= MAX_BROADCAST_FILES:
+            # Lines of files merged before are dropped where they are read.
+            lines = lines.join(F.broadcast(new_files.select("file_id")), "file_id", "left_semi")
         recs = line_records(new_listing, lines, file_columns=("input_dir", "arrived_at"))
         fresh = recs.groupBy("input_dir", "value").agg(F.min("arrived_at").alias("added_at"))
         if last > 0:
