@@ -3,8 +3,10 @@
 Each byte is eight binary decisions. For every context of up to DEPTH bytes
 and every decision there is a Krichevsky-Trofimov estimate, and the estimates
 of all depths are mixed with the weights that context-tree weighting gives
-them. Those weights depend only on counts, so Spark counts n-grams, the tree
-is weighted once, and scoring a byte is a walk down a table.
+them. Those weights depend only on counts, so Spark counts n-grams. Tasks
+weigh the branches of rare contexts, the driver the few common contexts above
+them. To score texts, the distinct n-grams of a part of them are sent to the
+tasks that hold their branches, and come back with their probabilities.
 """
 
 from __future__ import annotations
@@ -16,17 +18,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from mergeset.llm.jobs import annotate, checkpointed, map_batches, read_table
+from mergeset.llm.jobs import checkpointed, map_batches, read_table
 from mergeset.llm.text import Texts, row_sums, runs
 
 #: Bytes of the longest context.
 DEPTH = 5
-#: A context is told apart from others if it holds this share of the training
-#: bytes. So a depth has at most as many contexts as the inverse of the share.
-LEAST_SHARE = 2.0**-16
-#: Bytes scored at once, few enough for their intermediate values to stay in a core's cache.
-BLOCK = 1 << 16
+#: Contexts with this share of the training bytes are weighed on the driver, those around them by
+#: tasks. It divides the work and changes no result; a depth has at most as many common contexts as its inverse.
+COMMON = 2.0**-14
+#: Bytes of text scored with one table of n-grams.
+PART_BYTES = 48 << 20
+#: N-grams weighed by one task.
+TASK_GRAMS = 1_000_000
 #: Tokens with this share of all tokens are sent to every task, the others are joined.
 FREQUENT = 2.0**-18
 #: The byte before and after a text; UTF-8 never has it.
@@ -54,10 +59,12 @@ def predicted(data: np.ndarray, first: np.ndarray) -> np.ndarray:
 def grams(texts: Texts) -> np.ndarray:
     """Each predicted byte, in the low 8 bits, with the DEPTH bytes before it above, nearest first."""
     data, first = coded(texts)
-    wide = data.astype(np.uint64)
-    code = wide.copy()
-    for k in range(1, DEPTH + 1):
-        code[k:] |= wide[:-k] << np.uint64(8 * k)
+    code = data.astype(np.uint64)
+    pair = code.copy()
+    pair[1:] |= code[:-1] << np.uint64(8)
+    code = pair.copy()
+    for k in range(2, DEPTH + 1, 2):
+        code[k:] |= pair[:-k] << np.uint64(8 * k)
     return code[predicted(data, first)]
 
 
@@ -70,6 +77,17 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
     return (x - 0.5) * np.log(x) - x + 0.5 * np.log(2 * np.pi) + 1 / (12 * x) - 1 / (360 * x**3) - np.log(low)
 
 
+def estimates(zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log probability of the decisions so far, and the probability that the next goes to 1."""
+    return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - np.log(np.pi) - log_gamma(zeros + ones + 1), (ones + 0.5) / (zeros + ones + 1)
+
+
+def mix_depths(own: np.ndarray, longer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log probability under a context's own estimate and the longer contexts together, and the weight of its own."""
+    mixed = np.logaddexp(own, longer) - np.log(2)
+    return mixed, np.exp(own - np.log(2) - mixed)
+
+
 def decisions(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How often each of a byte's 255 binary decisions went to 0 and to 1, the first bit's decision first."""
     levels = [counts]
@@ -81,108 +99,124 @@ def decisions(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class ContextTree:
-    """``child[node, byte]`` leads from a context to the one that is a byte longer.
+    """The common contexts, and how their estimates enter the probability of a decision.
 
-    Nodes from len(child) on are leaves; ``log10[leaf - len(child), byte]`` is
-    the mixed probability of the next byte there.
+    ``contexts[d]`` are those of d bytes, sorted; nodes are numbered in this
+    order. A decision goes to 1 with probability ``added + share * p``, where
+    p is what the longer, rarer contexts say.
     """
 
-    child: np.ndarray
-    log10: np.ndarray
-
-    def score(self, texts: Texts) -> np.ndarray:
-        """log10 probability of each whole text, its end included."""
-        data, first = coded(texts)
-        child, log10 = self.child.ravel() * np.int32(256), self.log10.ravel()
-        leaves = np.int32(len(child))
-        out = np.zeros(len(data), np.float32)
-        for at in range(DEPTH, len(data), BLOCK):
-            to = min(at + BLOCK, len(data))
-            row = np.zeros(to - at, np.int32)  # a node's place in the tables
-            for k in range(1, DEPTH + 1):
-                row = np.where(row < leaves, child.take(row + data[at - k : to - k], mode="clip"), row)
-            out[at:to] = log10.take(row - leaves + data[at:to], mode="clip")
-        return row_sums(out.astype(np.float64) * predicted(data, first), first)
-
-
-def weigh(codes: np.ndarray, depths: np.ndarray, counts: np.ndarray) -> ContextTree:
-    """Build the weighted tree from counts of :func:`grams`.
-
-    ``depths`` says how many bytes of a code's context are told apart. Codes
-    that stop at the same context, while others go on, are one leaf there.
+    contexts: list[np.ndarray]
+    added: np.ndarray
+    share: np.ndarray
+
+    @property
+    def log10(self) -> np.ndarray:
+        """log10 probability of each byte after a common context, if no longer context was seen."""
+        return byte_log10(self.added + self.share / 2)
+
+
+def longest(contexts: list[np.ndarray], codes: np.ndarray) -> np.ndarray:
+    """The node of the longest common context of each code."""
+    node, depth, before = np.zeros(len(codes), np.int32), np.zeros(len(codes), np.int32), 1
+    for d, values in enumerate(contexts[1:], 1):
+        if len(values):
+            own = codes & context_mask(d)
+            place = np.minimum(np.searchsorted(values, own), len(values) - 1)
+            inside = (depth == d - 1) & (values[place] == own)
+            node[inside], depth[inside] = before + place[inside], d
+        before += len(values)
+    return node
+
+
+def weigh_branches(codes: np.ndarray, counts: np.ndarray, group: np.ndarray, depth: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Weigh all contexts that are longer than the common context of their group.
+
+    ``codes`` are distinct, with every code of a group among them; ``group``
+    numbers their common contexts and ``depth`` is the length of these. For
+    each of a byte's eight decisions this yields every code's decision (0 to
+    254), whether it goes to 1, the probability of that going to 1, and, by group and
+    decision, the log probability of the training bytes in the branches.
+    A code with count 0 is only asked for.
+    """
+    symbol = codes & 255
+    nearest_first = (codes.astype(np.uint64).byteswap() & np.uint64((1 << 56) - 1)) >> np.uint64(16)
+    inner = (group.astype(np.uint64) << np.uint64(40)) | nearest_first
+    for bit in range(8):
+        decision = (1 << bit) - 1 + (symbol >> (8 - bit))
+        key = (decision.astype(np.uint64) << np.uint64(56)) | inner
+        order = np.argsort(key)
+        key, to_one, n = key[order], (symbol[order] >> (7 - bit)) & 1, counts[order]
+        zeros, ones, first = n * (1 - to_one), n * to_one, np.arange(len(key))
+        said, below, base = np.full(len(key), 0.5), np.zeros(len(key)), depth[order]
+        for d in range(DEPTH, -1, -1):
+            node = key[first] >> np.uint64(8 * (DEPTH - d))
+            heads = np.flatnonzero(np.concatenate([[True], node[1:] != node[:-1]]))
+            zeros, ones, below, first = np.add.reduceat(zeros, heads), np.add.reduceat(ones, heads), np.add.reduceat(below, heads), first[heads]
+            rare = np.flatnonzero(base[first] < d)
+            own, next_one = estimates(zeros[rare], ones[rare])
+            mixed, weight = mix_depths(own, below[rare]) if d < DEPTH else (own, np.ones(len(own)))
+            below[rare] = mixed
+            kept, gain = np.ones(len(first)), np.zeros(len(first))
+            kept[rare], gain[rare] = 1 - weight, weight * next_one
+            size = np.diff(first, append=len(key))
+            said = np.repeat(gain, size) + np.repeat(kept, size) * said
+        back = np.empty(len(key))
+        back[order] = said
+        together = np.zeros((int(group.max()) + 1, 255))
+        together[group[order[first]], decision[order[first]]] = below
+        yield decision, (symbol >> (7 - bit)) & 1, back, together
+
+
+def weigh_common(contexts: list[np.ndarray], counts: np.ndarray, below: np.ndarray) -> ContextTree:
+    """Weigh the common contexts.
+
+    Of each node, ``counts`` has the bytes after it that no longer common context holds, ``below``
+    the log probability of all decisions in its rare branches.
     """
-    symbol = (codes & np.uint64(255)).astype(np.int64)
-    total = np.zeros((1, 256))
-    np.add.at(total[0], symbol, counts)
-    levels = [{"counts": total, "parent": np.zeros(0, np.int64), "byte": np.zeros(0, np.int64)}]
-    node = np.zeros(len(codes), np.int64)  # of each code at the current depth
-    for depth in range(1, DEPTH + 1):
-        byte = ((codes >> np.uint64(8 * depth)) & np.uint64(255)).astype(np.int64)
-        inside = depths >= depth
-        at = np.where(inside, node * 256 + byte, 0)
-        kept = np.unique(at[inside])
-        node = np.searchsorted(kept, at)
-        own = np.bincount(node[inside] * 256 + symbol[inside], counts[inside], len(kept) * 256).reshape(-1, 256)
-        levels.append({"counts": own, "parent": kept // 256, "byte": kept % 256})
-
-    def estimates(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Log probability of the decisions so far, and the probability that the next goes to 1."""
-        zeros, ones = decisions(counts)
-        return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - np.log(np.pi) - log_gamma(zeros + ones + 1), ((ones + 0.5) / (zeros + ones + 1)).astype(np.float32)
-
-    # From the leaves to the root: the weighted probability, and the weight of a context's own estimate in it.
-    below = None
-    for depth in range(DEPTH, -1, -1):
-        level = levels[depth]
-        own, level["next"] = estimates(level["counts"])
-        level["own_weight"] = np.ones(own.shape, np.float32)
-        level["split"] = np.zeros(len(own), bool)
-        if depth < DEPTH:
-            deeper = levels[depth + 1]
-            parent = deeper["parent"]
-            level["split"][parent] = True
-            rest = level["counts"].copy()
-            starts = np.flatnonzero(np.diff(parent, prepend=-1))
-            together = np.zeros_like(own)
-            if len(starts):
-                rest[parent[starts]] -= np.add.reduceat(deeper["counts"], starts, axis=0)
-                together[parent[starts]] = np.add.reduceat(below, starts, axis=0)
-            rest_own, level["rest_next"] = estimates(np.maximum(rest, 0))
-            del deeper["counts"]
-            mixed = np.logaddexp(own, together + rest_own) - np.log(2)
-            level["own_weight"][level["split"]] = np.exp(own - np.log(2) - mixed)[level["split"]]
-            own = np.where(level["split"][:, None], mixed, own)
-        below = own
-
-    # From the root to the leaves: number the contexts and mix the estimates along each path.
-    inner = np.cumsum([0, *(int(level["split"].sum()) for level in levels)])
-    child = np.zeros((max(int(inner[-1]), 1), 256), np.int32)
-    tables: list[np.ndarray] = []
-    leaves = len(child)
-
-    def add_leaves(next_one: np.ndarray) -> np.ndarray:
-        nonlocal leaves
-        tables.append(byte_log10(next_one))
-        leaves += len(next_one)
-        return np.arange(leaves - len(next_one), leaves)
-
-    # path: for each context, the share of its estimate in the final mixture, and what shorter contexts add.
-    share, added = np.ones((1, 255)), np.zeros((1, 255))
-    for depth, level in enumerate(levels):
-        split = level["split"]
-        mixed = added + share * level["own_weight"] * level["next"]
-        level["id"] = np.zeros(len(split), np.int64)
-        level["id"][split] = inner[depth] + np.arange(split.sum())
-        level["id"][~split] = add_leaves(mixed[~split])
-        if depth:
-            child[levels[depth - 1]["id"][level["parent"]], level["byte"]] = level["id"]
-        if depth < DEPTH:
-            share = share * (1 - level["own_weight"])
-            child[level["id"][split]] = add_leaves((mixed + share * level["rest_next"])[split])[:, None]
-            share, added = share[levels[depth + 1]["parent"]], mixed[levels[depth + 1]["parent"]]
-    if not levels[0]["split"][0]:
-        child[0] = 1  # without training text the root is the only leaf
-    return ContextTree(child, np.concatenate(tables))
+    bounds = np.cumsum([0, *map(len, contexts)])
+    parents = [np.searchsorted(contexts[d - 1], contexts[d] & context_mask(d - 1)) + bounds[d - 1] for d in range(1, len(contexts))]
+    weight, next_one = np.zeros(below.shape), np.zeros(below.shape)
+    for d in range(len(contexts) - 1, -1, -1):
+        level = slice(bounds[d], bounds[d + 1])
+        own, next_one[level] = estimates(*decisions(counts[level]))
+        mixed, weight[level] = mix_depths(own, below[level])
+        if d:
+            np.add.at(counts, parents[d - 1], counts[level])
+            np.add.at(below, parents[d - 1], mixed)
+    added, share = np.zeros(below.shape), np.ones(below.shape)
+    for d in range(len(contexts)):
+        level = slice(bounds[d], bounds[d + 1])
+        if d:
+            added[level], share[level] = added[parents[d - 1]], share[parents[d - 1]]
+        added[level] += share[level] * weight[level] * next_one[level]
+        share[level] *= 1 - weight[level]
+    return ContextTree(contexts, added.astype(np.float32), share.astype(np.float32))
+
+
+class Lookup:
+    """Values of distinct codes, found by their hashes; only these codes may be asked for."""
+
+    def __init__(self, codes: np.ndarray, values: np.ndarray) -> None:
+        order = np.argsort(codes)
+        self.codes, self.values, self.tables = codes[order], values[order], []
+        left = np.arange(len(codes), dtype=np.int32)
+        for factor in (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93):  # the second table has the codes that lost their slot in the first
+            shift = np.uint64(64 - max((4 * len(left)).bit_length(), 4))
+            slots = (self.codes[left] * np.uint64(factor)) >> shift
+            place = np.zeros(1 << (64 - int(shift)), np.int32)
+            place[slots] = left
+            self.tables.append((np.uint64(factor), shift, place))
+            left = left[place[slots] != left]
+
+    def __call__(self, codes: np.ndarray) -> np.ndarray:
+        (factor, shift, table), (second, second_shift, second_table) = self.tables
+        place = table[(codes * factor) >> shift]
+        other = np.flatnonzero(self.codes[place] != codes)
+        place[other] = second_table[(codes[other] * second) >> second_shift]
+        other = other[self.codes[place[other]] != codes[other]]
+        place[other] = np.searchsorted(self.codes, codes[other])
+        return self.values[place]
 
 
 def byte_log10(next_one: np.ndarray) -> np.ndarray:
@@ -245,29 +279,75 @@ def count(docs: DataFrame) -> DataFrame:
     return map_batches(docs.select("text"), task, "kind int, key bigint, n bigint").groupBy("kind", "key").agg(F.sum("n").alias("n"))
 
 
+def in_groups(codes: DataFrame, contexts: list[np.ndarray], tasks: int) -> DataFrame:
+    """Rows (part, key, n) with the node of their longest common context, all of a node in one task."""
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for rows in batches:
+            yield [longest(contexts, rows.column("key").to_numpy()), *rows.columns]
+
+    return map_batches(codes.select("part", "key", "n"), locate, "node int, part int, key bigint, n bigint").repartition(tasks, "node")
+
+
+def gathered(batches: Iterator[pa.RecordBatch], contexts: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+    """A task's rows of :func:`in_groups`: part and place of each row, and of each distinct code its key, count, node, group and depth."""
+    table = pa.Table.from_batches(batches, pa.schema([("node", pa.int32()), ("part", pa.int32()), ("key", pa.int64()), ("n", pa.int64())]))
+    node, part, key, n = (table.column(name).to_numpy() for name in ("node", "part", "key", "n"))
+    keys, one, place = np.unique(key, return_index=True, return_inverse=True)
+    nodes, group = np.unique(node[one], return_inverse=True)
+    depth = np.searchsorted(np.cumsum([0, *map(len, contexts)]), nodes, side="right") - 1
+    return part, place, keys, np.bincount(place, n, len(keys)), nodes, group, depth[group]
+
+
 def train(counted: DataFrame) -> ContextTree:
-    """The context tree of the n-grams in the result of :func:`count`.
+    """The weighted common contexts of the n-grams in the result of :func:`count`.
 
-    Rare contexts are joined before their counts come to the driver, so their
-    number is bounded by LEAST_SHARE, whatever the size of the corpus.
+    Each task weighs whole branches of rare contexts. Of these only sums for
+    each common context come to the driver, so their number is bounded by
+    COMMON, whatever the size of the corpus.
     """
-    codes = counted.where("kind = 0").select("key", "n")
-    total = codes.agg(F.sum("n")).first()[0] or 0
-    contexts = F.array(*(F.struct(F.lit(d).alias("depth"), F.col("key").bitwiseAND(F.lit(context_mask(d))).alias("context")) for d in range(1, DEPTH + 1)))
-    sizes = codes.select("n", F.inline(contexts)).groupBy("depth", "context").agg(F.sum("n").alias("size"))
-    common = sizes.where(F.col("size") >= LEAST_SHARE * total).select("depth", "context").toPandas()
-    kept = [np.sort(common["context"].to_numpy(np.int64)[common["depth"] == d]) for d in range(1, DEPTH + 1)]
-
-    def join_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for rows in batches:
-            key = rows.column("key").to_numpy()
-            depth = np.zeros(len(key), np.int32)
-            for d, values in enumerate(kept, 1):
-                depth[(depth == d - 1) & np.isin(key & context_mask(d), values)] = d
-            yield [key & ((np.int64(256) << (8 * depth.astype(np.int64))) - 1), depth, rows.column("n")]
+    codes = grams_of(counted)
+    size = codes.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("bytes"), F.count("*").alias("distinct")).first()
+    prefixes = F.array(*(F.struct(F.lit(d).alias("depth"), F.col("key").bitwiseAND(F.lit(context_mask(d))).alias("context")) for d in range(1, DEPTH)))
+    sizes = codes.select("n", F.inline(prefixes)).groupBy("depth", "context").agg(F.sum("n").alias("size"))
+    common = sizes.where(F.col("size") >= COMMON * size.bytes).select("depth", "context").toPandas()
+    contexts = [np.zeros(1, np.int64), *(np.sort(common["context"].to_numpy(np.int64)[common["depth"] == d]) for d in range(1, DEPTH))]
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        _, _, keys, n, nodes, group, depth = gathered(batches, contexts)
+        if len(keys):
+            counts = np.bincount(group * 256 + (keys & 255), n, len(nodes) * 256)
+            below = sum(together for *_, together in weigh_branches(keys, n, group, depth))
+            yield [nodes, *(pa.ListArray.from_arrays(pa.array(np.arange(len(nodes) + 1, dtype=np.int32) * width), pa.array(x.ravel())) for x, width in ((counts, 256), (below, 255)))]
+
+    tasks = max(codes.sparkSession.sparkContext.defaultParallelism, size.distinct // TASK_GRAMS + 1)
+    found = map_batches(in_groups(codes, contexts, tasks), weigh, "node int, counts array<double>, below array<double>").toArrow()
+    counts, below = (np.zeros((sum(map(len, contexts)), width)) for width in (256, 255))
+    for into, name in ((counts, "counts"), (below, "below")):
+        into[found.column("node").to_numpy()] = found.column(name).combine_chunks().flatten().to_numpy().reshape(-1, into.shape[1])
+    return weigh_common(contexts, counts, below)
+
+
+def grams_of(counted: DataFrame) -> DataFrame:
+    """The n-grams in the result of :func:`count`, as rows that belong to no part of the texts."""
+    return counted.where("kind = 0").select(F.lit(-1).alias("part"), "key", "n")
+
+
+def gram_log10(asked: DataFrame, tree: ContextTree, counted: DataFrame, tasks: int) -> DataFrame:
+    """The rows of ``asked`` (part, key) with the log10 probability of each n-gram's last byte after the others."""
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        part, place, keys, n, nodes, group, depth = gathered(batches, tree.contexts)
+        if len(keys):
+            log10 = np.zeros(len(keys))
+            for decision, to_one, said, _ in weigh_branches(keys, n, group, depth):
+                one = tree.added[nodes[group], decision] + tree.share[nodes[group], decision] * said
+                log10 += np.log10(np.where(to_one == 1, one, 1 - one))
+            wanted = np.flatnonzero(part >= 0)
+            for at in range(0, len(wanted), 500_000):
+                rows = wanted[at : at + 500_000]
+                yield [part[rows], keys[place[rows]], log10[place[rows]].astype(np.float32)]
 
-    joined = map_batches(codes, join_rare, "key bigint, depth int, n bigint").groupBy("key", "depth").agg(F.sum("n").alias("n")).toPandas()
-    return weigh(joined["key"].to_numpy(np.uint64), joined["depth"].to_numpy(), joined["n"].to_numpy(float))
+    both = asked.select("part", "key", F.lit(0).cast("bigint").alias("n")).union(grams_of(counted))
+    return map_batches(in_groups(both, tree.contexts, tasks), score, "part int, key bigint, log10 float")
 
 
 def context_mask(depth: int) -> int:
@@ -278,11 +358,12 @@ def context_mask(depth: int) -> int:
 def score_texts(docs: DataFrame, tree: ContextTree, counted: DataFrame) -> DataFrame:
     """For each row of ``docs`` (doc_id, text): n_tokens, n_known, train_tokens, base_score, score.
 
-    ``score`` is the tree's log10 probability of the whole lower-cased text,
+    ``score`` is the model's log10 probability of the whole lower-cased text,
     ``bits_per_byte`` its code length for each byte; ``base_score`` is that of
     the words under a smoothed unigram model. A null text counts as empty.
     Counts of frequent tokens are sent to every task; FREQUENT bounds their
-    number. The others are joined.
+    number. The others are joined. So are n-grams, once for each part of the
+    texts, however often a part repeats them.
     """
     words = counted.where("kind = 1").select("key", "n")
     size = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("distinct")).first()
@@ -292,7 +373,7 @@ def score_texts(docs: DataFrame, tree: ContextTree, counted: DataFrame) -> DataF
     keys, gain = keys[order], np.log10(frequent["n"].to_numpy(float)[order] + 0.1) + 1
     none = float(np.log10(size.tokens + 0.1 * (size.distinct + 1))) + 1  # less the log10 of an unknown token's share
 
-    def score(rows: pa.RecordBatch, texts: Texts) -> list:
+    def score(texts: Texts, log10: Lookup) -> list:
         hashes, first = tokens(texts)
         known = np.zeros(len(hashes), bool)
         base = np.zeros(len(hashes))
@@ -302,10 +383,34 @@ def score_texts(docs: DataFrame, tree: ContextTree, counted: DataFrame) -> DataF
             base[known] = gain[place[known]]
         n = np.diff(first)
         rare = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(row_sums(~known, first))]), pa.int32()), pa.array(hashes[~known].view(np.int64)))
-        score = tree.score(texts)
+        score = row_sums(log10(grams(texts)).astype(np.float64), texts.bounds + np.arange(len(texts.bounds)))
         return [n, row_sums(known, first), row_sums(base, first) - n * none, score, -score * np.log2(10) / (np.diff(texts.bounds) + 1), rare]
 
-    scored = checkpointed(annotate(docs, score, "n_tokens bigint, n_known bigint, base_score double, score double, bits_per_byte double, rare array<bigint>").select(F.monotonically_increasing_id().alias("row"), "doc_id", "found.*"))
+    def distinct_grams(rows: pa.Table) -> pa.Table:
+        tally = Tally()
+        for _, texts in runs(rows.to_batches()):
+            tally.add(grams(texts))
+        found = tally.take()[0].view(np.int64)
+        return pa.table({"part": pa.array(np.full(len(found), rows.column("part")[0].as_py(), np.int32)), "key": found})
+
+    fields = StructType.fromDDL("n_tokens bigint, n_known bigint, base_score double, score double, bits_per_byte double, rare array<bigint>")
+
+    def score_part(rows: pa.Table, table: pa.Table) -> pa.Table:
+        log10 = Lookup(table.column("key").to_numpy().view(np.uint64), table.column("log10").to_numpy())
+        return pa.Table.from_batches([
+            pa.RecordBatch.from_arrays([x if isinstance(x, pa.Array) else pa.array(x) for x in (part.column("doc_id"), *score(texts, log10))], ["doc_id", *fields.names])
+            for part, texts in runs(rows.to_batches())
+        ])
+
+    parts = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES + 1
+    # A row's own values name its part, so that it's the same each time it is read.
+    # With more tasks than parts, few tasks get several parts.
+    dealt = docs.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int").alias("part"), "doc_id", "text").repartition(4 * parts, "part")
+    asked = dealt.groupBy("part").applyInArrow(distinct_grams, "part int, key bigint")
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, 2 * parts)
+    table = gram_log10(asked, tree, counted, tasks)
+    scored = dealt.groupBy("part").cogroup(table.groupBy("part")).applyInArrow(score_part, StructType([docs.schema["doc_id"], *fields.fields]))
+    scored = checkpointed(scored.select(F.monotonically_increasing_id().alias("row"), "*"))
     rare = scored.select("row", F.explode("rare").alias("key")).join(words, "key")
     more = rare.groupBy("row").agg(F.count("*").alias("more_known"), F.sum(F.log10(F.col("n") + 0.1) + 1).alias("more_score"))
     return scored.join(more, "row", "left").select(

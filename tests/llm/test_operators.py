@@ -1,6 +1,7 @@
 """The corpus operators against plain Python, on small tables with odd rows."""
 
 import base64
+import functools
 import math
 import os
 import random
@@ -208,6 +209,57 @@ def test_context_tree(docs):
         assert r.base_score == pytest.approx(base) and r.score < 0
 
 
+def test_rare_contexts_are_weighed_too(spark, monkeypatch):
+    """Scores follow context-tree weighting over every context, wherever rare and common ones are divided."""
+    def log_estimate(zeros, ones):
+        return math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.log(math.pi) - math.lgamma(zeros + ones + 1)
+
+    def places(text):
+        data = b"\xff" * language_model.DEPTH + lower(text).encode() + b"\xff"
+        return [(data[i - language_model.DEPTH:i][::-1], data[i]) for i in range(language_model.DEPTH, len(data))]
+
+    learned = [prose(i, 60) for i in range(8)]
+    counts = Counter()
+    children = {}
+    for text in learned:
+        for context, byte in places(text):
+            for bit in range(8):
+                decision = (bit, byte >> (8 - bit))
+                for d in range(language_model.DEPTH + 1):
+                    counts[context[:d], decision, byte >> (7 - bit) & 1] += 1
+                    if d:
+                        children.setdefault((context[:d - 1], decision), set()).add(context[:d])
+
+    @functools.cache
+    def weighted(context, decision):
+        own = log_estimate(counts[context, decision, 0], counts[context, decision, 1])
+        if len(context) == language_model.DEPTH:
+            return own, 1.0
+        longer = sum(weighted(child, decision)[0] for child in sorted(children.get((context, decision), ())))
+        mixed = np.logaddexp(own, longer) - math.log(2)
+        return mixed, math.exp(own - math.log(2) - mixed)
+
+    def log10(text):
+        total = 0
+        for context, byte in places(text):
+            for bit in range(8):
+                decision, said = (bit, byte >> (8 - bit)), 0.5
+                for d in range(language_model.DEPTH, -1, -1):
+                    zeros, ones = (counts[context[:d], decision, to] for to in (0, 1))
+                    weight = weighted(context[:d], decision)[1]
+                    said = weight * (ones + 0.5) / (zeros + ones + 1) + (1 - weight) * said
+                total += math.log10(said if byte >> (7 - bit) & 1 else 1 - said)
+        return total
+
+    asked = [learned[0], prose(50, 40), "Quite new words!", ""]
+    docs = spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string")
+    counted = language_model.count(spark.createDataFrame([(x,) for x in learned], "text string")).cache()
+    for common in (2.0, 0.02, 2.0**-14):
+        monkeypatch.setattr(language_model, "COMMON", common)
+        got = {r.doc_id: r.score for r in language_model.score_texts(docs, language_model.train(counted), counted).collect()}
+        assert [got[i] for i in range(4)] == pytest.approx([log10(text) for text in asked], rel=1e-5)
+
+
 @pytest.fixture(scope="module")
 def reference_encoding():
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, bpe.vocabulary().splitlines())}
