@@ -1,5 +1,6 @@
 """Typed-table jobs against DuckDB SQL, brute force and documented laws."""
 
+import itertools
 import math
 from collections import Counter, defaultdict
 
@@ -7,6 +8,7 @@ import duckdb
 from pyspark.sql import functions as F
 import pytest
 
+from mergeset.operators import keys
 from mergeset.operators.keys import compare_keys
 from mergeset.plans import lines as L
 from mergeset.plans import tables as T
@@ -234,3 +236,18 @@ def test_compare_keys(spark):
         "a,b": (4, 0, True), "a,c": (4, 0, False), "b,c": (4, 0, False), "a,b,c": (4, 0, False),
     }
     assert {tuple(r)[1:] for r in compare_keys(frame.where("false")).collect()} == {(0, 0, True), (0, 0, False)}
+
+
+@pytest.mark.parametrize("group_rows", [1_000_000, 60, 10])
+def test_compare_keys_deals_rows_by_column(spark, monkeypatch, group_rows):
+    """A row is sent once for each column at most, and keys of frequent values are counted once."""
+    monkeypatch.setattr(keys, "GROUP_ROWS", group_rows)
+    monkeypatch.setattr(keys, "TASK_ROWS", 100)
+    rows = [(i % 150, None if i % 3 else "x", i % 7 if i % 2 else None, [i % 5, None]) for i in range(300)]
+    frame = spark.createDataFrame(rows, "a long, `b.c` string, c int, d array<int>")
+    plain = frame.select("a", "c")
+    assert keys.deal_rows(plain, keys._frequent(plain, 300)).count() <= 2 * 300
+    got = {r.key_columns: r.n_keys for r in compare_keys(frame).collect()}
+    assert got == {
+        ",".join(frame.columns[i] for i in places): len({tuple(str(row[i]) for i in places) for row in rows})
+        for size in range(1, 5) for places in itertools.combinations(range(4), size)}
