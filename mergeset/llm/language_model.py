@@ -13,9 +13,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -29,9 +31,13 @@ DEPTH = 5
 #: tasks. It divides the work and changes no result; a depth has at most as many common contexts as its inverse.
 COMMON = 2.0**-14
 #: Bytes of text scored with one table of n-grams.
-PART_BYTES = 48 << 20
-#: N-grams weighed by one task.
+PART_BYTES = 32 << 20
+#: A tally of up to this many keys may hold a key more than once.
+MERGED_KEYS = 1_000_000
+#: Distinct n-grams of the training texts in one bucket, which is weighed at once.
 TASK_GRAMS = 1_000_000
+#: N-grams side by side: those of one part of the texts, or with part -1 and their counts those of the training texts.
+BUCKETED = "bucket int, part int, keys array<bigint>, n array<bigint>"
 #: Tokens with this share of all tokens are sent to every task, the others are joined.
 FREQUENT = 2.0**-18
 #: The byte before and after a text; UTF-8 never has it.
@@ -229,22 +235,40 @@ def byte_log10(next_one: np.ndarray) -> np.ndarray:
 
 
 class Tally:
-    """Counts of 64-bit keys, held compactly."""
+    """Counts of 64-bit keys, held compactly.
+
+    Counts of the same key are added up whenever the parts have doubled, so a
+    tally needs memory for its distinct keys, however many texts it counts.
+    """
 
     def __init__(self) -> None:
         self.parts: list[tuple[np.ndarray, np.ndarray]] = []
         self.size = 0
+        self.most = MERGED_KEYS
 
     def add(self, keys: np.ndarray) -> None:
         self.parts.append(np.unique(keys, return_counts=True))
         self.size += len(self.parts[-1][0])
+        if self.size > self.most:
+            self.merge()
+            self.most = max(2 * self.size, MERGED_KEYS)
+
+    def merge(self) -> None:
+        """Hold each key once."""
+        if len(self.parts) > 1 and self.size:
+            keys, counts = (np.concatenate(x) for x in zip(*self.parts))
+            self.parts = []
+            order = np.argsort(keys)
+            keys = keys[order]
+            heads = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+            self.parts, self.size = [(keys[heads], np.add.reduceat(counts[order], heads))], len(heads)
 
     def take(self) -> tuple[np.ndarray, np.ndarray]:
         """All keys with their counts; the tally is empty afterwards."""
-        keys, counts = (np.concatenate(x) for x in zip(*self.parts)) if self.parts else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
-        keys, place = np.unique(keys, return_inverse=True)
-        self.parts, self.size = [], 0
-        return keys, np.bincount(place, counts, len(keys)).astype(np.int64)
+        self.merge()
+        keys, counts = self.parts[0] if self.parts else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+        self.parts, self.size, self.most = [], 0, MERGED_KEYS
+        return keys, counts
 
 
 def tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -279,23 +303,34 @@ def count(docs: DataFrame) -> DataFrame:
     return map_batches(docs.select("text"), task, "kind int, key bigint, n bigint").groupBy("kind", "key").agg(F.sum("n").alias("n"))
 
 
-def in_groups(codes: DataFrame, contexts: list[np.ndarray], tasks: int) -> DataFrame:
-    """Rows (part, key, n) with the node of their longest common context, all of a node in one task."""
-    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for rows in batches:
-            yield [longest(contexts, rows.column("key").to_numpy()), *rows.columns]
+def in_buckets(part: int, codes: np.ndarray, n: np.ndarray | None, contexts: list[np.ndarray], buckets: int) -> list:
+    """Columns BUCKETED of distinct codes; all branches of a common context are in one bucket."""
+    bucket = longest(contexts, codes) % buckets
+    order = np.argsort(bucket, kind="stable")
+    used, first = np.unique(bucket[order], return_index=True)
+    bounds = pa.array(np.append(first, len(codes)), pa.int32())
+    lists = [pa.nulls(len(used), pa.list_(pa.int64())) if x is None else pa.ListArray.from_arrays(bounds, pa.array(x[order])) for x in (codes, n)]
+    return [pa.array(used, pa.int32()), pa.array(np.full(len(used), part), pa.int32()), *lists]
+
+
+def trained_buckets(counted: DataFrame, contexts: list[np.ndarray], buckets: int) -> DataFrame:
+    """The n-grams in the result of :func:`count` as rows BUCKETED that belong to no part of the texts."""
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        while some := list(islice(batches, 50)):
+            rows = pa.Table.from_batches(some)
+            yield in_buckets(-1, rows.column("key").to_numpy(), rows.column("n").to_numpy(), contexts, buckets)
 
-    return map_batches(codes.select("part", "key", "n"), locate, "node int, part int, key bigint, n bigint").repartition(tasks, "node")
+    return map_batches(counted.where("kind = 0").select("key", "n"), deal, BUCKETED)
 
 
-def gathered(batches: Iterator[pa.RecordBatch], contexts: list[np.ndarray]) -> tuple[np.ndarray, ...]:
-    """A task's rows of :func:`in_groups`: part and place of each row, and of each distinct code its key, count, node, group and depth."""
-    table = pa.Table.from_batches(batches, pa.schema([("node", pa.int32()), ("part", pa.int32()), ("key", pa.int64()), ("n", pa.int64())]))
-    node, part, key, n = (table.column(name).to_numpy() for name in ("node", "part", "key", "n"))
-    keys, one, place = np.unique(key, return_index=True, return_inverse=True)
-    nodes, group = np.unique(node[one], return_inverse=True)
+def gathered(rows: pa.Table, contexts: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+    """Of a bucket, the place of each code among the distinct ones, and of each distinct code its key, count, node, group and depth."""
+    codes, n = (rows.column(name).combine_chunks() for name in ("keys", "n"))
+    keys, place = np.unique(codes.flatten().to_numpy(), return_inverse=True)
+    trained = np.repeat(rows.column("part").to_numpy() < 0, codes.value_lengths().to_numpy())
+    nodes, group = np.unique(longest(contexts, keys), return_inverse=True)
     depth = np.searchsorted(np.cumsum([0, *map(len, contexts)]), nodes, side="right") - 1
-    return part, place, keys, np.bincount(place, n, len(keys)), nodes, group, depth[group]
+    return place, keys, np.bincount(place[trained], n.flatten().to_numpy(), len(keys)), nodes, group, depth[group]
 
 
 def train(counted: DataFrame) -> ContextTree:
@@ -305,49 +340,43 @@ def train(counted: DataFrame) -> ContextTree:
     each common context come to the driver, so their number is bounded by
     COMMON, whatever the size of the corpus.
     """
-    codes = grams_of(counted)
+    codes = counted.where("kind = 0")
     size = codes.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("bytes"), F.count("*").alias("distinct")).first()
     prefixes = F.array(*(F.struct(F.lit(d).alias("depth"), F.col("key").bitwiseAND(F.lit(context_mask(d))).alias("context")) for d in range(1, DEPTH)))
     sizes = codes.select("n", F.inline(prefixes)).groupBy("depth", "context").agg(F.sum("n").alias("size"))
     common = sizes.where(F.col("size") >= COMMON * size.bytes).select("depth", "context").toPandas()
     contexts = [np.zeros(1, np.int64), *(np.sort(common["context"].to_numpy(np.int64)[common["depth"] == d]) for d in range(1, DEPTH))]
 
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        _, _, keys, n, nodes, group, depth = gathered(batches, contexts)
-        if len(keys):
-            counts = np.bincount(group * 256 + (keys & 255), n, len(nodes) * 256)
-            below = sum(together for *_, together in weigh_branches(keys, n, group, depth))
-            yield [nodes, *(pa.ListArray.from_arrays(pa.array(np.arange(len(nodes) + 1, dtype=np.int32) * width), pa.array(x.ravel())) for x, width in ((counts, 256), (below, 255)))]
+    def weigh(rows: pa.Table) -> pa.Table:
+        _, keys, n, nodes, group, depth = gathered(rows, contexts)
+        counts = np.bincount(group * 256 + (keys & 255), n, len(nodes) * 256)
+        below = sum(together for *_, together in weigh_branches(keys, n, group, depth))
+        lists = [pa.ListArray.from_arrays(pa.array(np.arange(len(nodes) + 1, dtype=np.int32) * width), pa.array(x.ravel())) for x, width in ((counts, 256), (below, 255))]
+        return pa.table([pa.array(nodes, pa.int32()), *lists], ["node", "counts", "below"])
 
-    tasks = max(codes.sparkSession.sparkContext.defaultParallelism, size.distinct // TASK_GRAMS + 1)
-    found = map_batches(in_groups(codes, contexts, tasks), weigh, "node int, counts array<double>, below array<double>").toArrow()
+    buckets = max(codes.sparkSession.sparkContext.defaultParallelism, size.distinct // TASK_GRAMS + 1)
+    dealt = trained_buckets(counted, contexts, buckets).repartition(buckets, "bucket")
+    found = dealt.groupBy("bucket").applyInArrow(weigh, "node int, counts array<double>, below array<double>").toArrow()
     counts, below = (np.zeros((sum(map(len, contexts)), width)) for width in (256, 255))
     for into, name in ((counts, "counts"), (below, "below")):
         into[found.column("node").to_numpy()] = found.column(name).combine_chunks().flatten().to_numpy().reshape(-1, into.shape[1])
     return weigh_common(contexts, counts, below)
 
 
-def grams_of(counted: DataFrame) -> DataFrame:
-    """The n-grams in the result of :func:`count`, as rows that belong to no part of the texts."""
-    return counted.where("kind = 0").select(F.lit(-1).alias("part"), "key", "n")
-
-
-def gram_log10(asked: DataFrame, tree: ContextTree, counted: DataFrame, tasks: int) -> DataFrame:
-    """The rows of ``asked`` (part, key) with the log10 probability of each n-gram's last byte after the others."""
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        part, place, keys, n, nodes, group, depth = gathered(batches, tree.contexts)
-        if len(keys):
-            log10 = np.zeros(len(keys))
-            for decision, to_one, said, _ in weigh_branches(keys, n, group, depth):
-                one = tree.added[nodes[group], decision] + tree.share[nodes[group], decision] * said
-                log10 += np.log10(np.where(to_one == 1, one, 1 - one))
-            wanted = np.flatnonzero(part >= 0)
-            for at in range(0, len(wanted), 500_000):
-                rows = wanted[at : at + 500_000]
-                yield [part[rows], keys[place[rows]], log10[place[rows]].astype(np.float32)]
+def gram_log10(asked: DataFrame, tree: ContextTree, counted: DataFrame, buckets: int) -> DataFrame:
+    """The rows BUCKETED of ``asked`` as (part, keys, log10), with the log10 probability of each n-gram's last byte after the others."""
+    def score(rows: pa.Table) -> pa.Table:
+        place, keys, n, nodes, group, depth = gathered(rows, tree.contexts)
+        log10 = np.zeros(len(keys))
+        for decision, to_one, said, _ in weigh_branches(keys, n, group, depth):
+            one = tree.added[nodes[group], decision] + tree.share[nodes[group], decision] * said
+            log10 += np.log10(np.where(to_one == 1, one, 1 - one))
+        sizes = rows.column("keys").combine_chunks().value_lengths().to_numpy()
+        found = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(log10[place].astype(np.float32)))
+        return rows.select(["part", "keys"]).append_column("log10", found).filter(pc.greater_equal(rows.column("part"), 0))
 
-    both = asked.select("part", "key", F.lit(0).cast("bigint").alias("n")).union(grams_of(counted))
-    return map_batches(in_groups(both, tree.contexts, tasks), score, "part int, key bigint, log10 float")
+    both = asked.union(trained_buckets(counted, tree.contexts, buckets)).repartition(buckets, "bucket")
+    return both.groupBy("bucket").applyInArrow(score, "part int, keys array<bigint>, log10 array<float>")
 
 
 def context_mask(depth: int) -> int:
@@ -366,7 +395,9 @@ def score_texts(docs: DataFrame, tree: ContextTree, counted: DataFrame) -> DataF
     texts, however often a part repeats them.
     """
     words = counted.where("kind = 1").select("key", "n")
-    size = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("distinct")).first()
+    size = counted.agg(*(F.coalesce(F.sum(x), F.lit(0)).alias(name) for name, x in (
+        ("tokens", F.col("kind") * F.col("n")), ("distinct", F.col("kind")), ("grams", 1 - F.col("kind")),
+    ))).first()
     frequent = words.where(F.col("n") >= max(1.0, FREQUENT * size.tokens)).toPandas()
     keys = frequent["key"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(keys)
@@ -391,12 +422,13 @@ def score_texts(docs: DataFrame, tree: ContextTree, counted: DataFrame) -> DataF
         for _, texts in runs(rows.to_batches()):
             tally.add(grams(texts))
         found = tally.take()[0].view(np.int64)
-        return pa.table({"part": pa.array(np.full(len(found), rows.column("part")[0].as_py(), np.int32)), "key": found})
+        return pa.table(in_buckets(rows.column("part")[0].as_py(), found, None, tree.contexts, buckets), ["bucket", "part", "keys", "n"])
 
     fields = StructType.fromDDL("n_tokens bigint, n_known bigint, base_score double, score double, bits_per_byte double, rare array<bigint>")
 
     def score_part(rows: pa.Table, table: pa.Table) -> pa.Table:
-        log10 = Lookup(table.column("key").to_numpy().view(np.uint64), table.column("log10").to_numpy())
+        keys, values = (table.column(name).combine_chunks().flatten().to_numpy() for name in ("keys", "log10"))
+        log10 = Lookup(keys.view(np.uint64), values)
         return pa.Table.from_batches([
             pa.RecordBatch.from_arrays([x if isinstance(x, pa.Array) else pa.array(x) for x in (part.column("doc_id"), *score(texts, log10))], ["doc_id", *fields.names])
             for part, texts in runs(rows.to_batches())
@@ -406,9 +438,9 @@ def score_texts(docs: DataFrame, tree: ContextTree, counted: DataFrame) -> DataF
     # A row's own values name its part, so that it's the same each time it is read.
     # With more tasks than parts, few tasks get several parts.
     dealt = docs.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int").alias("part"), "doc_id", "text").repartition(4 * parts, "part")
-    asked = dealt.groupBy("part").applyInArrow(distinct_grams, "part int, key bigint")
-    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, 2 * parts)
-    table = gram_log10(asked, tree, counted, tasks)
+    buckets = max(docs.sparkSession.sparkContext.defaultParallelism, 2 * parts, size.grams // TASK_GRAMS + 1)
+    asked = dealt.groupBy("part").applyInArrow(distinct_grams, BUCKETED)
+    table = gram_log10(asked, tree, counted, buckets)
     scored = dealt.groupBy("part").cogroup(table.groupBy("part")).applyInArrow(score_part, StructType([docs.schema["doc_id"], *fields.fields]))
     scored = checkpointed(scored.select(F.monotonically_increasing_id().alias("row"), "*"))
     rare = scored.select("row", F.explode("rare").alias("key")).join(words, "key")

@@ -209,6 +209,16 @@ def test_context_tree(docs):
         assert r.base_score == pytest.approx(base) and r.score < 0
 
 
+def test_tally_holds_each_key_once():
+    tally, keys = language_model.Tally(), np.arange(200_000, dtype=np.uint64)
+    for _ in range(30):
+        tally.add(keys)
+        assert sum(len(part) for part, _ in tally.parts) <= 1_200_000
+    found, counts = tally.take()
+    assert (found == keys).all() and (counts == 30).all()
+    assert not tally.size and not len(tally.take()[0])
+
+
 def test_rare_contexts_are_weighed_too(spark, monkeypatch):
     """Scores follow context-tree weighting over every context, wherever rare and common ones are divided."""
     def log_estimate(zeros, ones):
