@@ -345,3 +345,26 @@ def test_stream_lists_folders_with_few_tasks(spark, scratch):
     assert stages and max(stage.numTasks for stage in stages) < n
     start_duplicate_groups(duplicate_group_updates(lines, files), out, os.path.join(scratch, "state"), state_partitions=2).awaitTermination()
     assert [(bytes(r.value), r.n_copies, r.n_files) for r in latest_duplicate_groups(spark, out).collect()] == [(b"x", n, n)]
+
+
+@pytest.mark.parametrize("at_once", [3, 1 << 20])
+def test_stream_follows_a_table_of_arrivals(spark, scratch, monkeypatch, at_once):
+    from mergeset.streaming import stream
+    monkeypatch.setattr(stream, "READ_BYTES", at_once)
+    top, arrivals, out, state = (os.path.join(scratch, x) for x in ("in", "arrivals", "out", "state"))
+    landed = [{"one/A.txt": b"\xef\xbb\xbfa\r\nbc\r\rdefgh\n\xff\n", "one/_B.txt": b"no\n", "one/two/C.txt": b"no\n", "one/D.txt": b""},
+              {"one/E.txt": b"a\nlast", "two/F.txt": b"a\ra\r"}]
+    _write(os.path.join(top, "one", "not yet complete.txt"), b"no\n")
+    files = spark.createDataFrame([], "file_path string, source string")
+    for new in landed:
+        for name, data in new.items():
+            _write(os.path.join(top, name), data)
+        spark.createDataFrame([(os.path.join(top, name),) for name in new], "file_path string").write.mode("append").parquet(arrivals)
+        before = set(spark.sparkContext.statusTracker().getJobIdsForGroup())
+        lines = stream.stream_text_lines(spark, os.path.join(top, "*"), arrivals=arrivals)
+        assert set(spark.sparkContext.statusTracker().getJobIdsForGroup()) == before  # no folder is listed
+        stream.start_merge_dedup(lines, out, state, state_partitions=2).awaitTermination()
+        stream.start_duplicate_groups(stream.duplicate_group_updates(lines, files), out + "-groups", state + "-groups", state_partitions=2).awaitTermination()
+    got = sorted((r.input_dir[len(top) + 1:], bytes(r.value)) for r in spark.read.parquet(out).collect())
+    assert got == [("one", x) for x in (b"", b"a", b"bc", b"defgh", b"last", b"\xff")] + [("two", b"a")]
+    assert [(bytes(r.value), r.n_copies, r.n_files) for r in stream.latest_duplicate_groups(spark, out + "-groups").collect()] == [(b"a", 4, 3)]
